@@ -6,15 +6,15 @@ over tables registered under their own names, used to check the Spark plan.
 
 from __future__ import annotations
 
-from importlib import resources
+import importlib.resources as _files
 
 
 def reference_sql(name: str) -> str:
     """The SQL statement stating what analysis `name` returns."""
-    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    return _files.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
 def reference_sql_names() -> list[str]:
     """Names of all analyses that have a SQL statement."""
-    folder = resources.files(__package__).joinpath("sql")
+    folder = _files.files(__package__).joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
