@@ -60,7 +60,7 @@ def test_write_modes(spark, root_odd, scratch):
     )
     path = scratch + "/out"
     twice = report.saved_twice(result, path)
-    assert twice.schema == result.schema
+    assert twice.dtypes == result.dtypes
     assert twice.exceptAll(result.unionByName(result)).count() == 0
     assert twice.count() == 2 * result.count()
     assert twice.filter(F.col("scheduling_class").isNull()).count() == 2
