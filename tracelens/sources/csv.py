@@ -17,7 +17,7 @@ from tracelens.functions import parse_flag
 from tracelens.schemas import JOB_EVENTS, MACHINE_EVENTS, SCHEMAS, TASK_EVENTS, TASK_USAGE
 
 
-def _text_flags(schema: StructType) -> StructType:
+def text_flag_schema(schema: StructType) -> StructType:
     return StructType(
         [
             StructField(f.name, StringType(), True) if isinstance(f.dataType, BooleanType) else f
@@ -42,7 +42,7 @@ def read_positional_csv(
     splittable, so scan parallelism is the number of shards.
     """
     reader = (
-        spark.read.schema(_text_flags(schema))
+        spark.read.schema(text_flag_schema(schema))
         .option("header", "false")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
@@ -93,9 +93,10 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", "false").option("inferSchema", "false").csv(path)
 
 
-def write_positional_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_positional_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
     """Write `df` as headerless gzip CSV in column order, NULL as an empty
-    field and booleans as 0/1, the raw trace's own layout."""
+    field and booleans as 0/1, the raw trace's own layout; `partition_by`
+    names a column whose values become sub-folders."""
     out = df.select(
         *[
             F.when(F.col(f.name), F.lit("1")).when(~F.col(f.name), F.lit("0")).alias(f.name)
@@ -104,8 +105,11 @@ def write_positional_csv(df: DataFrame, path: str, mode: str = "overwrite") -> N
             for f in df.schema.fields
         ]
     )
+    writer = out.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     (
-        out.write.mode(mode)
+        writer
         .option("header", "false")
         .option("compression", "gzip")
         .option("nullValue", "")
