@@ -90,36 +90,37 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     and upper = lo + (b+1)*w; a value v belongs to bin b when
     lower <= v < upper, computed with the same arithmetic as the edges.
 
-    The range comes from a scalar subquery, so the values are scanned twice but
-    never joined to anything; the bin labels are attached to the per-bin
-    counts, at most `bins` rows.
+    The range is one scalar subquery, attached once as a column, so the values
+    are scanned twice but never joined to anything; the bin labels are built
+    for the per-bin counts, at most `bins` rows.
     """
     spark: SparkSession = df.sparkSession
     vals = df.select(as_double(col).alias("v")).filter(F.col("v").isNotNull())
-    bounds = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo_raw = bounds.select("lo").scalar()
-    hi_raw = bounds.select("hi").scalar()
-    same = lo_raw == hi_raw
-    lo = F.when(same, lo_raw - F.lit(0.5)).otherwise(lo_raw)
-    hi = F.when(same, hi_raw + F.lit(0.5)).otherwise(hi_raw)
-    width = (hi - lo) / F.lit(float(bins))
-
-    guess = F.floor((F.col("v") - lo) / width).cast("int")
+    same = F.min("v") == F.max("v")
+    lo = F.when(same, F.min("v") - F.lit(0.5)).otherwise(F.min("v"))
+    hi = F.when(same, F.max("v") + F.lit(0.5)).otherwise(F.max("v"))
+    bounds = vals.agg(F.struct(lo.alias("lo"), ((hi - lo) / F.lit(float(bins))).alias("w")).alias("r")).scalar()
+
+    ranged = vals.select("v", bounds.alias("_r"))
+    lo_c, w_c, v = F.col("_r.lo"), F.col("_r.w"), F.col("v")
+    guess = F.floor((v - lo_c) / w_c).cast("int")
     # Correct the floor against the edges themselves, so that a value equal to
     # an edge lands where the edge arithmetic says it should.
-    up = F.when(lo + (guess + 1) * width <= F.col("v"), guess + 1).otherwise(guess)
-    fixed = F.when(lo + up * width > F.col("v"), up - 1).otherwise(up)
+    up = F.when(lo_c + (guess + 1) * w_c <= v, guess + 1).otherwise(guess)
+    fixed = F.when(lo_c + up * w_c > v, up - 1).otherwise(up)
     b = F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))
-    counts = vals.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-
+    counts = ranged.select(b.alias("bin"), "_r").groupBy("bin").agg(
+        F.count(F.lit(1)).alias("count"), F.first("_r").alias("_r")
+    )
     labels = (
         spark.range(bins)
         .select(F.col("id").cast("int").alias("bin"))
-        .filter(lo_raw.isNotNull())
-        .withColumn("lower", lo + F.col("bin") * width)
-        .withColumn("upper", lo + (F.col("bin") + 1) * width)
+        .join(counts, "bin", "left")
+        .withColumn("_r", F.first("_r", ignorenulls=True).over(Window.partitionBy()))
     )
-    return (
-        labels.join(counts, "bin", "left")
-        .select("bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+    return labels.filter(F.col("_r").isNotNull()).select(
+        "bin",
+        (F.col("_r.lo") + F.col("bin") * F.col("_r.w")).alias("lower"),
+        (F.col("_r.lo") + (F.col("bin") + 1) * F.col("_r.w")).alias("upper"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )

@@ -176,14 +176,15 @@ def constraint_selectivity(tc: DataFrame, ma: DataFrame, me: DataFrame, at: int
     j = _null_safe_join(j.alias("t"), viol.alias("v"), "left").select(
         *[F.col(f"t.{c}").alias(c) for c in CONSTRAINT], "num_tasks", "n_sat", "n_viol"
     )
+    j = j.withColumn("_fleet", fleet_size)
     machines = (
-        F.when(F.col("comparison_operator") == 1, fleet_size - F.coalesce(F.col("n_viol"), F.lit(0)))
+        F.when(F.col("comparison_operator") == 1, F.col("_fleet") - F.coalesce(F.col("n_viol"), F.lit(0)))
         .when(F.col("comparison_operator").isin(0, 2, 3), F.coalesce(F.col("n_sat"), F.lit(0)))
         .otherwise(F.lit(0))
         .cast("bigint")
     )
-    return j.select(*CONSTRAINT, "num_tasks", machines.alias("num_machines")).withColumn(
-        "selectivity", ratio(F.col("num_machines"), fleet_size)
+    return j.select(
+        *CONSTRAINT, "num_tasks", machines.alias("num_machines"), ratio(machines, F.col("_fleet")).alias("selectivity")
     )
 
 

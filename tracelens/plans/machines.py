@@ -105,14 +105,13 @@ def maintenance_power_loss(me: DataFrame) -> DataFrame:
     lost = (
         machine_downtime(me)
         .join(capacity, "machine_id")
-        .agg(F.sum(F.col("downtime") * F.col("cpu_capacity")).alias("lost"))
+        .agg(F.coalesce(F.sum(F.col("downtime") * F.col("cpu_capacity")), F.lit(0.0)).alias("lost"))
         .scalar()
     )
-    return capacity.agg(F.sum(F.col("cpu_capacity") * span).alias("total_available_power")).select(
-        "total_available_power",
-        F.coalesce(lost, F.lit(0.0)).alias("total_lost_power"),
-        percent(F.coalesce(lost, F.lit(0.0)), F.col("total_available_power")).alias("percentage_lost"),
+    totals = capacity.agg(F.sum(F.col("cpu_capacity") * span).alias("total_available_power")).select(
+        "total_available_power", lost.alias("total_lost_power")
     )
+    return totals.withColumn("percentage_lost", percent("total_lost_power", "total_available_power"))
 
 
 def maintenance_rate_by_cpu(me: DataFrame) -> DataFrame:

@@ -85,13 +85,15 @@ def request_usage_correlation_raw(te: DataFrame, tu: DataFrame) -> DataFrame:
     row, without building the pairs.
 
     A task with a request rows and b usage rows contributes a*b points. Over
-    that product the request and the usage vary independently, so the task's
-    own co-moment is zero and its squared deviations are b times those of its
-    requests (a times those of its usage). Combining tasks then needs only the
-    per-task counts, means and centred sums of squares plus the grand means,
-    the pairwise-update scheme of Chan, Golub and LeVeque, which stays accurate
-    where the textbook sum-of-squares formula cancels. A constant side (min =
-    max over the points) gives NULL.
+    that product the request and the usage vary independently, so per task
+    the pair sums factor: sum(x) = b*Sx, sum(x^2) = b*Sxx, sum(y) = a*Sy,
+    sum(y^2) = a*Syy and sum(x*y) = Sx*Sy. The squares are taken about each
+    task's own mean (Spark's central-moment aggregates), so only the spread
+    between task means goes through the raw-moment difference; that loses
+    about log10(1 + mean^2 / variance) digits, a fraction of one for resource
+    measures. Both sides are reduced to one row per task before a one-to-one
+    join and a single global aggregate. A constant side (min = max over the
+    points) gives NULL.
     """
     left = te.filter(
         F.col("job_id").isNotNull()
@@ -109,28 +111,28 @@ def request_usage_correlation_raw(te: DataFrame, tu: DataFrame) -> DataFrame:
     b = _moments(right, {"yc": "cpu_usage", "ym": "canonical_memory_usage"}).withColumnRenamed("n", "b")
     t = a.join(b, TASK).withColumn("w", (F.col("a") * F.col("b")).cast("double"))
 
-    names = ("xc", "xm", "yc", "ym")
-    grand = t.agg(
-        F.struct(*[F.try_divide(F.sum(F.col("w") * F.col(f"{m}_mean")), F.sum("w")).alias(m) for m in names])
-    ).scalar()
-
-    def dev(m: str) -> F.Column:
-        return F.col(f"{m}_mean") - grand.getField(m)
-
     aggs = [F.sum("w").alias("N")]
     for x, y in (("xc", "yc"), ("xm", "ym")):
+        mx, my = F.col(f"{x}_mean"), F.col(f"{y}_mean")
         aggs += [
-            F.sum(F.col("w") * dev(x) * dev(y)).alias(f"c_{x}"),
-            F.sum(F.col("b") * F.col(f"{x}_m2") + F.col("w") * dev(x) * dev(x)).alias(f"v_{x}"),
-            F.sum(F.col("a") * F.col(f"{y}_m2") + F.col("w") * dev(y) * dev(y)).alias(f"v_{y}"),
-            (F.min(f"{x}_min") < F.max(f"{x}_max")).alias(f"s_{x}"),
-            (F.min(f"{y}_min") < F.max(f"{y}_max")).alias(f"s_{y}"),
+            F.sum(F.col("w") * mx).alias(f"s_{x}"),
+            F.sum(F.col("w") * my).alias(f"s_{y}"),
+            F.sum(F.col("w") * mx * my).alias(f"sp_{x}"),
+            F.sum(F.col("b") * F.col(f"{x}_m2") + F.col("w") * mx * mx).alias(f"ss_{x}"),
+            F.sum(F.col("a") * F.col(f"{y}_m2") + F.col("w") * my * my).alias(f"ss_{y}"),
+            (F.min(f"{x}_min") < F.max(f"{x}_max")).alias(f"var_{x}"),
+            (F.min(f"{y}_min") < F.max(f"{y}_max")).alias(f"var_{y}"),
         ]
     totals = t.agg(*aggs)
 
     def corr(x: str, y: str) -> F.Column:
-        ok = (F.col("N") >= 2) & F.col(f"s_{x}") & F.col(f"s_{y}")
-        r = F.try_divide(F.col(f"c_{x}"), F.sqrt(F.col(f"v_{x}") * F.col(f"v_{y}")))
+        n = F.col("N")
+        sx, sy = F.col(f"s_{x}"), F.col(f"s_{y}")
+        cov = F.col(f"sp_{x}") - sx * sy / n
+        vx = F.col(f"ss_{x}") - sx * sx / n
+        vy = F.col(f"ss_{y}") - sy * sy / n
+        ok = (n >= 2) & F.col(f"var_{x}") & F.col(f"var_{y}") & (vx > 0) & (vy > 0)
+        r = F.try_divide(cov, F.sqrt(vx * vy))
         return F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
     return totals.select(corr("xc", "yc").alias("cpu_corr"), corr("xm", "ym").alias("memory_corr"))
