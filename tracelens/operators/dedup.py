@@ -52,14 +52,3 @@ def last_per_key(
         .select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
     )
 
-
-def distinct_rows_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows identical in all columns, shuffling on `keys` only.
-
-    The hash partitioning on `keys` already clusters every set of identical
-    rows, so the de-duplication runs without a shuffle of its own, and a
-    following window or aggregate keyed by `keys` reuses the same partitioning.
-    Use it for entity keys whose groups stay bounded (a task's events); for a
-    key that may be hot, plain `distinct()` spreads the rows by all columns.
-    """
-    return df.repartition(*keys).dropDuplicates()

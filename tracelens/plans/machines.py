@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tracelens.functions import as_double, percent, ratio, span_clock
 from tracelens.operators import first_per_key, histogram, share_of_total, summarize, transitions, with_next
-from tracelens.operators.dedup import distinct_rows_by
 from tracelens.operators.intervals import peak_overlap
 from tracelens.schemas import (
     EVICT,
@@ -290,10 +289,11 @@ def task_placements_spans(te: DataFrame) -> DataFrame:
     Rows identical in all columns count once. Per task, rows are ordered by
     time, then code descending, then machine. A SCHEDULE with a machine opens
     a placement that ends at the task's next row with a code from SCHEDULE to
-    LOST, or at the span end. The ordering and the dedup share one shuffle on
-    the task key.
+    LOST, or at the span end. Repeated rows are removed by an aggregate with a
+    map-side step, so many copies of one row never reach one task; the ordered
+    scan then shuffles on the task key.
     """
-    rows = distinct_rows_by(te, ["job_id", "task_index"]).filter(F.col("event_type").between(1, 6))
+    rows = te.dropDuplicates().filter(F.col("event_type").between(1, 6))
     seq = with_next(
         rows.select("job_id", "task_index", "time", "event_type", "machine_id", "cpu_request"),
         ["job_id", "task_index"],

@@ -58,7 +58,7 @@ def train_eviction_model(train: DataFrame, seed: int = 7) -> PipelineModel:
     """Gradient-boosted trees over the raw features; trees split categorical
     codes and the -1 "missing" value without any encoding."""
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=4, maxIter=40, stepSize=0.1, seed=seed)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=3, maxIter=20, stepSize=0.1, seed=seed)
     return Pipeline(stages=[assembler, gbt]).fit(train)
 
 

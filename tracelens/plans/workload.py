@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tracelens.functions import hour_of_span, percent, ratio
 from tracelens.operators import entity_rate, histogram, share_of_total, summarize, transitions
-from tracelens.operators.dedup import distinct_rows_by
 from tracelens.schemas import (
     EVICT,
     FAIL,
@@ -291,10 +290,11 @@ def task_attempts(te: DataFrame) -> DataFrame:
 
     Rows identical in all columns count once. A placement runs from a SCHEDULE
     with a machine to the task's next row with a code from SCHEDULE to LOST (or
-    the span end), clipped to the span. The de-duplication, the ordered scan
-    and the aggregate share one shuffle on the task key.
+    the span end), clipped to the span. Repeated rows are removed by an
+    aggregate with a map-side step; the ordered scan and the per-task
+    aggregate then share one shuffle on the task key.
     """
-    rows = distinct_rows_by(te, TASK)
+    rows = te.dropDuplicates()
     # Scanning the task backwards, the end of a placement is the nearest row
     # already seen with a code from SCHEDULE to LOST; a growing frame keeps the
     # scan linear in the task's rows.
@@ -328,7 +328,7 @@ def scheduling_delay_by_class(te: DataFrame) -> DataFrame:
     """Waits between a SUBMIT (time > 0) and a directly following SCHEDULE,
     per scheduling class of the SUBMIT row. Rows identical in all columns
     count once; at one instant SUBMIT sorts first."""
-    rows = distinct_rows_by(te, TASK).filter(F.col("event_type").isin(SUBMIT, SCHEDULE))
+    rows = te.dropDuplicates().filter(F.col("event_type").isin(SUBMIT, SCHEDULE))
     order = Window.partitionBy(*TASK).orderBy(
         F.col("time"), F.col("event_type"), F.col("machine_id"), F.col("scheduling_class")
     )
