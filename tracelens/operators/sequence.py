@@ -1,4 +1,15 @@
-"""Event sequences: pair each event of an entity with the one that follows it."""
+"""Event sequences: pair each event of an entity with the one that follows it.
+
+An entity's events are normally few (a task's lifecycle, a machine's
+maintenance history), and one window partitioned by the entity handles them
+in a single shuffle. An entity may still be hot: a third of all rows under one
+key would otherwise be sorted by one task. Keys with more than `hot_rows`
+rows therefore have their sequence cut into time buckets, each ordered on its
+own; the last row of a bucket takes the first row of the entity's next
+non-empty bucket from a summary with one row per hot (key, bucket). The hot
+keys are found by a per-key count, and at most total_rows / hot_rows of them
+exist, so the list of hot keys has a proven size bound and is broadcast.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows above which one key's sequence is split, and the bucket width then used.
+HOT_ROWS = 5_000_000
+HOT_BUCKET = 60_000_000
+
 
 def with_next(
     df: DataFrame,
@@ -14,19 +29,55 @@ def with_next(
     order: Sequence[Column],
     cols: Sequence[str],
     prefix: str = "next_",
+    time_col: str | None = None,
+    hot_rows: int | None = HOT_ROWS,
+    bucket: int = HOT_BUCKET,
 ) -> DataFrame:
     """Add `prefix + c` for each c in `cols`, taken from the entity's next row.
 
     Rows are ordered within each key by `order`; the last row of an entity gets
-    NULLs. `has_next` tells a real NULL value from the end of the sequence.
-    All columns come from one window, so Spark plans one shuffle on the keys
-    and one sort.
+    NULLs, and `has_next` tells a real NULL value from the end of the
+    sequence. Keys must not be NULL. With `time_col` (the first column of
+    `order`) and `hot_rows`, keys with more rows than `hot_rows` are split into
+    buckets of `bucket` time units as described in the module.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    nxt = F.lead(F.struct(*[F.col(c) for c in cols])).over(w)
-    out = df.withColumn("_next", nxt)
+    payload = F.struct(*[F.col(c) for c in cols])
+    if time_col is None or hot_rows is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        out = df.withColumn("_next", F.lead(payload).over(w))
+        return _finish(out, df.columns, cols, prefix)
+
+    hot = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > F.lit(hot_rows))
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+    tagged = df.join(F.broadcast(hot), list(keys), "left").withColumn(
+        "_b",
+        F.when(F.col("_hot"), F.floor(F.col(time_col) / F.lit(bucket))).otherwise(F.lit(-1)).cast("long"),
+    )
+    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    scanned = (
+        tagged.withColumn("_next", F.lead(payload).over(w))
+        .withColumn("_first", F.row_number().over(w) == 1)
+        .withColumn("_self", payload)
+    )
+    done = scanned.filter(F.col("_next").isNotNull() | (F.col("_b") == -1))
+    heads = scanned.filter(F.col("_first") & (F.col("_b") != -1)).select(*keys, "_b", F.col("_self").alias("_head"))
+    follow = heads.withColumn("_follow", F.lead("_head").over(Window.partitionBy(*keys).orderBy("_b"))).drop("_head")
+    tails = (
+        scanned.filter(F.col("_next").isNull() & (F.col("_b") != -1))
+        .join(follow, [*keys, "_b"], "left")
+        .withColumn("_next", F.col("_follow"))
+        .drop("_follow")
+    )
+    return _finish(done.unionByName(tails), df.columns, cols, prefix)
+
+
+def _finish(out: DataFrame, columns: Sequence[str], cols: Sequence[str], prefix: str) -> DataFrame:
     return out.select(
-        *df.columns,
+        *columns,
         F.col("_next").isNotNull().alias("has_next"),
         *[F.col(f"_next.{c}").alias(prefix + c) for c in cols],
     )
@@ -40,6 +91,8 @@ def transitions(
     to_code: int,
     order: Sequence[Column],
     cols: Sequence[str],
+    time_col: str | None = "time",
+    hot_rows: int | None = HOT_ROWS,
 ) -> DataFrame:
     """Rows whose code is `from_code` and whose next row is a `to_code` row.
 
@@ -48,7 +101,7 @@ def transitions(
     only the last is paired, because the earlier ones are followed by another
     `from_code` row.
     """
-    paired = with_next(df, keys, order, [code_col, *cols])
+    paired = with_next(df, keys, order, [code_col, *cols], time_col=time_col, hot_rows=hot_rows)
     return paired.filter(
         (F.col(code_col) == F.lit(from_code)) & (F.col("next_" + code_col) == F.lit(to_code))
     )

@@ -185,7 +185,7 @@ def _up_spans(me: DataFrame) -> DataFrame:
     """Per ADD row, the span [start, end) in which it keeps the machine up,
     clipped to the recorded span; time 0 counts as the span start."""
     rows = _add_remove(me).select("machine_id", "time", "event_type").dropDuplicates()
-    seq = with_next(rows, ["machine_id"], _machine_order(), ["time", "event_type"])
+    seq = with_next(rows, ["machine_id"], _machine_order(), ["time", "event_type"], time_col="time")
     start = F.least(span_clock("time"), F.lit(SPAN_END))
     end = F.when(F.col("has_next"), F.least(span_clock("next_time"), F.lit(SPAN_END))).otherwise(F.lit(SPAN_END))
     return seq.select(
@@ -293,12 +293,20 @@ def task_placements_spans(te: DataFrame) -> DataFrame:
     map-side step, so many copies of one row never reach one task; the ordered
     scan then shuffles on the task key.
     """
-    rows = te.dropDuplicates().filter(F.col("event_type").between(1, 6))
+    return placements_of(te.dropDuplicates())
+
+
+def placements_of(rows: DataFrame) -> DataFrame:
+    """:func:`task_placements_spans` over task event rows that are already
+    free of repeats."""
     seq = with_next(
-        rows.select("job_id", "task_index", "time", "event_type", "machine_id", "cpu_request"),
+        rows.filter(F.col("event_type").between(1, 6)).select(
+            "job_id", "task_index", "time", "event_type", "machine_id", "cpu_request"
+        ),
         ["job_id", "task_index"],
         [F.col("time"), F.col("event_type").desc(), F.col("machine_id")],
         ["time"],
+        time_col="time",
     )
     return seq.filter((F.col("event_type") == SCHEDULE) & F.col("machine_id").isNotNull()).select(
         "job_id",

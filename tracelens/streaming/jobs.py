@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tracelens.operators import with_next
 from tracelens.plans.state import merge_task_state, read_task_state
 from tracelens.schemas import (
     EVICT,
@@ -200,14 +201,15 @@ def outage_alerts(events: DataFrame, limit: int = HOUR) -> DataFrame:
         .select("machine_id", "time", "event_type")
         .dropDuplicates()
     )
-    w = Window.partitionBy("machine_id").orderBy(F.col("time"), F.col("event_type").desc())
-    nxt = rows.withColumn("_n", F.lead(F.struct("time", "event_type")).over(w))
+    nxt = with_next(
+        rows, ["machine_id"], [F.col("time"), F.col("event_type").desc()], ["time", "event_type"], time_col="time"
+    )
     last_before_add = (F.col("event_type") == MACHINE_REMOVE) & (
-        F.col("_n").isNull() | (F.col("_n.event_type") == MACHINE_ADD)
+        ~F.col("has_next") | (F.col("next_event_type") == MACHINE_ADD)
     )
-    late = F.col("_n").isNull() | ((F.col("_n.time") - F.col("time")) > F.lit(limit))
+    late = ~F.col("has_next") | ((F.col("next_time") - F.col("time")) > F.lit(limit))
     return nxt.filter(last_before_add & late).select(
-        "machine_id", F.col("time").alias("down_time"), F.col("_n.time").alias("up_time")
+        "machine_id", F.col("time").alias("down_time"), F.col("next_time").alias("up_time")
     )
 
 
