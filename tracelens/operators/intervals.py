@@ -32,9 +32,12 @@ def peak_overlap(
     """
     iv = df.select(F.col(key).alias("_k"), start.alias("_s"), end.alias("_e"), amount.cast("double").alias("_a"))
     iv = iv.filter(F.col("_e") > F.col("_s"))
-    points = iv.select("_k", F.col("_s").alias("_t"), F.lit(1).alias("_kind"), F.col("_a").alias("_d")).unionByName(
-        iv.select("_k", F.col("_e").alias("_t"), F.lit(0).alias("_kind"), (-F.col("_a")).alias("_d"))
+    # Both end points of an interval come from one pass over the intervals.
+    ends = F.array(
+        F.struct(F.col("_s").alias("_t"), F.lit(1).alias("_kind"), F.col("_a").alias("_d")),
+        F.struct(F.col("_e").alias("_t"), F.lit(0).alias("_kind"), (-F.col("_a")).alias("_d")),
     )
+    points = iv.select("_k", F.explode(ends).alias("_p")).select("_k", "_p.*")
     points = points.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)))
 
     # Level after every point inside its bucket; peers (same instant and kind)

@@ -2,13 +2,18 @@
 
 An entity's events are normally few (a task's lifecycle, a machine's
 maintenance history), and one window partitioned by the entity handles them
-in a single shuffle. An entity may still be hot: a third of all rows under one
-key would otherwise be sorted by one task. Keys with more than `hot_rows`
-rows therefore have their sequence cut into time buckets, each ordered on its
-own; the last row of a bucket takes the first row of the entity's next
-non-empty bucket from a summary with one row per hot (key, bucket). The hot
-keys are found by a per-key count, and at most total_rows / hot_rows of them
-exist, so the list of hot keys has a proven size bound and is broadcast.
+in a single shuffle; this is the default.
+
+An entity may still be hot: a third of all rows under one key would be sorted
+by one task (Spark spills it to disk; it does not fail, but it is slow). With
+`hot_rows`, keys with more rows than that have their sequence cut into time
+buckets, each ordered on its own; the last row of a bucket takes the first row
+of the entity's next non-empty bucket from a summary with one row per hot
+(key, bucket). Hot keys are found by a per-key count over a 1% sample; at most
+total_rows / hot_rows * 2 of them can pass, so their list has a proven size
+bound and is broadcast. The split reads its input three times (sample, main
+scan, bucket heads); use it on a stored table, not on the output of a shuffle,
+which Spark would recompute for each read.
 """
 
 from __future__ import annotations
@@ -18,9 +23,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows above which one key's sequence is split, and the bucket width then used.
+# A suggested split threshold for stored inputs, and the bucket width used.
 HOT_ROWS = 5_000_000
 HOT_BUCKET = 60_000_000
+SAMPLE = 0.01
 
 
 def with_next(
@@ -30,7 +36,7 @@ def with_next(
     cols: Sequence[str],
     prefix: str = "next_",
     time_col: str | None = None,
-    hot_rows: int | None = HOT_ROWS,
+    hot_rows: int | None = None,
     bucket: int = HOT_BUCKET,
 ) -> DataFrame:
     """Add `prefix + c` for each c in `cols`, taken from the entity's next row.
@@ -47,10 +53,13 @@ def with_next(
         out = df.withColumn("_next", F.lead(payload).over(w))
         return _finish(out, df.columns, cols, prefix)
 
+    # Hot keys from a 1% sample: which keys are split changes only the work,
+    # never the answer, so a sample is enough to find them.
     hot = (
-        df.groupBy(*keys)
+        df.sample(fraction=SAMPLE, seed=17)
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > F.lit(hot_rows))
+        .filter(F.col("_n") > F.lit(hot_rows * SAMPLE / 2))
         .select(*keys, F.lit(True).alias("_hot"))
     )
     tagged = df.join(F.broadcast(hot), list(keys), "left").withColumn(
@@ -58,21 +67,22 @@ def with_next(
         F.when(F.col("_hot"), F.floor(F.col(time_col) / F.lit(bucket))).otherwise(F.lit(-1)).cast("long"),
     )
     w = Window.partitionBy(*keys, "_b").orderBy(*order)
-    scanned = (
-        tagged.withColumn("_next", F.lead(payload).over(w))
-        .withColumn("_first", F.row_number().over(w) == 1)
-        .withColumn("_self", payload)
+    scanned = tagged.withColumn("_next", F.lead(payload).over(w))
+
+    # First row of every bucket of a hot key, then the next bucket's first row.
+    heads = (
+        tagged.filter(F.col("_b") != -1)
+        .withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") == 1)
+        .select(*keys, "_b", payload.alias("_head"))
+    )
+    follow = heads.select(
+        *keys, "_b", F.lead("_head").over(Window.partitionBy(*keys).orderBy("_b")).alias("_follow")
     )
-    done = scanned.filter(F.col("_next").isNotNull() | (F.col("_b") == -1))
-    heads = scanned.filter(F.col("_first") & (F.col("_b") != -1)).select(*keys, "_b", F.col("_self").alias("_head"))
-    follow = heads.withColumn("_follow", F.lead("_head").over(Window.partitionBy(*keys).orderBy("_b"))).drop("_head")
-    tails = (
-        scanned.filter(F.col("_next").isNull() & (F.col("_b") != -1))
-        .join(follow, [*keys, "_b"], "left")
-        .withColumn("_next", F.col("_follow"))
-        .drop("_follow")
+    stitched = scanned.join(follow, [*keys, "_b"], "left").withColumn(
+        "_next", F.coalesce(F.col("_next"), F.col("_follow"))
     )
-    return _finish(done.unionByName(tails), df.columns, cols, prefix)
+    return _finish(stitched, df.columns, cols, prefix)
 
 
 def _finish(out: DataFrame, columns: Sequence[str], cols: Sequence[str], prefix: str) -> DataFrame:
@@ -92,7 +102,7 @@ def transitions(
     order: Sequence[Column],
     cols: Sequence[str],
     time_col: str | None = "time",
-    hot_rows: int | None = HOT_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Rows whose code is `from_code` and whose next row is a `to_code` row.
 

@@ -184,7 +184,7 @@ def top_evicting_machines(me: DataFrame, te: DataFrame, n: int = 10) -> DataFram
 def _up_spans(me: DataFrame) -> DataFrame:
     """Per ADD row, the span [start, end) in which it keeps the machine up,
     clipped to the recorded span; time 0 counts as the span start."""
-    rows = _add_remove(me).select("machine_id", "time", "event_type").dropDuplicates()
+    rows = _add_remove(me).select("machine_id", "time", "event_type").distinct()
     seq = with_next(rows, ["machine_id"], _machine_order(), ["time", "event_type"], time_col="time")
     start = F.least(span_clock("time"), F.lit(SPAN_END))
     end = F.when(F.col("has_next"), F.least(span_clock("next_time"), F.lit(SPAN_END))).otherwise(F.lit(SPAN_END))
@@ -234,9 +234,13 @@ def cluster_capacity_by_hour(me: DataFrame, hours: int = SPAN_LENGTH // HOUR) ->
     first = F.ceil((F.col("start") - F.lit(SPAN_START)) / F.lit(HOUR))
     after = F.ceil((F.col("end") - F.lit(SPAN_START)) / F.lit(HOUR))
     cap = F.coalesce(F.col("cpu_capacity"), F.lit(0.0))
+    both = F.array(
+        F.struct(first.alias("h"), F.lit(1).alias("dm"), cap.alias("dc")),
+        F.struct(after.alias("h"), F.lit(-1).alias("dm"), (-cap).alias("dc")),
+    )
     steps = (
-        spans.select(first.alias("h"), F.lit(1).alias("dm"), cap.alias("dc"))
-        .unionByName(spans.select(after.alias("h"), F.lit(-1).alias("dm"), (-cap).alias("dc")))
+        spans.select(F.explode(both).alias("_s"))
+        .select("_s.*")
         .filter(F.col("h") < hours)
         .groupBy("h")
         .agg(F.sum("dm").alias("dm"), F.sum("dc").alias("dc"))
@@ -293,7 +297,7 @@ def task_placements_spans(te: DataFrame) -> DataFrame:
     map-side step, so many copies of one row never reach one task; the ordered
     scan then shuffles on the task key.
     """
-    return placements_of(te.dropDuplicates())
+    return placements_of(te.distinct())
 
 
 def placements_of(rows: DataFrame) -> DataFrame:

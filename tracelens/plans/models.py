@@ -155,7 +155,7 @@ def hourly_machine_load(tu: DataFrame) -> DataFrame:
     windows of cpu_usage times the window's overlap with the hour, divided by
     the hour. Windows are at most 300 s long, so one splits over two hours at
     most; rows identical in all columns count once."""
-    rows = tu.dropDuplicates().filter(F.col("cpu_usage").isNotNull() & (F.col("end_time") > F.col("start_time")))
+    rows = tu.distinct().filter(F.col("cpu_usage").isNotNull() & (F.col("end_time") > F.col("start_time")))
     h0 = F.floor((F.col("start_time") - F.lit(SPAN_START)) / F.lit(HOUR))
     parts = rows.select("machine_id", "start_time", "end_time", as_double("cpu_usage").alias("cpu"), h0.alias("h0"))
     hours = parts.select("*", F.explode(F.array(F.col("h0"), F.col("h0") + 1)).alias("hour"))

@@ -260,7 +260,7 @@ def job_usage_totals(tu: DataFrame) -> DataFrame:
     and machines, and distinct windows. Rows identical in all columns count
     once; the de-duplication spreads rows by all their columns, so the large
     job is not sent to one task, and the sums are partial aggregates."""
-    rows = tu.dropDuplicates()
+    rows = tu.distinct()
     seconds = (F.col("end_time") - F.col("start_time")).cast("double") / F.lit(1_000_000.0)
     return rows.groupBy("job_id").agg(
         F.coalesce(F.sum(as_double("cpu_usage") * seconds), F.lit(0.0)).alias("cpu_seconds"),
@@ -304,7 +304,7 @@ def machine_load_by_window(tu: DataFrame) -> DataFrame:
     count once."""
     w = F.floor((F.col("start_time") - F.lit(SPAN_START)) / F.lit(USAGE_WINDOW))
     return (
-        tu.dropDuplicates()
+        tu.distinct()
         .withColumn("_w", w)
         .groupBy("machine_id", "_w")
         .agg(

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import hour_of_span, percent, ratio
 from tracelens.operators import entity_rate, histogram, share_of_total, summarize, transitions, with_next
-from tracelens.plans.machines import placements_of
 from tracelens.schemas import (
     EVICT,
     FAIL,
@@ -289,38 +288,39 @@ def task_attempts(te: DataFrame) -> DataFrame:
     """Per task: submissions, placements, evictions, failures, machines used,
     final outcome and total running time.
 
-    Rows identical in all columns count once; they are removed by an
-    aggregate with a map-side step, and both branches below read that one
-    result. A placement runs from a SCHEDULE with a machine to the task's next
-    row with a code from SCHEDULE to LOST (or the span end), clipped to the
-    span.
+    Rows identical in all columns count once; they are removed by an aggregate
+    with a map-side step. A placement runs from a SCHEDULE with a machine to
+    the task's next row with a code from SCHEDULE to LOST (or the span end),
+    clipped to the span. The ordered scan and the per-task aggregate share
+    one shuffle on the task key.
     """
-    rows = te.dropDuplicates()
+    rows = te.distinct()
+    # Scanning the task backwards, the end of a placement is the nearest row
+    # already seen with a code from SCHEDULE to LOST; a growing frame keeps the
+    # scan linear in the task's rows.
+    backwards = (
+        Window.partitionBy(*TASK)
+        .orderBy(F.col("time").desc(), F.col("event_type").asc(), F.col("machine_id").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ends = F.last(F.when(F.col("event_type").between(1, 6), F.col("time")), ignorenulls=True).over(backwards)
+    seq = rows.withColumn("_end", F.coalesce(ends, F.lit(SPAN_END)))
+    placed = (F.col("event_type") == SCHEDULE) & F.col("machine_id").isNotNull()
+    run = F.greatest(
+        F.least(F.col("_end"), F.lit(SPAN_END)) - F.greatest(F.col("time"), F.lit(SPAN_START)), F.lit(0)
+    )
     terminal = F.when(
         F.col("event_type").isin(*TERMINAL_CODES),
         F.struct(F.col("time"), (-F.col("event_type")).alias("neg"), F.col("machine_id")),
     )
-    counts = rows.groupBy(*TASK).agg(
+    return seq.groupBy(*TASK).agg(
         F.count_if(F.col("event_type") == SUBMIT).alias("num_submits"),
         F.count_if(F.col("event_type") == SCHEDULE).alias("num_schedules"),
         F.count_if(F.col("event_type") == EVICT).alias("num_evictions"),
         F.count_if(F.col("event_type") == FAIL).alias("num_failures"),
         F.count_distinct(F.when(F.col("event_type") == SCHEDULE, F.col("machine_id"))).alias("num_machines"),
         (-F.max(terminal).getField("neg")).cast("int").alias("final_status"),
-    )
-    clipped = F.greatest(
-        F.least(F.col("end"), F.lit(SPAN_END)) - F.greatest(F.col("start"), F.lit(SPAN_START)), F.lit(0)
-    )
-    running = placements_of(rows).groupBy(*TASK).agg(F.sum(clipped).alias("running_time"))
-    return counts.join(running, TASK, "left").select(
-        *TASK,
-        "num_submits",
-        "num_schedules",
-        "num_evictions",
-        "num_failures",
-        "num_machines",
-        "final_status",
-        F.coalesce(F.col("running_time"), F.lit(0)).cast("bigint").alias("running_time"),
+        F.coalesce(F.sum(F.when(placed, run)), F.lit(0)).cast("bigint").alias("running_time"),
     )
 
 
@@ -328,7 +328,7 @@ def scheduling_delay_by_class(te: DataFrame) -> DataFrame:
     """Waits between a SUBMIT (time > 0) and a directly following SCHEDULE,
     per scheduling class of the SUBMIT row. Rows identical in all columns
     count once; at one instant SUBMIT sorts first."""
-    rows = te.dropDuplicates().filter(F.col("event_type").isin(SUBMIT, SCHEDULE))
+    rows = te.distinct().filter(F.col("event_type").isin(SUBMIT, SCHEDULE))
     order = [F.col("time"), F.col("event_type"), F.col("machine_id"), F.col("scheduling_class")]
     seq = with_next(
         rows.select(*TASK, "time", "event_type", "machine_id", "scheduling_class"),

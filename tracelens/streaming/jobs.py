@@ -199,7 +199,7 @@ def outage_alerts(events: DataFrame, limit: int = HOUR) -> DataFrame:
     rows = (
         events.filter(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE) & F.col("machine_id").isNotNull())
         .select("machine_id", "time", "event_type")
-        .dropDuplicates()
+        .distinct()
     )
     nxt = with_next(
         rows, ["machine_id"], [F.col("time"), F.col("event_type").desc()], ["time", "event_type"], time_col="time"
@@ -218,7 +218,7 @@ def _outage_batch(store_dir: str, alerts_dir: str) -> Callable[[DataFrame, int],
         spark = batch.sparkSession
         version = batch_id + 1
         rows = batch.filter(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE) & F.col("machine_id").isNotNull())
-        rows = rows.select("machine_id", "time", "event_type").dropDuplicates()
+        rows = rows.select("machine_id", "time", "event_type").distinct()
         _versioned_upsert(store_dir)(rows, batch_id)
         touched = rows.select("machine_id").distinct()
         history = (
