@@ -95,20 +95,17 @@ def maintenance_power_loss(me: DataFrame) -> DataFrame:
 
     Available power counts every machine with a capacity as present for the
     whole span, max - min time of all ADD and REMOVE rows. Lost power is the
-    sum of outage length times capacity. One row, built from one plan: the span
-    is a scalar subquery and the lost power is a second one.
+    sum of outage length times capacity. One row, built from one plan: outages
+    are summed per machine and joined to the capacities (both one row per
+    machine), and the span is a scalar subquery.
     """
     span_rows = me.filter(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE))
     span = span_rows.agg((F.max("time") - F.min("time")).alias("span")).scalar()
-    capacity = machine_capacity(me)
-    lost = (
-        machine_downtime(me)
-        .join(capacity, "machine_id")
-        .agg(F.coalesce(F.sum(F.col("downtime") * F.col("cpu_capacity")), F.lit(0.0)).alias("lost"))
-        .scalar()
-    )
-    totals = capacity.agg(F.sum(F.col("cpu_capacity") * span).alias("total_available_power")).select(
-        "total_available_power", lost.alias("total_lost_power")
+    down = machine_downtime(me).groupBy("machine_id").agg(F.sum("downtime").alias("down"))
+    per_machine = machine_capacity(me).join(down, "machine_id", "left")
+    totals = per_machine.agg(
+        (F.sum("cpu_capacity") * span).alias("total_available_power"),
+        F.coalesce(F.sum(F.col("down") * F.col("cpu_capacity")), F.lit(0.0)).alias("total_lost_power"),
     )
     return totals.withColumn("percentage_lost", percent("total_lost_power", "total_available_power"))
 
