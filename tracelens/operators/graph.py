@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.session import checkpoint_root
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
@@ -49,6 +51,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     `nodes` has a `node` column; `edges` has `src` and `dst` (self-loops and
     repeats are allowed). Isolated nodes are their own component.
     """
+    checkpoint_root(edges.sparkSession)
     current = (
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
