@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.session import checkpoint_root
+from tracelens.session import checkpoint_root, materialize_at, remove_own_folder, scratch_dir
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -45,23 +45,44 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two duplicate-free edge sets are equal, in one job."""
+    x = a.withColumn("_a", F.lit(True))
+    y = b.withColumn("_b", F.lit(True))
+    return x.join(y, ["src", "dst"], "full_outer").filter(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component): the smallest node id of each node's component.
 
     `nodes` has a `node` column; `edges` has `src` and `dst` (self-loops and
-    repeats are allowed). Isolated nodes are their own component.
+    repeats are allowed). Isolated nodes are their own component. Each round's
+    edges are written once to the shared checkpoint folder and read back, and
+    the folder of the round before is then removed.
     """
-    checkpoint_root(edges.sparkSession)
-    current = (
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    made: list[str] = []
+
+    def stored(df: DataFrame) -> DataFrame:
+        path = scratch_dir(spark, "components")
+        made.append(path)
+        return materialize_at(df, path)
+
+    current = stored(
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .distinct()
-        .checkpoint()
     )
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        # Each step reads its input several times; reading a stored table
+        # keeps that cheap and stops the plans from nesting.
+        nxt = stored(_small_star(stored(_large_star(current))))
+        same = _same_edges(nxt, current)
         current = nxt
+        # Folders of earlier rounds, made by this call, are no longer read.
+        while len(made) > 1:
+            remove_own_folder(spark, made.pop(0))
         if same:
             break
     else:

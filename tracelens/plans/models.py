@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tracelens.functions import as_double, hash_fraction_below
 from tracelens.operators import first_per_key
 from tracelens.schemas import EVICT, HOUR, SPAN_START
-from tracelens.session import checkpoint_root
+from tracelens.session import materialize
 from tracelens.sources.tables import read_table
 
 TASK = ["job_id", "task_index"]
@@ -66,10 +66,9 @@ def train_eviction_model(train: DataFrame, seed: int = 7) -> PipelineModel:
 def eviction_risk_model(te: DataFrame, model_path: str | None = None) -> DataFrame:
     """Train on tasks outside the test split, optionally save the model, and
     score the held-out tasks: (job_id, task_index, risk, evicted)."""
-    # Training and scoring both read the examples; one checkpoint in the shared
-    # checkpoint folder keeps the per-task aggregation from running twice.
-    checkpoint_root(te.sparkSession)
-    examples = eviction_examples(te).checkpoint()
+    # Training and scoring both read the examples; one stored copy in the
+    # shared checkpoint folder keeps the per-task aggregation from running twice.
+    examples = materialize(eviction_examples(te), "risk-examples")
     model = train_eviction_model(examples.filter(~F.col("is_test")))
     if model_path:
         model.write().overwrite().save(model_path)
@@ -129,8 +128,7 @@ def workload_clusters(je: DataFrame, te: DataFrame, k: int = 6, seed: int = 11)
     """Jobs clustered into `k` workload types by k-means (k-means|| start) on
     standardised size, duration, requests and priority.
     Output: job_id, cluster and the profile columns."""
-    checkpoint_root(te.sparkSession)
-    profiles = job_profiles(je, te).checkpoint()
+    profiles = materialize(job_profiles(je, te), "job-profiles")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw"),
@@ -213,8 +211,7 @@ def machine_load_forecast(tu: DataFrame) -> DataFrame:
     measured hour, from a linear model of the previous hours' loads and the
     hour of day trained on all machines.
     Output: machine_id, last_hour, last_load, forecast_hour, forecast_load."""
-    checkpoint_root(tu.sparkSession)
-    load = hourly_machine_load(tu).checkpoint()
+    load = materialize(hourly_machine_load(tu), "machine-load")
     model = fit_load_model(load_features(load))
     last = load.groupBy("machine_id").agg(F.max_by(F.struct("hour", "load"), "hour").alias("_l"))
     nxt = last.select("machine_id", (F.col("_l.hour") + 1).alias("hour"), F.lit(None).cast("double").alias("load"))

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
@@ -49,3 +49,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "tracelens", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like `checkpoint()` but computes the plan only once
+    (an RDD checkpoint runs it a second time to write it), and the stored table
+    survives the loss of any executor.
+    """
+    return materialize_at(df, scratch_dir(df.sparkSession, purpose))
+
+
+def materialize_at(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as Parquet at the new folder `path` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created under the checkpoint root."""
+    root = checkpoint_root(spark).rstrip("/")
+    if not path.startswith(root + "/tracelens/"):
+        raise ValueError(f"refusing to delete {path}: not a scratch folder of this library")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
