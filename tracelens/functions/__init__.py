@@ -7,6 +7,7 @@ from tracelens.functions.columns import (
     parse_flag,
     percent,
     ratio,
+    rounded,
     span_clock,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "parse_flag",
     "percent",
     "ratio",
+    "rounded",
     "span_clock",
 ]

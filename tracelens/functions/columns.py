@@ -67,3 +67,13 @@ def hour_of_span(t: Column | str) -> Column:
         .otherwise(F.lit(-1))
         .cast("int")
     )
+
+
+def rounded(df, places: int = 4):
+    """`df` with every double column rounded to `places` decimals, for display
+    only; analyses themselves never round."""
+    from pyspark.sql.types import DoubleType
+
+    return df.select(
+        *[F.round(F.col(f.name), places).alias(f.name) if isinstance(f.dataType, DoubleType) else F.col(f.name) for f in df.schema.fields]
+    )

@@ -124,3 +124,13 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
         (F.col("_r.lo") + (F.col("bin") + 1) * F.col("_r.w")).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
+
+
+def flag_exists(df: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """`df` with boolean `name`: whether its key occurs in `other`.
+
+    `other` is reduced to its distinct keys first, so the left join is
+    many-to-one and never multiplies `df`.
+    """
+    marks = other.select(*keys).distinct().withColumn(name, F.lit(True))
+    return df.join(marks, list(keys), "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))

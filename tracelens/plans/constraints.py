@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.functions import ratio
-from tracelens.operators import last_per_key
+from tracelens.operators import flag_exists, last_per_key
 from tracelens.schemas import EVICT, SPAN_END
 from tracelens.sources.tables import read_table
 
@@ -192,10 +192,8 @@ def constrained_task_evictions(te: DataFrame, tc: DataFrame) -> DataFrame:
     """Eviction probability of tasks with placement constraints against tasks
     without. Both sides are reduced to one row per task before the join."""
     tasks = te.groupBy(*TASK).agg(F.bool_or(F.col("event_type") == EVICT).alias("evicted"))
-    constrained = tc.select(*TASK).distinct().withColumn("has_constraints", F.lit(True))
     return (
-        tasks.join(constrained, TASK, "left")
-        .withColumn("has_constraints", F.coalesce(F.col("has_constraints"), F.lit(False)))
+        flag_exists(tasks, tc, TASK, "has_constraints")
         .groupBy("has_constraints")
         .agg(F.count(F.lit(1)).alias("total_tasks"), F.count_if(F.col("evicted")).alias("evicted_tasks"))
         .withColumn("eviction_probability", ratio("evicted_tasks", "total_tasks"))

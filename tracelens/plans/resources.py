@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.functions import as_double, hash_fraction_below, ratio
-from tracelens.operators import correlations, first_per_key
+from tracelens.functions import as_double, ratio
+from tracelens.operators import correlations, first_per_key, sample_rows
 from tracelens.operators.stats import pearson
 from tracelens.plans.machines import machine_evictions
 from tracelens.schemas import SPAN_START, USAGE_WINDOW
@@ -141,7 +141,7 @@ def request_usage_correlation_raw(te: DataFrame, tu: DataFrame) -> DataFrame:
 def request_usage_sample(te: DataFrame, tu: DataFrame, fraction: float = 0.05, seed: int = 42) -> DataFrame:
     """A repeatable sample of :func:`request_vs_usage` tasks, keyed on
     (job_id, task_index) so that it does not depend on partitioning."""
-    return request_vs_usage(te, tu).filter(hash_fraction_below(seed, TASK, fraction))
+    return sample_rows(request_vs_usage(te, tu), fraction, seed, TASK)
 
 
 def machine_usage(tu: DataFrame) -> DataFrame:
@@ -184,8 +184,7 @@ def usage_eviction_correlation(te: DataFrame, tu: DataFrame, include_unevicted:
 def usage_eviction_sample(te: DataFrame, tu: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A repeatable sample of the machines behind the eviction scatter plot."""
     return (
-        _usage_vs_evictions(te, tu, False)
-        .filter(hash_fraction_below(seed, ["machine_id"], fraction))
+        sample_rows(_usage_vs_evictions(te, tu, False), fraction, seed, ["machine_id"])
         .select("machine_id", "avg_cpu_usage", "num_evictions")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import hour_of_span, percent, ratio
-from tracelens.operators import entity_rate, histogram, share_of_total, summarize, transitions, with_next
+from tracelens.operators import entity_rate, histogram, sample_rows, share_of_total, summarize, transitions, with_next
 from tracelens.schemas import (
     EVICT,
     FAIL,
@@ -43,9 +43,13 @@ def jobs_per_class(je: DataFrame) -> DataFrame:
     return _classed(je).groupBy("scheduling_class").agg(F.count_distinct("job_id").alias("num_jobs"))
 
 
-def tasks_per_class(te: DataFrame) -> DataFrame:
+def tasks_per_class(te: DataFrame, distinct: bool = False) -> DataFrame:
     """Task event rows per scheduling class: every event and repeat counts.
-    These are rows, not tasks; see :func:`distinct_tasks_per_class`."""
+    These are rows, not tasks, as the original study counts them; with
+    `distinct`, distinct tasks are counted instead (see
+    :func:`distinct_tasks_per_class`)."""
+    if distinct:
+        return distinct_tasks_per_class(te)
     return _classed(te).groupBy("scheduling_class").agg(F.count(F.lit(1)).alias("num_tasks"))
 
 
@@ -155,9 +159,7 @@ def job_locality_histogram(te: DataFrame, bins: int = 30, fraction: float | None
     `fraction` asks for a repeatable keyed sample of them."""
     jobs = job_locality(te)
     if fraction is not None:
-        from tracelens.functions import hash_fraction_below
-
-        jobs = jobs.filter(hash_fraction_below(42, ["job_id"], fraction))
+        jobs = sample_rows(jobs, fraction, 42, ["job_id"])
     return histogram(jobs, "locality_ratio", bins)
 
 

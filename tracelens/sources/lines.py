@@ -13,23 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER = r"^-?[0-9]+$"
+_INTEGER_TYPES = ("int", "bigint", "smallint", "tinyint")
+
+
+def extract_fields(lines: DataFrame, fields: dict[str, tuple[int, str]], column: str = "value") -> DataFrame:
+    """Typed columns from comma-separated text lines, without quoting rules.
+
+    `fields` maps an output name to (1-based position, Spark type name). A
+    line is dropped when it has fewer fields than the highest position asked
+    for, or when an integer field is empty or not a decimal integer; other
+    types that do not parse become NULL.
+    """
+    parts = F.split(F.col(column), ",", -1)
+    need = max(pos for pos, _ in fields.values())
+    raw = lines.select(F.size(parts).alias("_n"), *[F.get(parts, pos - 1).alias(name) for name, (pos, _) in fields.items()])
+    keep = F.col("_n") >= need
+    for name, (_, kind) in fields.items():
+        if kind in _INTEGER_TYPES:
+            keep = keep & F.col(name).rlike(_INTEGER) & F.col(name).try_cast(kind).isNotNull()
+    return raw.filter(keep).select(*[F.col(name).try_cast(kind).alias(name) for name, (_, kind) in fields.items()])
 
 
 def _parse(lines: DataFrame, source: str, class_field: int, key_field: int | None) -> DataFrame:
-    fields = F.split(F.col("value"), ",", -1)
-    need = max(class_field, key_field or 0)
-    cls = F.get(fields, class_field - 1)
-    key = F.get(fields, key_field - 1) if key_field else F.lit(None).cast("string")
-    return (
-        lines.select(F.size(fields).alias("_n"), cls.alias("_c"), key.alias("job_key"))
-        .filter((F.col("_n") >= need) & F.col("_c").rlike(_INTEGER))
-        .select(
-            F.lit(source).alias("source"),
-            F.col("_c").try_cast("int").alias("scheduling_class"),
-            "job_key",
-        )
-        .filter(F.col("scheduling_class").isNotNull())
-    )
+    wanted = {"scheduling_class": (class_field, "int")}
+    if key_field:
+        wanted["job_key"] = (key_field, "string")
+    parsed = extract_fields(lines, wanted)
+    key = F.col("job_key") if key_field else F.lit(None).cast("string")
+    return parsed.select(F.lit(source).alias("source"), "scheduling_class", key.alias("job_key"))
 
 
 def parse_class_lines(job_lines: DataFrame, task_lines: DataFrame) -> DataFrame:
