@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck
 from tracelens.plans import machines, reference_sql
 
 NAMES = [
+    "machine_failure_recurrence",
     "machine_capacity",
     "machine_downtime",
     "machine_removals",

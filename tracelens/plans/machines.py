@@ -338,6 +338,28 @@ def concurrent_overcommitment(me: DataFrame, te: DataFrame) -> DataFrame:
     )
 
 
+def machine_failure_recurrence(me: DataFrame) -> DataFrame:
+    """How often, how regularly and how long each machine goes down.
+
+    Over the outages of :func:`machine_downtime`: per machine with at least
+    one, the number of outages, total and longest downtime, and the gaps
+    between consecutive outage starts (mean in seconds, and the shortest;
+    NULL with a single outage). Short gaps mark machines that fail again soon
+    after repair. Outages are one row per machine and start, so the gaps come
+    from one small window per machine.
+    """
+    outages = machine_downtime(me)
+    seq = with_next(outages, ["machine_id"], [F.col("down_time")], ["down_time"])
+    gap = F.when(F.col("has_next"), F.col("next_down_time") - F.col("down_time"))
+    return seq.groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("num_outages"),
+        F.sum("downtime").cast("bigint").alias("total_downtime"),
+        F.max("downtime").alias("max_downtime"),
+        (F.avg(gap.cast("double")) / F.lit(1_000_000.0)).alias("mean_gap_seconds"),
+        F.min(gap).alias("min_gap"),
+    )
+
+
 # Runners: read the tables under `root` and run one analysis.
 
 
@@ -399,3 +421,7 @@ def run_machine_configurations(spark: SparkSession, root: str) -> DataFrame:
 
 def run_concurrent_overcommitment(spark: SparkSession, root: str) -> DataFrame:
     return concurrent_overcommitment(read_table(spark, root, "machine_events"), read_table(spark, root, "task_events"))
+
+
+def run_machine_failure_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    return machine_failure_recurrence(read_table(spark, root, "machine_events"))

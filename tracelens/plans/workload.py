@@ -19,7 +19,9 @@ from tracelens.schemas import (
     EVICT,
     FAIL,
     FINISH,
+    HOUR,
     KILL,
+    LOST,
     SCHEDULE,
     SPAN_END,
     SPAN_START,
@@ -384,6 +386,65 @@ def recurring_job_outcomes(je: DataFrame) -> DataFrame:
     )
 
 
+def job_queue_backlog(te: DataFrame, hours: int = (SPAN_END - SPAN_START) // HOUR) -> DataFrame:
+    """Tasks waiting for placement at the start of every span hour, per
+    scheduling class: the demand the scheduler had not placed yet.
+
+    Rows identical in all columns count once. Per task, rows with codes SUBMIT
+    to LOST are ordered by time, then code descending, then machine, then
+    class (NULL first), so tied rows take a fixed order. A SUBMIT
+    waits until the task's next such row (placed, ended while pending, or
+    submitted again) or the span end; time 0 counts as the span start. The
+    class is that of the SUBMIT row. Each wait adds +1 at the first hour start
+    it covers and -1 after the last; a running sum per class over the hour
+    axis gives the levels. Every hour appears for each class with a wait.
+    """
+    rows = te.distinct().filter(F.col("event_type").between(SUBMIT, LOST))
+    seq = with_next(
+        rows.select(*TASK, "time", "event_type", "machine_id", "scheduling_class"),
+        TASK,
+        [F.col("time"), F.col("event_type").desc(), F.col("machine_id"), F.col("scheduling_class")],
+        ["time"],
+    )
+    end = F.when(F.col("has_next"), F.col("next_time")).otherwise(F.lit(SPAN_END))
+    spans = (
+        seq.filter(F.col("event_type") == SUBMIT)
+        .select(
+            "scheduling_class",
+            F.greatest(F.col("time"), F.lit(SPAN_START)).alias("start"),
+            F.least(F.greatest(end, F.lit(SPAN_START)), F.lit(SPAN_END)).alias("end"),
+        )
+        .filter(F.col("end") > F.col("start"))
+    )
+    first = F.ceil((F.col("start") - F.lit(SPAN_START)) / F.lit(HOUR))
+    after = F.ceil((F.col("end") - F.lit(SPAN_START)) / F.lit(HOUR))
+    both = F.array(F.struct(first.alias("h"), F.lit(1).alias("d")), F.struct(after.alias("h"), F.lit(-1).alias("d")))
+    steps = (
+        spans.select("scheduling_class", F.explode(both).alias("_s"))
+        .select("scheduling_class", "_s.*")
+        .filter(F.col("h") < hours)
+        .groupBy("scheduling_class", "h")
+        .agg(F.sum("d").alias("d"))
+    )
+    # The hour axis of each class, from the classes that have a wait.
+    axis = (
+        spans.select("scheduling_class")
+        .distinct()
+        .select("scheduling_class", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hours - 1).cast("long"))).alias("h"))
+    )
+    running = Window.partitionBy("scheduling_class").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
+    # The class may be NULL, so the axis meets the steps with null-safe equality.
+    a, st = axis.alias("a"), steps.alias("s")
+    cond = F.col("a.scheduling_class").eqNullSafe(F.col("s.scheduling_class")) & (F.col("a.h") == F.col("s.h"))
+    joined = a.join(st, cond, "left").select("a.scheduling_class", "a.h", "s.d")
+    return joined.select(
+        F.col("h").cast("int").alias("hour"),
+        (F.lit(SPAN_START) + F.col("h") * F.lit(HOUR)).cast("bigint").alias("hour_start"),
+        "scheduling_class",
+        F.sum(F.coalesce(F.col("d"), F.lit(0))).over(running).cast("bigint").alias("pending_tasks"),
+    )
+
+
 def _je(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "job_events")
 
@@ -482,3 +543,7 @@ def run_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_recurring_job_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return recurring_job_outcomes(_je(spark, root))
+
+
+def run_job_queue_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return job_queue_backlog(_te(spark, root))
