@@ -28,7 +28,7 @@ from tracelens.sources.tables import read_table
 TASK = ["job_id", "task_index"]
 CONSTRAINT = ["attribute_name", "comparison_operator", "attribute_value"]
 
-# The original snapshot instant of the attribute analysis.
+# Default instant of the attribute snapshot, about half-way through the span.
 DEFAULT_SNAPSHOT_AT = 1_300_000_000_000
 
 

@@ -25,7 +25,7 @@ from tracelens.schemas import (
     SCHEDULE,
     SPAN_END,
     SPAN_START,
-    STUDY_TERMINATION_CODES,
+    TERMINATION_CODES,
     SUBMIT,
     TERMINAL_CODES,
 )
@@ -47,9 +47,8 @@ def jobs_per_class(je: DataFrame) -> DataFrame:
 
 def tasks_per_class(te: DataFrame, distinct: bool = False) -> DataFrame:
     """Task event rows per scheduling class: every event and repeat counts.
-    These are rows, not tasks, as the original study counts them; with
-    `distinct`, distinct tasks are counted instead (see
-    :func:`distinct_tasks_per_class`)."""
+    These are rows, not tasks; with `distinct`, distinct tasks are counted
+    instead (see :func:`distinct_tasks_per_class`)."""
     if distinct:
         return distinct_tasks_per_class(te)
     return _classed(te).groupBy("scheduling_class").agg(F.count(F.lit(1)).alias("num_tasks"))
@@ -60,20 +59,19 @@ def distinct_tasks_per_class(te: DataFrame) -> DataFrame:
     return _classed(te).groupBy("scheduling_class").agg(F.count_distinct(*TASK).alias("num_tasks"))
 
 
-def job_termination_rate(je: DataFrame, codes: Sequence[int] = STUDY_TERMINATION_CODES) -> DataFrame:
+def job_termination_rate(je: DataFrame, codes: Sequence[int] = TERMINATION_CODES) -> DataFrame:
     """Share of distinct jobs with at least one event whose code is in `codes`.
 
-    The default (EVICT, FAIL, FINISH) is the set the original study labels
-    "killed or evicted"; in the trace format code 4 is FINISH and KILL is 5, so
-    it counts successful jobs and misses killed ones. Pass (2, 3, 5) for the
-    literal meaning.
+    The default is (EVICT, FAIL, 4). In the trace format code 4 is FINISH and
+    KILL is 5, so the default counts finished jobs and leaves out killed ones;
+    pass `KILLED_OR_EVICTED_CODES` (2, 3, 5) for the literal meaning.
     """
     return entity_rate(
         je, ["job_id"], F.col("event_type").isin(*codes), "total_jobs", "killed_jobs"
     )
 
 
-def task_termination_rate(te: DataFrame, codes: Sequence[int] = STUDY_TERMINATION_CODES) -> DataFrame:
+def task_termination_rate(te: DataFrame, codes: Sequence[int] = TERMINATION_CODES) -> DataFrame:
     """Share of distinct tasks with at least one event whose code is in
     `codes`; see :func:`job_termination_rate` for the default."""
     return entity_rate(te, TASK, F.col("event_type").isin(*codes), "total_tasks", "killed_tasks")

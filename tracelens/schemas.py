@@ -35,10 +35,11 @@ UPDATE_RUNNING = 8
 
 TERMINAL_CODES = (EVICT, FAIL, FINISH, KILL, LOST)
 
-# The codes the original study calls "killed or evicted". Code 4 is FINISH in
-# the trace format, so this set counts successful jobs and misses kills; it is
-# kept as the default so the published figures can be reproduced.
-STUDY_TERMINATION_CODES = (EVICT, FAIL, FINISH)
+# Default codes of the "killed or evicted" rate: EVICT, FAIL and code 4. Code 4
+# is FINISH in the trace format, so this set counts finished entities and
+# leaves out kills; KILLED_OR_EVICTED_CODES is the literal set.
+TERMINATION_CODES = (EVICT, FAIL, FINISH)
+KILLED_OR_EVICTED_CODES = (EVICT, FAIL, KILL)
 
 # The recorded span: 600 s after the trace origin, 29 days long.
 SPAN_START = 600_000_000

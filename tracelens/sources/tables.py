@@ -15,10 +15,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read trace table `name` from `root` with its declared column order.
+    """Read trace table `name` from `root` with its declared schema.
 
-    Parquet carries its own types; selecting the declared columns fixes the
-    order and lets Spark prune every other column from the scan.
+    Giving the schema spares Spark the job that would read file footers to
+    infer it, and fixes the column order; every column a plan does not use is
+    pruned from the scan.
     """
-    df = spark.read.parquet(table_path(root, name))
-    return df.select(*[f.name for f in SCHEMAS[name].fields])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
