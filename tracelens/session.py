@@ -62,9 +62,10 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_at(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as Parquet at the new folder `path` and read it back."""
+    """Write `df` as Parquet at the new folder `path` and read it back with
+    its known schema (no footer-reading job)."""
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
