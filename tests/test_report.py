@@ -67,3 +67,10 @@ def test_write_modes(spark, root_odd, scratch):
     write_result_csv(result, path, "overwrite")
     once = read_result_csv(spark, path, result.schema)
     assert once.exceptAll(result).count() == 0 and once.count() == result.count()
+
+
+def test_saved_twice_matches_sql(spark, root_medium):
+    from tests.oracle import assert_same, duck
+    from tracelens.plans import reference_sql
+
+    assert_same(report.run_write_result_csv(spark, root_medium), duck(root_medium), reference_sql("write_result_csv"))
