@@ -23,3 +23,11 @@ def test_building_starts_no_job(spark, root_small, module, name):
     df = getattr(module, name)(spark, root_small)
     assert set(tracker.getJobIdsForGroup(None)) == before, name
     assert df.columns
+
+
+@pytest.mark.parametrize("module,name", RUNNERS, ids=[n for _, n in RUNNERS])
+def test_no_pairwise_operators(spark, root_small, module, name):
+    df = getattr(module, name)(spark, root_small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for op in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "BatchEvalPython", "ArrowEvalPython"):
+        assert op not in plan, (name, op)
