@@ -74,3 +74,9 @@ def test_saved_twice_matches_sql(spark, root_medium):
     from tracelens.plans import reference_sql
 
     assert_same(report.run_write_result_csv(spark, root_medium), duck(root_medium), reference_sql("write_result_csv"))
+
+
+def test_report_matches_sql(spark, root_medium):
+    from tests.oracle import assert_same, duck
+
+    assert_same(report.run_trace_report(spark, root_medium), duck(root_medium), report.TRACE_REPORT_SQL)

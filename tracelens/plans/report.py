@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tracelens.plans import machines, resources, workload
+from tracelens.plans import machines, reference_sql, resources, workload
 from tracelens.sources.sinks import read_result_csv, write_result_csv
 from tracelens.sources.tables import read_table
 
@@ -23,6 +23,42 @@ REPORT_SCHEMA = StructType(
 )
 
 
+# The cells of the report: (analysis, result, grouping column, metric prefix,
+# metric columns), in report order.
+REPORT_PARTS = [
+    ("q1", "cpu_capacity_summary", None, "", ["count", "mean", "stddev", "min", "max"]),
+    ("q2", "maintenance_power_loss", None, "", ["total_available_power", "total_lost_power", "percentage_lost"]),
+    ("q3", "maintenance_rate_by_cpu", "cpu", "", ["total_removals", "num_machines", "maintenance_rate"]),
+    ("q4", "jobs_per_class", "scheduling_class", "jobs_", ["num_jobs"]),
+    ("q4", "tasks_per_class", "scheduling_class", "tasks_", ["num_tasks"]),
+    ("q5", "job_termination_rate", None, "jobs_", ["total_jobs", "killed_jobs", "percentage"]),
+    ("q5", "task_termination_rate", None, "tasks_", ["total_tasks", "killed_tasks", "percentage"]),
+    ("q6", "eviction_probability_by_class", "scheduling_class", "", ["total_tasks", "evicted_tasks", "eviction_probability"]),
+    ("q7", "job_locality_summary", None, "", ["count", "mean", "stddev", "min", "max"]),
+    ("q8", "request_usage_correlation", None, "", ["cpu_corr", "memory_corr"]),
+    ("q9", "usage_eviction_correlation", None, "", ["avg_cpu_corr", "max_cpu_corr", "avg_memory_corr"]),
+    ("q10", "overcommitment_rate", None, "", ["total_machines", "overcommitted_machines", "percentage"]),
+    ("q11", "rescheduling_after_eviction", "was_evicted", "", ["num_tasks", "avg_machines_per_task"]),
+    ("q12", "machine_reuse_after_eviction", "same_machine", "", ["count", "percentage"]),
+]
+
+
+def _report_sql() -> str:
+    """The report in SQL: each analysis's own statement as a named subquery,
+    one SELECT per output column, all stacked."""
+    ctes, cells = [], []
+    for i, (analysis, name, group, prefix, metrics) in enumerate(REPORT_PARTS):
+        ctes.append(f"r{i} AS (\n{reference_sql(name).strip()}\n)")
+        key = "''" if group is None else f"CASE WHEN {group} IS NULL THEN 'null' ELSE lower(CAST({group} AS VARCHAR)) END"
+        for m in metrics:
+            cells.append(f"SELECT '{analysis}' AS analysis, {key} AS group_key, '{prefix}{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM r{i}")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(cells)
+
+
+# SQL statement of the trace report, composed from the analyses' statements.
+TRACE_REPORT_SQL = _report_sql()
+
+
 def _long(result: DataFrame, analysis: str, group: str | None = None, prefix: str = "") -> DataFrame:
     """Unpivot one analysis result: one row per (group, metric) cell."""
     metrics = [c for c in result.columns if c != group]
