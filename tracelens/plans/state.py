@@ -14,6 +14,7 @@ rewrites the same version instead of applying it twice.
 
 from __future__ import annotations
 
+import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -30,14 +31,21 @@ def _versions(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def stored_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions present at `path`, from the file listing alone: no data is
+    read, so the cost does not grow with the stored state."""
+    try:
+        files = spark.read.schema("version int").parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    found = {int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))}
+    return sorted(found)
+
+
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
     """The newest stored version (below `below` if given), or None."""
-    stored = _versions(spark, path)
-    if stored is None:
-        return None
-    if below is not None:
-        stored = stored.filter(F.col("version") < below)
-    return stored.agg(F.max("version")).first()[0]
+    versions = [v for v in stored_versions(spark, path) if below is None or v < below]
+    return versions[-1] if versions else None
 
 
 def read_version(spark: SparkSession, path: str, version: int | None) -> DataFrame | None:
