@@ -24,14 +24,15 @@ def peak_overlap(
     bucket: int = HOUR,
 ) -> DataFrame:
     """Per `key`, the largest total `amount` of intervals [start, end) open at
-    one instant.
+    one instant; every key with an interval gets a row.
 
-    Empty intervals hold no instant and never count. Amounts must not be
-    negative. At an instant where one interval ends and another starts, the
-    ending one is already closed.
+    Amounts must not be negative. At an instant where one interval ends and
+    another starts, the ending one is already closed, so an empty interval
+    (start = end) is removed before it is added and never raises the peak; a
+    key with only empty intervals has peak 0.
     """
     iv = df.select(F.col(key).alias("_k"), start.alias("_s"), end.alias("_e"), amount.cast("double").alias("_a"))
-    iv = iv.filter(F.col("_e") > F.col("_s"))
+    iv = iv.filter(F.col("_e") >= F.col("_s"))
     # Both end points of an interval come from one pass over the intervals.
     ends = F.array(
         F.struct(F.col("_s").alias("_t"), F.lit(1).alias("_kind"), F.col("_a").alias("_d")),
@@ -51,6 +52,6 @@ def peak_overlap(
     return (
         per_bucket.withColumn("_peak", offset + F.col("_top"))
         .groupBy("_k")
-        .agg(F.max("_peak").alias("peak"))
+        .agg(F.greatest(F.max("_peak"), F.lit(0.0)).alias("peak"))
         .withColumnRenamed("_k", key)
     )

@@ -325,16 +325,11 @@ def concurrent_overcommitment(me: DataFrame, te: DataFrame) -> DataFrame:
     only while its placement lasts."""
     spans = task_placements_spans(te)
     peaks = peak_overlap(spans, "machine_id", F.col("start"), F.col("end"), F.col("cpu_request"))
-    placed = spans.select("machine_id").distinct()
-    return (
-        placed.join(peaks, "machine_id", "left")
-        .join(machine_capacity(me), "machine_id")
-        .select(
-            "machine_id",
-            F.coalesce(F.col("peak"), F.lit(0.0)).alias("peak_cpu_requested"),
-            "cpu_capacity",
-            (F.coalesce(F.col("peak"), F.lit(0.0)) > F.col("cpu_capacity")).alias("is_overcommitted"),
-        )
+    return peaks.join(machine_capacity(me), "machine_id").select(
+        "machine_id",
+        F.col("peak").alias("peak_cpu_requested"),
+        "cpu_capacity",
+        (F.col("peak") > F.col("cpu_capacity")).alias("is_overcommitted"),
     )
 
 
