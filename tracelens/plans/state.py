@@ -186,6 +186,22 @@ def merge_task_state(batch: DataFrame, state_dir: str, version: int | None = Non
     return v
 
 
+def merge_task_rows(batch: DataFrame, rows_dir: str, version: int | None = None) -> int:
+    """Merge only the latest-event parts of a batch of task events into the
+    state rows at `rows_dir` (schedule counts are kept elsewhere); returns
+    the version written."""
+    spark = batch.sparkSession
+    v, prev = _next_version(spark, rows_dir, version)
+    last = F.struct(F.col("time"), (-F.col("event_type")).alias("neg"), F.col("machine_id"))
+    sched = F.when(F.col("event_type") == SCHEDULE, F.struct(F.col("time"), F.col("machine_id")))
+    parts = batch.groupBy(*TASK).agg(F.max(last).alias("last"), F.max(sched).alias("last_schedule"))
+    old = read_version(spark, rows_dir, prev)
+    if old is not None:
+        parts = old.unionByName(parts)
+    _write_version(_merge_states(parts, TASK, ["last", "last_schedule"]), rows_dir, v)
+    return v
+
+
 def task_state_view(state: DataFrame) -> DataFrame:
     """Public columns of task state rows."""
     return state.select(

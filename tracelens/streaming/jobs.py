@@ -23,9 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tracelens.operators import with_next
-from tracelens.plans.state import merge_task_state, read_task_state
+from tracelens.plans.state import latest_version, merge_task_rows, read_version, stored_versions, task_state_view
 from tracelens.schemas import (
     EVICT,
+    SCHEDULE,
     HOUR,
     JOB_EVENTS,
     MACHINE_ADD,
@@ -174,18 +175,44 @@ def read_eviction_alerts(spark: SparkSession, result_dir: str, threshold: int =
 
 def start_task_state(
     spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, max_files: int | None = None, once: bool = True
-) -> StreamingQuery:
-    """Merge every micro-batch of task events into the stored task state."""
+) -> list[StreamingQuery]:
+    """Keep each task's latest status with two streaming queries.
+
+    One merges every micro-batch's latest events into the stored state rows.
+    The other de-duplicates SCHEDULE keys (task, time, machine) in Spark's
+    state store and writes, per micro-batch, how many never-seen keys each
+    task got; a batch's work depends on the batch, not on the history.
+    """
     events = table_stream(spark, source_dir, TASK_EVENTS, max_files)
-    writer = (
-        events.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: merge_task_state(batch, state_dir, version=batch_id + 1))
+    rows = events.writeStream.option("checkpointLocation", f"{checkpoint_dir}/rows").foreachBatch(
+        lambda batch, batch_id: merge_task_rows(batch, f"{state_dir}/rows", version=batch_id + 1)
     )
-    return _run(writer, once)
+    keys = (
+        table_stream(spark, source_dir, TASK_EVENTS, max_files)
+        .filter(F.col("event_type") == SCHEDULE)
+        .select(*TASK, "time", "machine_id")
+        .dropDuplicates()
+    )
+
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*TASK).agg(F.count(F.lit(1)).alias("num_schedules"))
+        _versioned_upsert(f"{state_dir}/counts")(counts, batch_id)
+
+    counted = keys.writeStream.option("checkpointLocation", f"{checkpoint_dir}/keys").foreachBatch(count_new)
+    return [_run(rows, once), _run(counted, once)]
 
 
 def read_streamed_task_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_task_state(spark, state_dir)
+    rows_dir = f"{state_dir}/rows"
+    rows = read_version(spark, rows_dir, latest_version(spark, rows_dir))
+    if stored_versions(spark, f"{state_dir}/counts"):
+        counts = spark.read.parquet(f"{state_dir}/counts").groupBy(*TASK).agg(F.sum("num_schedules").alias("num_schedules"))
+    else:
+        counts = rows.select(*TASK).limit(0).withColumn("num_schedules", F.lit(0).cast("bigint"))
+    joined = rows.join(counts, TASK, "left").withColumn(
+        "num_schedules", F.coalesce(F.col("num_schedules"), F.lit(0)).cast("bigint")
+    )
+    return task_state_view(joined)
 
 
 # Outages -------------------------------------------------------------------
