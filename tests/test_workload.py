@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck
 from tracelens.plans import reference_sql, workload
 
 NAMES = [
+    "machine_preemptions",
     "job_queue_backlog",
     "jobs_per_class",
     "tasks_per_class",
@@ -39,3 +40,15 @@ def test_matches_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     df = getattr(workload, f"run_{name}")(spark, root)
     assert_same(df, duck(root), reference_sql(name))
+
+
+def test_preemptions_with_hot_machines_split(spark):
+    import os
+
+    from tracelens.sources.tables import read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    te = read_table(spark, root, "task_events")
+    # A low threshold makes the busiest machines take the bucketed path.
+    split = workload.machine_preemptions(te, hot_rows=200)
+    assert assert_same(split, duck(root), reference_sql("machine_preemptions")) > 0

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions import hour_of_span, percent, ratio
 from tracelens.operators import entity_rate, histogram, sample_rows, share_of_total, summarize, transitions, with_next
+from tracelens.operators.sequence import HOT_ROWS
 from tracelens.schemas import (
     EVICT,
     FAIL,
@@ -443,6 +444,53 @@ def job_queue_backlog(te: DataFrame, hours: int = (SPAN_END - SPAN_START) // HOU
     )
 
 
+PREEMPTION_WINDOW = 10_000_000
+
+
+def machine_preemptions(te: DataFrame, within: int = PREEMPTION_WINDOW, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Evictions that look like preemptions: an EVICT directly followed on the
+    same machine, within `within` microseconds, by the SCHEDULE of a task with
+    a higher priority.
+
+    Per machine, EVICT and SCHEDULE rows with a machine are ordered by time,
+    then code descending (EVICT first at one instant), then job, task and
+    priority; of a burst of evictions only the last is directly followed by
+    the placement. A busy machine can hold a large share of all task events,
+    so the sequence splits machines above the hot-key threshold into
+    one-minute buckets; its input is a plain scan, which the split reads
+    three times.
+    """
+    rows = te.filter(F.col("event_type").isin(SCHEDULE, EVICT) & F.col("machine_id").isNotNull()).select(
+        "machine_id", "time", "event_type", "job_id", "task_index", "priority"
+    )
+    order = [F.col("time"), F.col("event_type").desc(), F.col("job_id"), F.col("task_index"), F.col("priority")]
+    seq = with_next(
+        rows,
+        ["machine_id"],
+        order,
+        ["time", "event_type", "job_id", "task_index", "priority"],
+        time_col="time",
+        hot_rows=hot_rows,
+    )
+    delay = F.col("next_time") - F.col("time")
+    return seq.filter(
+        (F.col("event_type") == EVICT)
+        & (F.col("next_event_type") == SCHEDULE)
+        & (F.col("next_priority") > F.col("priority"))
+        & (delay <= F.lit(within))
+    ).select(
+        "machine_id",
+        "time",
+        "job_id",
+        "task_index",
+        "priority",
+        "next_job_id",
+        "next_task_index",
+        "next_priority",
+        delay.alias("delay"),
+    )
+
+
 def _je(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "job_events")
 
@@ -545,3 +593,7 @@ def run_recurring_job_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def run_job_queue_backlog(spark: SparkSession, root: str) -> DataFrame:
     return job_queue_backlog(_te(spark, root))
+
+
+def run_machine_preemptions(spark: SparkSession, root: str) -> DataFrame:
+    return machine_preemptions(_te(spark, root))
