@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import hour_of_span, percent, ratio
-from tracelens.operators import entity_rate, histogram, sample_rows, share_of_total, summarize, transitions, with_next
+from tracelens.operators import (
+    entity_rate,
+    flag_exists,
+    histogram,
+    sample_rows,
+    share_of_total,
+    summarize,
+    transitions,
+    with_next,
+)
 from tracelens.operators.sequence import HOT_ROWS
 from tracelens.schemas import (
     EVICT,
@@ -327,10 +336,11 @@ def task_attempts(te: DataFrame) -> DataFrame:
     )
 
 
-def scheduling_delay_by_class(te: DataFrame) -> DataFrame:
-    """Waits between a SUBMIT (time > 0) and a directly following SCHEDULE,
-    per scheduling class of the SUBMIT row. Rows identical in all columns
-    count once; at one instant SUBMIT sorts first."""
+def scheduling_waits(te: DataFrame) -> DataFrame:
+    """(job_id, task_index, scheduling_class, wait): every wait between a
+    SUBMIT (time > 0) and a directly following SCHEDULE of the same task.
+    Rows identical in all columns count once; among SUBMIT and SCHEDULE rows,
+    ordered by time with SUBMIT first at one instant."""
     rows = te.distinct().filter(F.col("event_type").isin(SUBMIT, SCHEDULE))
     order = [F.col("time"), F.col("event_type"), F.col("machine_id"), F.col("scheduling_class")]
     seq = with_next(
@@ -340,10 +350,13 @@ def scheduling_delay_by_class(te: DataFrame) -> DataFrame:
         ["time", "event_type"],
         time_col="time",
     )
-    waits = seq.filter(
+    return seq.filter(
         (F.col("event_type") == SUBMIT) & (F.col("time") > 0) & (F.col("next_event_type") == SCHEDULE)
-    ).withColumn("wait", F.col("next_time") - F.col("time"))
-    return waits.groupBy("scheduling_class").agg(
+    ).select(*TASK, "scheduling_class", (F.col("next_time") - F.col("time")).alias("wait"))
+
+
+def _wait_stats(waits: DataFrame, by: list[str]) -> DataFrame:
+    return waits.groupBy(*by).agg(
         F.count(F.lit(1)).alias("num_waits"),
         (F.avg(F.col("wait").cast("double")) / F.lit(1_000_000.0)).alias("mean_wait_seconds"),
         F.max("wait").alias("max_wait"),
@@ -351,6 +364,22 @@ def scheduling_delay_by_class(te: DataFrame) -> DataFrame:
     )
 
 
+def scheduling_delay_by_class(te: DataFrame) -> DataFrame:
+    """Waits between a SUBMIT (time > 0) and a directly following SCHEDULE,
+    per scheduling class of the SUBMIT row (NULL its own group): count, mean
+    in seconds, longest and zero-length waits."""
+    return _wait_stats(scheduling_waits(te), ["scheduling_class"])
+
+
+def constraint_wait_penalty(te: DataFrame, tc: DataFrame) -> DataFrame:
+    """Scheduling waits per class, split by whether the task carries placement
+    constraints: how much longer constrained tasks wait to be placed. The
+    constraint table is reduced to its distinct tasks before the join."""
+    waits = flag_exists(scheduling_waits(te), tc, TASK, "has_constraints")
+    stats = _wait_stats(waits, ["scheduling_class", "has_constraints"])
+    return stats.select("scheduling_class", "has_constraints", "num_waits", "mean_wait_seconds", "max_wait")
+
+
 def hourly_event_counts(te: DataFrame) -> DataFrame:
     """Task events per hour of the span and code, with distinct tasks and jobs;
     hour -1 holds time 0 and anything before the span."""
@@ -597,3 +626,7 @@ def run_job_queue_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 def run_machine_preemptions(spark: SparkSession, root: str) -> DataFrame:
     return machine_preemptions(_te(spark, root))
+
+
+def run_constraint_wait_penalty(spark: SparkSession, root: str) -> DataFrame:
+    return constraint_wait_penalty(_te(spark, root), read_table(spark, root, "task_constraints"))
