@@ -8,13 +8,13 @@ and are NULL for fewer than two points or a constant side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import as_double, ratio
 from tracelens.operators import correlations, first_per_key, sample_rows
 from tracelens.operators.stats import pearson
-from tracelens.plans.machines import machine_evictions
+from tracelens.plans.machines import machine_capacity, machine_evictions
 from tracelens.schemas import SPAN_START, USAGE_WINDOW
 from tracelens.sources.tables import read_table
 
@@ -321,6 +321,37 @@ def machine_load_by_window(tu: DataFrame) -> DataFrame:
     )
 
 
+def machine_hot_spells(me: DataFrame, tu: DataFrame, share: float = 0.8, min_windows: int = 3) -> DataFrame:
+    """Sustained hot spells: runs of at least `min_windows` consecutive
+    5-minute windows in which the summed CPU of all tasks on a machine
+    (:func:`machine_load_by_window`) exceeds `share` of its capacity.
+
+    Output per spell: machine_id, spell_start (first window start), spell_end
+    (end of the last window), num_windows and peak_cpu_load. Consecutive hot
+    windows share `window index - rank among hot windows`, so each spell is
+    one group; a machine has at most one row per window of the span, so its
+    window partition stays small.
+    """
+    load = machine_load_by_window(tu).join(machine_capacity(me), "machine_id")
+    hot = load.filter(F.col("cpu_load") > F.lit(share) * F.col("cpu_capacity")).withColumn(
+        "_w", ((F.col("window_start") - F.lit(SPAN_START)) / F.lit(USAGE_WINDOW)).cast("long")
+    )
+    rank = F.row_number().over(Window.partitionBy("machine_id").orderBy("_w"))
+    spells = (
+        hot.withColumn("_island", F.col("_w") - rank)
+        .groupBy("machine_id", "_island")
+        .agg(
+            F.min("window_start").alias("spell_start"),
+            (F.max("window_start") + F.lit(USAGE_WINDOW)).alias("spell_end"),
+            F.count(F.lit(1)).alias("num_windows"),
+            F.max("cpu_load").alias("peak_cpu_load"),
+        )
+    )
+    return spells.filter(F.col("num_windows") >= min_windows).select(
+        "machine_id", "spell_start", "spell_end", "num_windows", "peak_cpu_load"
+    )
+
+
 def approx_usage_quantiles(tu: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of task CPU and memory usage from
     mergeable quantile summaries; the rank error is about 1/accuracy."""
@@ -406,3 +437,7 @@ def run_machine_load_by_window(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_usage_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_usage_quantiles(_tu(spark, root))
+
+
+def run_machine_hot_spells(spark: SparkSession, root: str) -> DataFrame:
+    return machine_hot_spells(read_table(spark, root, "machine_events"), _tu(spark, root))
