@@ -10,14 +10,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.schemas import MANDATORY, SCHEMAS, SPAN_END, SPAN_START, TABLES, TIME_COLUMNS
+from tracelens.schemas import MANDATORY, SPAN_END, SPAN_START, TABLES, TIME_COLUMNS
 from tracelens.sources.tables import read_table
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, num_rows) for each table, all rows counted; one Spark job
     scans every table once."""
-    parts = [df.agg(F.count(F.lit(1)).alias("num_rows")).select(F.lit(name).alias("table_name"), "num_rows") for name, df in tables.items()]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("num_rows")).select(F.lit(name).alias("table_name"), "num_rows")
+        for name, df in tables.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -35,7 +38,7 @@ def union_shards(shards: Sequence[DataFrame], columns: Sequence[str] | None = No
     return out.select(*cols)
 
 
-# Event code ranges and the name of each check.
+# Valid event codes per table.
 _CODE_RANGE = {"machine_events": (0, 2), "job_events": (0, 8), "task_events": (0, 8)}
 
 
@@ -149,14 +152,3 @@ def run_trace_quality_check(spark: SparkSession, root: str) -> DataFrame:
 
     return trace_quality_check(read_trace(spark, root), scratch_dir(spark, "quality"))
 
-
-__all__ = [
-    "SCHEMAS",
-    "check_names",
-    "checked_rows",
-    "read_trace",
-    "table_preview",
-    "table_row_counts",
-    "trace_quality_check",
-    "union_shards",
-]

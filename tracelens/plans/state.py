@@ -15,6 +15,7 @@ rewrites the same version instead of applying it twice.
 from __future__ import annotations
 
 import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
