@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck
 from tracelens.plans import reference_sql, workload
 
 NAMES = [
+    "job_retry_storms",
     "constraint_wait_penalty",
     "machine_preemptions",
     "job_queue_backlog",

@@ -520,6 +520,41 @@ def machine_preemptions(te: DataFrame, within: int = PREEMPTION_WINDOW, hot_rows
     )
 
 
+def job_retry_storms(te: DataFrame, threshold: int = 10) -> DataFrame:
+    """Job-hours with a burst of resubmissions: at least `threshold` SUBMIT
+    rows of tasks submitted before (later than the task's first SUBMIT) in one
+    span hour, with the distinct tasks resubmitted and the distinct machines
+    the job's SCHEDULE rows used in that hour.
+
+    Rows identical in all columns count once. The first submission per task
+    is a partial aggregate joined back on the task key, one row per task;
+    per job-hour counts are two-step distinct counts, so a job with most of
+    the resubmissions is still reduced map-side.
+    """
+    rows = te.distinct().withColumn("hour", hour_of_span("time"))
+    submits = rows.filter(F.col("event_type") == SUBMIT)
+    first = submits.groupBy(*TASK).agg(F.min("time").alias("_first"))
+    resubmits = (
+        submits.join(first, TASK)
+        .filter(F.col("time") > F.col("_first"))
+        .groupBy("job_id", "hour")
+        .agg(F.count(F.lit(1)).alias("resubmissions"), F.count_distinct("task_index").alias("tasks_resubmitted"))
+        .filter(F.col("resubmissions") >= threshold)
+    )
+    placed = (
+        rows.filter((F.col("event_type") == SCHEDULE) & F.col("machine_id").isNotNull())
+        .groupBy("job_id", "hour")
+        .agg(F.count_distinct("machine_id").alias("machines"))
+    )
+    return resubmits.join(placed, ["job_id", "hour"], "left").select(
+        "job_id",
+        "hour",
+        "resubmissions",
+        "tasks_resubmitted",
+        F.coalesce(F.col("machines"), F.lit(0)).cast("bigint").alias("machines"),
+    )
+
+
 def _je(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "job_events")
 
@@ -630,3 +665,7 @@ def run_machine_preemptions(spark: SparkSession, root: str) -> DataFrame:
 
 def run_constraint_wait_penalty(spark: SparkSession, root: str) -> DataFrame:
     return constraint_wait_penalty(_te(spark, root), read_table(spark, root, "task_constraints"))
+
+
+def run_job_retry_storms(spark: SparkSession, root: str) -> DataFrame:
+    return job_retry_storms(_te(spark, root))
