@@ -17,12 +17,13 @@ violate them, which is the small side. Neither side enumerates task x machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import ratio
 from tracelens.operators import flag_exists, last_per_key
-from tracelens.schemas import EVICT, SPAN_END
+from tracelens.plans.machines import task_placements_spans
+from tracelens.schemas import EVICT, HOUR, SPAN_END
 from tracelens.sources.tables import read_table
 
 TASK = ["job_id", "task_index"]
@@ -200,6 +201,94 @@ def constrained_task_evictions(te: DataFrame, tc: DataFrame) -> DataFrame:
     )
 
 
+def _meets(op: F.Column, want: F.Column, present: F.Column, have: F.Column) -> F.Column:
+    """Whether a machine state (attribute `present`, value `have`) meets a
+    constraint (operator `op`, value `want`), under the rules of this module."""
+    equal = have == want
+    ints = have.try_cast("bigint"), want.try_cast("bigint")
+    return F.coalesce(
+        F.when(op == 0, present & (want.isNull() | equal))
+        .when(op == 1, F.when(want.isNull(), ~present).otherwise(~present | ~F.coalesce(equal, F.lit(False))))
+        .when(op == 2, present & (ints[0] < ints[1]))
+        .when(op == 3, present & (ints[0] > ints[1])),
+        F.lit(False),
+    )
+
+
+def attributes_as_of(requests: DataFrame, ma: DataFrame, bucket: int = HOUR) -> DataFrame:
+    """As-of join: for each request row (machine_id, attribute_name, at, ...),
+    the machine's attribute state at instant `at`: `present` and `value` from
+    the last change with time <= at (ordered by time, a deletion after a set,
+    then value with NULL first), absent when there is none or it is a
+    deletion.
+
+    Requests and changes are scanned together per (machine, attribute, hour);
+    the last change of earlier hours is carried in from a summary with one row
+    per (machine, attribute, hour), so a busy machine is spread over its
+    hours instead of one task.
+    """
+    change = F.struct(F.col("time"), F.col("attribute_deleted"), F.col("attribute_value"))
+    changes = ma.select(
+        "machine_id",
+        "attribute_name",
+        F.col("time").alias("_t"),
+        F.lit(0).alias("_kind"),
+        change.alias("_c"),
+    )
+    asks = requests.withColumn("_t", F.col("at")).withColumn("_kind", F.lit(1)).withColumn(
+        "_c", F.lit(None).cast(changes.schema["_c"].dataType)
+    )
+    both = changes.unionByName(asks, allowMissingColumns=True).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)))
+    within = Window.partitionBy("machine_id", "attribute_name", "_b").orderBy("_t", "_kind").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    scanned = both.withColumn("_last", F.max("_c").over(within))
+    per_bucket = both.groupBy("machine_id", "attribute_name", "_b").agg(F.max("_c").alias("_top"))
+    earlier = Window.partitionBy("machine_id", "attribute_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.withColumn("_carry", F.max("_top").over(earlier)).drop("_top")
+    state = F.greatest(F.col("_last"), F.col("_carry"))
+    out = (
+        scanned.filter(F.col("_kind") == 1)
+        .join(carried, ["machine_id", "attribute_name", "_b"])
+        .withColumn("_s", state)
+    )
+    present = F.col("_s").isNotNull() & ~F.coalesce(F.col("_s.attribute_deleted"), F.lit(False))
+    return out.select(
+        *requests.columns,
+        present.alias("present"),
+        F.when(present, F.col("_s.attribute_value")).alias("value"),
+    )
+
+
+def placement_constraint_violations(te: DataFrame, tc: DataFrame, ma: DataFrame) -> DataFrame:
+    """Placements on machines that did not meet the task's constraints at the
+    placement instant: per such placement (job_id, task_index, machine_id,
+    start), the number of distinct constraints and how many were violated.
+
+    Each placement is paired with its task's distinct constraints (a task has
+    few), the machine's attributes are looked up as of the placement start,
+    and the constraint rules are applied.
+    """
+    placements = task_placements_spans(te).select(*TASK, "machine_id", "start").distinct()
+    constraints = tc.select(*TASK, *CONSTRAINT).distinct()
+    requests = placements.join(constraints, TASK).select(
+        *TASK,
+        "machine_id",
+        "start",
+        "attribute_name",
+        F.col("comparison_operator").alias("op"),
+        F.col("attribute_value").alias("want"),
+        F.col("start").alias("at"),
+    )
+    looked = attributes_as_of(requests, ma)
+    ok = _meets(F.col("op"), F.col("want"), F.col("present"), F.col("value"))
+    return (
+        looked.groupBy(*TASK, "machine_id", "start")
+        .agg(F.count(F.lit(1)).alias("num_constraints"), F.count_if(~ok).alias("num_violated"))
+        .filter(F.col("num_violated") > 0)
+    )
+
+
 def run_machine_attribute_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return machine_attribute_snapshot(read_table(spark, root, "machine_attributes"))
 
@@ -222,3 +311,11 @@ def run_constraint_selectivity(spark: SparkSession, root: str) -> DataFrame:
 
 def run_constrained_task_evictions(spark: SparkSession, root: str) -> DataFrame:
     return constrained_task_evictions(read_table(spark, root, "task_events"), read_table(spark, root, "task_constraints"))
+
+
+def run_placement_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return placement_constraint_violations(
+        read_table(spark, root, "task_events"),
+        read_table(spark, root, "task_constraints"),
+        read_table(spark, root, "machine_attributes"),
+    )
