@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck
 from tracelens.plans import constraints, reference_sql
 
 NAMES = [
+    "attribute_churn",
     "placement_constraint_violations",
     "machine_attribute_snapshot",
     "task_eligible_machines",

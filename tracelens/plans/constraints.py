@@ -289,6 +289,27 @@ def placement_constraint_violations(te: DataFrame, tc: DataFrame, ma: DataFrame)
     )
 
 
+def attribute_churn(ma: DataFrame) -> DataFrame:
+    """How stable each machine attribute is: per attribute_name, the machines
+    that ever had it, the changes after their first row (new values set
+    later, deletions included), the deletions, and changes per machine.
+    Repeated rows count once; the per-(machine, attribute) step is a partial
+    aggregate, so a machine with a long history is reduced map-side."""
+    rows = ma.distinct()
+    per_machine = rows.groupBy("machine_id", "attribute_name").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("attribute_deleted")).alias("_deleted")
+    )
+    return (
+        per_machine.groupBy("attribute_name")
+        .agg(
+            F.count(F.lit(1)).alias("num_machines"),
+            F.sum(F.col("_rows") - 1).cast("bigint").alias("num_changes"),
+            F.sum("_deleted").cast("bigint").alias("num_deletions"),
+        )
+        .withColumn("changes_per_machine", ratio("num_changes", "num_machines"))
+    )
+
+
 def run_machine_attribute_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return machine_attribute_snapshot(read_table(spark, root, "machine_attributes"))
 
@@ -319,3 +340,7 @@ def run_placement_constraint_violations(spark: SparkSession, root: str) -> DataF
         read_table(spark, root, "task_constraints"),
         read_table(spark, root, "machine_attributes"),
     )
+
+
+def run_attribute_churn(spark: SparkSession, root: str) -> DataFrame:
+    return attribute_churn(read_table(spark, root, "machine_attributes"))

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.schemas import DAY, EVENT_TIME_COLUMN
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tracelens.schemas import DAY, EVENT_TIME_COLUMN, SCHEMAS
 from tracelens.sources.csv import read_trace_csv
 
 CONVERTED = ("machine_events", "job_events", "task_events", "task_usage")
@@ -34,5 +36,7 @@ def convert_trace_tables(
 
 
 def read_converted(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    """A converted table with its `day` column."""
-    return spark.read.parquet(os.path.join(out_root, table))
+    """A converted table with its `day` column; a filter on `day` reads only
+    that day's folders. The known schema spares the footer-reading job."""
+    schema = StructType(SCHEMAS[table].fields + [StructField("day", IntegerType(), True)])
+    return spark.read.schema(schema).parquet(os.path.join(out_root, table))
