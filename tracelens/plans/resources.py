@@ -352,6 +352,36 @@ def machine_hot_spells(me: DataFrame, tu: DataFrame, share: float = 0.8, min_win
     )
 
 
+def usage_request_drift(te: DataFrame, tu: DataFrame) -> DataFrame:
+    """Per job, how much of its CPU request a task uses early in the job's
+    life against late: the mean of cpu_usage / cpu_request over usage windows
+    starting in the first quarter of the job's usage span, the same over the
+    last quarter, and their difference (late - early).
+
+    The span is min to max window start of the job's usage rows; jobs with a
+    zero span or without windows in both quarters are left out, and so are
+    windows of tasks with no positive request. Requests come from
+    :func:`task_requests` (one row per task); the span is one row per job,
+    joined back to the windows as a many-to-one join.
+    """
+    req = task_requests(te).filter(F.col("cpu_request") > 0).select(*TASK, "cpu_request")
+    rows = tu.filter(F.col("cpu_usage").isNotNull()).select(*TASK, "start_time", as_double("cpu_usage").alias("u"))
+    span = tu.groupBy("job_id").agg(F.min("start_time").alias("_j0"), F.max("start_time").alias("_j1"))
+    pts = rows.join(req, TASK).join(span, "job_id").filter(F.col("_j1") > F.col("_j0"))
+    quarter = (F.col("_j1") - F.col("_j0")).cast("double") / F.lit(4.0)
+    used = F.col("u") / F.col("cpu_request")
+    early = F.col("start_time") < F.col("_j0") + quarter
+    late = F.col("start_time") >= F.col("_j1") - quarter
+    per_job = pts.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("num_windows"),
+        F.avg(F.when(early, used)).alias("early_ratio"),
+        F.avg(F.when(late, used)).alias("late_ratio"),
+    )
+    return per_job.filter(F.col("early_ratio").isNotNull() & F.col("late_ratio").isNotNull()).withColumn(
+        "drift", F.col("late_ratio") - F.col("early_ratio")
+    )
+
+
 def approx_usage_quantiles(tu: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of task CPU and memory usage from
     mergeable quantile summaries; the rank error is about 1/accuracy."""
@@ -441,3 +471,7 @@ def run_approx_usage_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def run_machine_hot_spells(spark: SparkSession, root: str) -> DataFrame:
     return machine_hot_spells(read_table(spark, root, "machine_events"), _tu(spark, root))
+
+
+def run_usage_request_drift(spark: SparkSession, root: str) -> DataFrame:
+    return usage_request_drift(_te(spark, root), _tu(spark, root))
