@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck
 from tracelens.plans import machines, reference_sql
 
 NAMES = [
+    "machine_return_capacity",
     "machine_failure_recurrence",
     "machine_capacity",
     "machine_downtime",
@@ -33,3 +34,11 @@ def test_matches_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     df = getattr(machines, f"run_{name}")(spark, root)
     assert_same(df, duck(root), reference_sql(name))
+
+
+def test_return_capacity_on_the_larger_trace(spark):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    got = machines.run_machine_return_capacity(spark, root)
+    assert assert_same(got, duck(root), reference_sql("machine_return_capacity")) > 0

@@ -355,6 +355,40 @@ def machine_failure_recurrence(me: DataFrame) -> DataFrame:
     )
 
 
+def machine_return_capacity(me: DataFrame) -> DataFrame:
+    """Outages after which a machine came back with another CPU capacity.
+
+    Per machine, ADD and REMOVE rows are ordered by time, then REMOVE first,
+    then capacity. For each REMOVE directly followed by an ADD (an outage of
+    :func:`machine_downtime`), cpu_before is the capacity of the machine's
+    last ADD with a capacity before the REMOVE and cpu_after that of the
+    returning ADD. Rows: outages where both are known and differ. One ordered
+    scan per machine over the machine events, which do not grow with load.
+    """
+    rows = _add_remove(me).select(
+        "machine_id", "time", "event_type", as_double("cpu_capacity").alias("cpu")
+    ).distinct()
+    order = Window.partitionBy("machine_id").orderBy(F.col("time"), F.col("event_type").desc(), F.col("cpu"))
+    before = F.last(F.when(F.col("event_type") == MACHINE_ADD, F.col("cpu")), ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    nxt = F.lead(F.struct("time", "event_type", "cpu")).over(order)
+    seq = rows.withColumn("cpu_before", before).withColumn("_n", nxt)
+    return seq.filter(
+        (F.col("event_type") == MACHINE_REMOVE)
+        & (F.col("_n.event_type") == MACHINE_ADD)
+        & F.col("cpu_before").isNotNull()
+        & F.col("_n.cpu").isNotNull()
+        & (F.col("cpu_before") != F.col("_n.cpu"))
+    ).select(
+        "machine_id",
+        F.col("time").alias("down_time"),
+        F.col("_n.time").alias("up_time"),
+        "cpu_before",
+        F.col("_n.cpu").alias("cpu_after"),
+    )
+
+
 # Runners: read the tables under `root` and run one analysis.
 
 
@@ -420,3 +454,7 @@ def run_concurrent_overcommitment(spark: SparkSession, root: str) -> DataFrame:
 
 def run_machine_failure_recurrence(spark: SparkSession, root: str) -> DataFrame:
     return machine_failure_recurrence(read_table(spark, root, "machine_events"))
+
+
+def run_machine_return_capacity(spark: SparkSession, root: str) -> DataFrame:
+    return machine_return_capacity(read_table(spark, root, "machine_events"))
