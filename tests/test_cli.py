@@ -15,3 +15,17 @@ def test_report_and_quality_from_the_command_line(spark, root_small, scratch):
     assert saved.filter("analysis = 'q2'").count() == 3
     main(["quality", "--root", root_small, "--out", os.path.join(scratch, "checked")])
     assert os.path.isdir(os.path.join(scratch, "checked", "task_events", "status=clean"))
+
+
+def test_convert_from_the_command_line(spark, root_small, scratch):
+    from tracelens.sources.convert import read_converted
+    from tracelens.sources.csv import write_positional_csv
+    from tracelens.sources.tables import read_table
+
+    for t in ("machine_events", "job_events", "task_events", "task_usage"):
+        write_positional_csv(read_table(spark, root_small, t), os.path.join(scratch, "raw", t))
+    main(["convert", "--raw", os.path.join(scratch, "raw"), "--out", os.path.join(scratch, "trace")])
+    te = read_table(spark, root_small, "task_events")
+    got = read_converted(spark, os.path.join(scratch, "trace"), "task_events")
+    assert got.count() == te.count()
+    assert got.drop("day").exceptAll(te).count() == 0
