@@ -162,7 +162,9 @@ def learn_line_model(docs: DataFrame, labels: DataFrame, rows: int = 1000) -> Li
     sizes = {r[0]: r[1] for r in known.filter(F.col("quality").isin(0, 1)).groupBy("quality").agg(F.count(F.lit(1))).collect()}
     dice = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("quality") == 1, rows / max(rows, sizes.get(1, 0))).when(F.col("quality") == 0, rows / max(rows, sizes.get(0, 0)))
-    sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(known.filter(dice < share), "doc_id")
+    # A bounded list of ids: broadcasting it spares a shuffle of all texts.
+    chosen = known.filter(dice < share).limit(4 * rows)
+    sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
