@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from tracelens.llm.bpe import Vocabulary, decode, digest_tokens, encode, encode_texts, vocabulary
+from tracelens.llm.bpe import Vocabulary, decode, digest_tokens, encode, encode_texts, token_bytes, vocabulary
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,7 +40,7 @@ def test_equals_library_and_decodes(ranks_path):
     texts = odd_texts()
     for text, ids in zip(texts, encode_texts(texts, words)):
         assert ids.tolist() == own.encode_ordinary(text or ""), text
-        assert decode(ids, words) == (text or "").encode()
+        assert decode(ids, token_bytes(ranks_path)) == (text or "").encode()
 
 
 def test_any_order_of_ranks():

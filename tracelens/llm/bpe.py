@@ -48,7 +48,6 @@ class Vocabulary:
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
-        self.pairs = pairs
         keys = np.fromiter(pairs, np.int64, len(pairs))
         order = keys.argsort()
         self.keys, self.merged = keys[order], np.fromiter(pairs.values(), np.int64, len(pairs))[order]
@@ -64,7 +63,7 @@ class Vocabulary:
         none is left."""
         ids = self.letters[np.frombuffer(word, np.uint8)].tolist()
         after, before = [*range(1, len(ids)), -1], [-1, *range(len(ids) - 1)]
-        rank = lambda i: self.pairs.get(ids[i] << 32 | ids[after[i]]) if i >= 0 and ids[i] >= 0 and after[i] >= 0 else None
+        rank = lambda i: self.ranks.get(self.tokens[ids[i]] + self.tokens[ids[after[i]]]) if i >= 0 and ids[i] >= 0 and after[i] >= 0 else None
         heap = [(r, i) for i in range(len(ids)) if (r := rank(i)) is not None]
         heapq.heapify(heap)
         while heap:
@@ -171,11 +170,21 @@ class Vocabulary:
         return ids, owner
 
 
-@cache
-def vocabulary(path: str) -> Vocabulary:
+def read_ranks(path: str) -> dict[bytes, int]:
     """The rank file at `path`: lines of a base64 token and its rank."""
     with open(path, "rb") as lines:
-        return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@cache
+def vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(read_ranks(path))
+
+
+@cache
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of every token id."""
+    return {rank: token for token, rank in read_ranks(path).items()}
 
 
 def encode_texts(texts: list[str | None], words: Vocabulary) -> Iterator[np.ndarray]:
@@ -187,7 +196,7 @@ def encode_texts(texts: list[str | None], words: Vocabulary) -> Iterator[np.ndar
         yield gather(ids, starts[text], sizes[text])
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", batch_chars: int = 1 << 25) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", batch_chars: int = 1 << 23) -> DataFrame:
     """(id_col, token_ids): the BPE token ids of every text, an empty array for
     a null or empty one.
 
@@ -209,9 +218,9 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>").withColumnRenamed("id", id_col)
 
 
-def decode(ids: np.ndarray, words: Vocabulary) -> bytes:
+def decode(ids: np.ndarray, tokens: dict[int, bytes]) -> bytes:
     """The bytes that the token ids stand for."""
-    return b"".join(map(words.tokens.__getitem__, ids.tolist()))
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
 
 
 def digest_tokens(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataFrame:
@@ -220,10 +229,10 @@ def digest_tokens(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -
     names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(ranks_path)
+        tokens = token_bytes(ranks_path)
         for batch in batches:
             ids = [t.values.to_numpy() for t in batch.column(1)]
-            texts = [hashlib.sha256(decode(i, words)).hexdigest() for i in ids]
+            texts = [hashlib.sha256(decode(i, tokens)).hexdigest() for i in ids]
             digests = [hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in ids]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())], names)
 
