@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tracelens.llm.passages import remove_repeats, suffix_array
+from tracelens.llm.passages import remove_repeats, suffix_array, without_repeats
 
 
 def plain_removal(texts, length):
@@ -60,3 +60,12 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "z" * 50 + "y" * 400), (None, "z" * 50 + "y" * 400), (1, "w" * 300_000)], "doc_id long, text string")
     assert sorted((r.n_bytes, r.n_removed) for r in remove_repeats(docs).collect()) == [(450, 450), (450, 450), (300_000, 300_000)]
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_documents_keep_their_columns(spark):
+    shared = "".join(chr(200 + i * 7 % 300) for i in range(260))
+    rows = [(1, "one é" + shared + "end", "a"), (2, "two ǩ" + shared, "b"), (3, None, "c"), (4, "alone", None), (5, "q" * 800, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    left = without_repeats(docs)
+    assert left.columns == docs.columns
+    assert {r.doc_id: (r.text, r.kept) for r in left.collect()} == {1: ("one end", "a"), 2: ("two ", "b"), 3: (None, "c"), 4: ("alone", None)}

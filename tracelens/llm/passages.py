@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tracelens.llm.common import read_corpus
 from tracelens.session import materialize
@@ -27,6 +28,8 @@ from tracelens.session import materialize
 PIECE = 32  # bytes per hashed piece, a power of two
 CELL_ROWS = 1000
 BATCH_BYTES = 1 << 20
+ALIGNED = 16  # neighbouring strings that share a core
+REPEATS = "text binary, first int, last int, core binary, strings array<struct<first:int,string:binary>>"
 LETTERS = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -110,13 +113,32 @@ def repeated_starts(blocks: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(twice[e - len(b) : e]) for b, e in zip(blocks, ends.tolist())]
 
 
+def string_digests(block: bytes, length: int, wanted: np.ndarray) -> Iterator[tuple[bytes, list[tuple[int, bytes]]]]:
+    """Digests of the strings at the `wanted` starts of a cell's block, grouped
+    by a core that neighbouring strings have in common.
+
+    Strings are aligned by the first place of the cell's piece in them, so
+    equal strings have equal cores wherever they stand. A core met once in the
+    corpus thus settles a whole group.
+    """
+    hashes = _piece_hashes(np.frombuffer(block, np.uint8))
+    places = np.flatnonzero(hashes == hashes.min())
+    anchors = places[np.searchsorted(places, wanted)]
+    groups: dict[int, list[int]] = {}
+    for start, anchor in zip(wanted.tolist(), anchors.tolist()):
+        groups.setdefault(anchor - (anchor - start) // ALIGNED * ALIGNED, []).append(start)
+    for start, members in groups.items():
+        core = xxhash.xxh3_128_digest(block[start : start - ALIGNED + 1 + length])
+        yield core, [(i, xxhash.xxh3_128_digest(block[i : i + length])) for i in members]
+
+
 def _cell_repeats(rows: list[tuple], length: int) -> Iterator[tuple]:
-    """(text, first, last, string): starts of repeated strings, from rows
-    (cell, split, text, first, block) of whole cells.
+    """(text, first, last, core, strings) from rows (cell, split, text, first,
+    block) of whole cells: the runs of starts of repeated strings.
 
     A split cell holds part of a very frequent piece's places, so a string not
-    repeated here may still repeat in another part. Its digest is returned with
-    it, and one digest without a text for each string that repeats here.
+    repeated here may still repeat in another part. Such strings are returned
+    as digests, and so is, without a text, each string that repeats here.
     """
     cells: dict[int, dict[bytes, list]] = {}
     for cell, split, text, first, block in rows:
@@ -128,36 +150,37 @@ def _cell_repeats(rows: list[tuple], length: int) -> Iterator[tuple]:
         size += sum(map(len, blocks))
         if size < BATCH_BYTES and last < len(cells):
             continue
-        # A block that stands alone in its cell can only repeat itself.
         found = repeated_starts([b for b, _ in batch], length)
+        seen: set[bytes] = set()
         for (block, places), starts in zip(batch, found):
-            count = len(block) - length + 1
-            inside = np.zeros(count, bool)
+            text, first, split = places[0]
+            inside = np.zeros(len(block) - length + 1, bool)
             inside[starts] = True
-            if places[0][2]:
-                for i in range(count):
-                    digest = xxhash.xxh3_128_digest(block[i : i + length])
-                    if inside[i] or len(places) > 1:
-                        yield None, None, None, digest
-                    else:
-                        yield places[0][0], places[0][1] + i, places[0][1] + i, digest
             if len(places) > 1:
                 inside[:] = True
+            if split:
+                for core, strings in string_digests(block, length, np.flatnonzero(~inside)):
+                    yield text, None, None, core, [{"first": first + i, "string": d} for i, d in strings]
+                for core, strings in string_digests(block, length, np.flatnonzero(inside)):
+                    if new := [{"first": None, "string": d} for _, d in strings if d not in seen]:
+                        seen.update(s["string"] for s in new)
+                        yield None, None, None, core, new
             edges = np.flatnonzero(np.diff(np.concatenate([[0], inside.view(np.int8), [0]]))).reshape(-1, 2)
             for text, first, _ in places:
                 for a, b in edges.tolist():
-                    yield text, first + a, first + b - 1, None
+                    yield text, first + a, first + b - 1, None, None
         batch, size = [], 0
 
 
 def _by_cell(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """`_cell_repeats` for rows sorted by cell, some whole cells at a time."""
-    kinds = {"text": pa.binary(), "first": pa.int32(), "last": pa.int32(), "string": pa.binary()}
+    digests = pa.list_(pa.struct({"first": pa.int32(), "string": pa.binary()}))
+    kinds = {"text": pa.binary(), "first": pa.int32(), "last": pa.int32(), "core": pa.binary(), "strings": digests}
     rows: list[tuple] = []
     size = 0
 
     def found(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*_cell_repeats(rows, length))) or [[]] * 4
+        columns = list(zip(*_cell_repeats(rows, length))) or [[]] * 5
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
     for batch in batches:
@@ -202,13 +225,15 @@ def repeated_spans(texts: DataFrame, length: int = 400, cell_rows: int = CELL_RO
         F.substring("text", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + length).alias("block"),
     )
     repeats = materialize(
-        blocks.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: _by_cell(b, length), "text binary, first int, last int, string binary"),
-        "passage-repeats",
+        blocks.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: _by_cell(b, length), REPEATS), "passage-repeats"
     )
-    strings = repeats.filter(F.col("string").isNotNull())
-    again = materialize(strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("string"), "passage-strings")
-    late = strings.filter(F.col("text").isNotNull()).join(again, "string").select("text", "first", "last")
-    spans = repeats.filter(F.col("string").isNull()).select("text", "first", "last").unionByName(late)
+    # Strings of split cells: first the cores, then the strings met twice.
+    digests = repeats.filter(F.col("core").isNotNull())
+    cores = materialize(digests.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("core"), "passage-cores")
+    strings = materialize(digests.join(cores, "core").select("text", F.inline("strings")), "passage-strings")
+    again = materialize(strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("string"), "passage-again")
+    late = strings.filter(F.col("text").isNotNull()).join(again, "string").select("text", "first", F.col("first").alias("last"))
+    spans = repeats.filter(F.col("core").isNull()).select("text", "first", "last").unionByName(late)
     return spans.groupBy(F.col("text").alias("key")).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
@@ -254,9 +279,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
-    kind = rows.schema["id"].dataType.simpleString()
+    schema = StructType([rows.schema["id"], *(StructField(n, LongType()) for n in names[1:4]), StructField("kept", BinaryType())])
     joined = rows.join(marks, "key", "left").select("id", "text", "copies", "spans")
-    return joined.mapInArrow(run, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
+    return joined.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """`docs` (with `text`) with repeated strings of 400 bytes removed from
+    `text`, all other columns as they are. Halves of characters that a removal
+    leaves are dropped. Documents of which nothing is left go; documents
+    without a text before stay."""
+    found = remove_repeats(docs.select(F.struct(*docs.columns).alias("row"), "text"), id_col="row")
+    kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("n_removed") > 0, kept).otherwise(F.col("row.text"))
+    left = found.filter((F.length("kept") > 0) | (F.col("n_bytes") == 0))
+    return left.select(*(text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def run_remove_repeats(spark: SparkSession, root: str) -> DataFrame:
