@@ -137,13 +137,17 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return rows.mapInArrow(run, schema)
 
 
-def in_known_language(docs: DataFrame, min_score: float = 0.1) -> DataFrame:
+def in_known_language(docs: DataFrame, min_score: float = 0.1, min_chars: int = 200) -> DataFrame:
     """`docs` (with `text` and `lang`) without the rows whose text is in none
-    of the languages that `lang` names: texts without letters, and texts of
-    which fewer than `min_score` of the n-grams are known. All columns stay."""
-    found = predict_languages(docs, fit_languages(docs))
-    kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return found.filter(kept).select(*docs.columns)
+    of the languages that `lang` names: texts without letters, and texts of at
+    least `min_chars` characters of which fewer than `min_score` of the n-grams
+    are known. Shorter texts say too little to be rejected. All columns stay."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = predict_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
+    known = (F.col("score") >= min_score) | (F.length("text") < min_chars)
+    return found.filter((F.col("lang_pred") != UNDETERMINED) & known).select("row.*")
 
 
 def held_out(id_col: str) -> Column:
