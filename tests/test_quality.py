@@ -52,4 +52,15 @@ def test_quality_counts_and_stored_rows(spark, request, which, scratch):
         # add up to the table.
         assert clean.filter(F.size("failed_checks") > 0).count() == 0
         assert stored.agg(F.sum("copies")).first()[0] == df.count()
-        assert stored.select(*df.columns).distinct().count() == stored.count()
+        # Each distinct good row is kept once, and only surplus copies go.
+        assert clean.select(*df.columns).distinct().count() == clean.count()
+        surplus = F.size(F.array_remove("failed_checks", "repeated_row")) == 0
+        lost = stored.filter((F.col("status") == "quarantine") & surplus).select(*df.columns)
+        assert lost.exceptAll(clean.select(*df.columns)).count() == 0
+
+
+def test_an_empty_table_counts_as_zero(spark, root_small, scratch):
+    tables = quality.read_trace(spark, root_small)
+    tables["task_constraints"] = tables["task_constraints"].limit(0)
+    counts = quality.trace_quality_check(tables, os.path.join(scratch, "checked")).filter("table_name = 'task_constraints'").collect()
+    assert len(counts) == 5 and all(r.num_rows == 0 for r in counts)

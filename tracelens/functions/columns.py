@@ -30,8 +30,8 @@ def percent(num: Column | str, den: Column | str) -> Column:
 
 def parse_flag(c: Column | str) -> Column:
     """Text flag to boolean: 1 or true is true, 0 or false is false, in any
-    case and ignoring surrounding blanks; anything else is NULL."""
-    s = F.lower(F.trim(_col(c).cast("string")))
+    case; anything else, surrounding blanks included, is NULL."""
+    s = F.lower(_col(c).cast("string"))
     return (
         F.when(s.isin("1", "true"), F.lit(True))
         .when(s.isin("0", "false"), F.lit(False))

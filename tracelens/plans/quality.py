@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.schemas import MANDATORY, SPAN_END, SPAN_START, TABLES, TIME_COLUMNS
+from tracelens.session import read_written
 from tracelens.sources.tables import read_table
 
 
@@ -97,6 +98,18 @@ def checked_rows(name: str, df: DataFrame, machine_events: DataFrame) -> DataFra
     return grouped.select(*cols, "copies", failed.alias("failed_checks"))
 
 
+def _surplus_copies(rows: DataFrame) -> DataFrame:
+    """Split each row of :func:`checked_rows` that only fails 'repeated_row'
+    into one good copy and its surplus copies."""
+    good = F.struct(F.lit(1).cast("long").alias("copies"), F.array().cast("array<string>").alias("failed_checks"))
+    surplus = F.struct((F.col("copies") - 1).alias("copies"), F.col("failed_checks"))
+    whole = F.struct("copies", "failed_checks")
+    only_repeated = (F.size("failed_checks") == 1) & F.array_contains("failed_checks", "repeated_row")
+    parts = F.when(only_repeated, F.array(good, surplus)).otherwise(F.array(whole))
+    kept = [c for c in rows.columns if c not in ("copies", "failed_checks")]
+    return rows.select(*kept, F.inline(parts))
+
+
 def trace_quality_check(
     tables: Mapping[str, DataFrame],
     out_dir: str,
@@ -107,7 +120,8 @@ def trace_quality_check(
     Each table is written once to `out_dir/<table>`, partitioned by
     `status`: `status=clean` holds one copy of each row that passes every
     check, `status=quarantine` the faulty distinct rows with their
-    `failed_checks` and `copies`. The counts are then read from what was
+    `failed_checks` and `copies`. A good row that occurs k times is stored once
+    as clean, and its other k - 1 copies are quarantined as 'repeated_row'. The counts are then read from what was
     written, so the tables are scanned once. Counts are of rows: a row that
     occurs k times adds k to each check it fails, and k - 1 to 'repeated_row'.
     """
@@ -117,13 +131,16 @@ def trace_quality_check(
         rows = checked_rows(name, tables[name], me)
         status = F.when(F.size("failed_checks") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
         path = os.path.join(out_dir, name)
-        rows.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
-        stored = tables[name].sparkSession.read.parquet(path)
+        rows = _surplus_copies(rows).withColumn("status", status)
+        rows.write.mode("overwrite").partitionBy("status").parquet(path)
+        stored = read_written(rows.sparkSession, path, rows.schema)
         has = {c: F.array_contains("failed_checks", c) for c in check_names(name)}
         aggs = [F.sum("copies").alias("rows")]
         for c in check_names(name)[1:]:
             if c == "repeated_row":
-                aggs.append(F.sum(F.col("copies") - 1).alias(c))
+                # A stored row that fails nothing else holds surplus copies only.
+                others = F.when(F.size("failed_checks") > 1, F.col("copies") - 1).otherwise(F.col("copies"))
+                aggs.append(F.sum(F.when(has[c], others).otherwise(F.lit(0))).alias(c))
             else:
                 aggs.append(F.sum(F.when(has[c], F.col("copies")).otherwise(F.lit(0))).alias(c))
         counts = stored.agg(*aggs)

@@ -323,8 +323,9 @@ def machine_load_by_window(tu: DataFrame) -> DataFrame:
 
 def machine_hot_spells(me: DataFrame, tu: DataFrame, share: float = 0.8, min_windows: int = 3) -> DataFrame:
     """Sustained hot spells: runs of at least `min_windows` consecutive
-    5-minute windows in which the summed CPU of all tasks on a machine
-    (:func:`machine_load_by_window`) exceeds `share` of its capacity.
+    5-minute windows in which the mean CPU of all tasks together on a machine
+    exceeds `share` of its capacity. A task counts for the part of the window
+    in which it was measured, so tasks that ran one after another don't add up.
 
     Output per spell: machine_id, spell_start (first window start), spell_end
     (end of the last window), num_windows and peak_cpu_load. Consecutive hot
@@ -332,7 +333,12 @@ def machine_hot_spells(me: DataFrame, tu: DataFrame, share: float = 0.8, min_win
     one group; a machine has at most one row per window of the span, so its
     window partition stays small.
     """
-    load = machine_load_by_window(tu).join(machine_capacity(me), "machine_id")
+    part = (F.col("end_time") - F.col("start_time")) / F.lit(float(USAGE_WINDOW))
+    timed = tu.distinct().withColumn("cpu_usage", as_double("cpu_usage") * part)
+    index = F.floor((F.col("start_time") - F.lit(SPAN_START)) / F.lit(USAGE_WINDOW))
+    load = timed.groupBy("machine_id", (F.lit(SPAN_START) + index * F.lit(USAGE_WINDOW)).cast("bigint").alias("window_start")).agg(
+        F.sum("cpu_usage").alias("cpu_load")
+    ).join(machine_capacity(me), "machine_id")
     hot = load.filter(F.col("cpu_load") > F.lit(share) * F.col("cpu_capacity")).withColumn(
         "_w", ((F.col("window_start") - F.lit(SPAN_START)) / F.lit(USAGE_WINDOW)).cast("long")
     )
@@ -367,15 +373,21 @@ def usage_request_drift(te: DataFrame, tu: DataFrame) -> DataFrame:
     req = task_requests(te).filter(F.col("cpu_request") > 0).select(*TASK, "cpu_request")
     rows = tu.filter(F.col("cpu_usage").isNotNull()).select(*TASK, "start_time", as_double("cpu_usage").alias("u"))
     span = tu.groupBy("job_id").agg(F.min("start_time").alias("_j0"), F.max("start_time").alias("_j1"))
-    pts = rows.join(req, TASK).join(span, "job_id").filter(F.col("_j1") > F.col("_j0"))
+    # One row per job and window start before the span joins, so a job with
+    # most of the usage rows doesn't send them all to one task.
+    per_window = (
+        rows.join(req, TASK)
+        .groupBy("job_id", "start_time")
+        .agg(F.sum(F.col("u") / F.col("cpu_request")).alias("used"), F.count(F.lit(1)).alias("n"))
+    )
+    pts = per_window.join(span, "job_id").filter(F.col("_j1") > F.col("_j0"))
     quarter = (F.col("_j1") - F.col("_j0")).cast("double") / F.lit(4.0)
-    used = F.col("u") / F.col("cpu_request")
     early = F.col("start_time") < F.col("_j0") + quarter
     late = F.col("start_time") >= F.col("_j1") - quarter
     per_job = pts.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("num_windows"),
-        F.avg(F.when(early, used)).alias("early_ratio"),
-        F.avg(F.when(late, used)).alias("late_ratio"),
+        F.sum("n").alias("num_windows"),
+        F.try_divide(F.sum(F.when(early, F.col("used"))), F.sum(F.when(early, F.col("n")))).alias("early_ratio"),
+        F.try_divide(F.sum(F.when(late, F.col("used"))), F.sum(F.when(late, F.col("n")))).alias("late_ratio"),
     )
     return per_job.filter(F.col("early_ratio").isNotNull() & F.col("late_ratio").isNotNull()).withColumn(
         "drift", F.col("late_ratio") - F.col("early_ratio")

@@ -1,4 +1,4 @@
--- Runs of at least 3 consecutive 5-minute windows with summed task CPU above 80% of capacity.
+-- Runs of at least 3 consecutive 5-minute windows with mean CPU of all tasks above 80% of capacity.
 WITH cap AS (
     SELECT machine_id, cpu_capacity FROM (
         SELECT machine_id, CAST(cpu_capacity AS DOUBLE) AS cpu_capacity,
@@ -9,7 +9,7 @@ WITH cap AS (
 ),
 load AS (
     SELECT machine_id, CAST(floor((start_time - 600000000) / 300000000) AS BIGINT) AS w,
-           sum(CAST(cpu_usage AS DOUBLE)) AS cpu_load
+           sum(CAST(cpu_usage AS DOUBLE) * ((end_time - start_time) / 300000000.0)) AS cpu_load
     FROM (SELECT DISTINCT * FROM task_usage) GROUP BY 1, 2
 ),
 hot AS (

@@ -18,27 +18,18 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tracelens.schemas import MACHINE_REMOVE, SCHEDULE
+from tracelens.session import read_written
 
 TASK = ["job_id", "task_index"]
-
-
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+KEYS = "job_id long, task_index int, time long, machine_id long, version int"
 
 
 def stored_versions(spark: SparkSession, path: str) -> list[int]:
     """Versions present at `path`, from the file listing alone: no data is
     read, so the cost does not grow with the stored state."""
-    try:
-        files = spark.read.schema("version int").parquet(path).inputFiles()
-    except AnalysisException:
-        return []
+    files = read_written(spark, path, "version int").inputFiles()
     found = {int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))}
     return sorted(found)
 
@@ -172,13 +163,10 @@ def merge_task_state(batch: DataFrame, state_dir: str, version: int | None = Non
     rows_dir, keys_dir = f"{state_dir}/rows", f"{state_dir}/keys"
     v, prev = _next_version(spark, rows_dir, version)
     keys = _schedule_keys(batch)
-    seen = _versions(spark, keys_dir)
-    if seen is not None:
-        seen = seen.filter(F.col("version") < v).drop("version")
-        cond = [keys[c].eqNullSafe(seen[c]) for c in (*TASK, "time", "machine_id")]
-        keys = keys.join(seen, cond, "left_anti")
-    _write_version(keys, keys_dir, v)
-    fresh = spark.read.parquet(keys_dir).filter(F.col("version") == v).drop("version")
+    seen = read_written(spark, keys_dir, KEYS).filter(F.col("version") < v).drop("version")
+    cond = [keys[c].eqNullSafe(seen[c]) for c in (*TASK, "time", "machine_id")]
+    _write_version(keys.join(seen, cond, "left_anti"), keys_dir, v)
+    fresh = read_written(spark, keys_dir, KEYS).filter(F.col("version") == v).drop("version")
     parts = reduce_task_events(batch, fresh)
     old = read_version(spark, rows_dir, prev)
     if old is not None:

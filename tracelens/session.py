@@ -7,7 +7,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
@@ -68,6 +70,17 @@ def materialize_at(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table that this library writes at `path`. It is empty if nothing
+    was written there yet, or only empty batches; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")

@@ -13,8 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tracelens.schemas import DAY, EVENT_TIME_COLUMN, SCHEMAS
 from tracelens.sources.csv import read_trace_csv
-
-CONVERTED = ("machine_events", "job_events", "task_events", "task_usage")
+from tracelens.sources.tables import table_path
 
 
 def with_day(df: DataFrame, table: str) -> DataFrame:
@@ -24,19 +23,19 @@ def with_day(df: DataFrame, table: str) -> DataFrame:
 
 
 def convert_trace_tables(
-    spark: SparkSession, raw_root: str, out_root: str, tables: Sequence[str] = CONVERTED
+    spark: SparkSession, raw_root: str, out_root: str, tables: Sequence[str] = tuple(SCHEMAS)
 ) -> None:
     """Read each table's CSV shards from `raw_root/<table>` with its schema and
-    write it as Parquet to `out_root/<table>`, partitioned by day. A rerun
+    write it as Parquet, partitioned by day, where `read_table` finds it. A rerun
     overwrites, never appends. Reading one day afterwards touches only that
     day's folder (partition pruning)."""
     for table in tables:
         df = with_day(read_trace_csv(spark, os.path.join(raw_root, table), table), table)
-        df.write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_root, table))
+        df.write.mode("overwrite").partitionBy("day").parquet(table_path(out_root, table))
 
 
 def read_converted(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """A converted table with its `day` column; a filter on `day` reads only
     that day's folders. The known schema spares the footer-reading job."""
     schema = StructType(SCHEMAS[table].fields + [StructField("day", IntegerType(), True)])
-    return spark.read.schema(schema).parquet(os.path.join(out_root, table))
+    return spark.read.schema(schema).parquet(table_path(out_root, table))

@@ -114,5 +114,7 @@ def write_positional_csv(df: DataFrame, path: str, mode: str = "overwrite", part
         .option("compression", "gzip")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )

@@ -14,7 +14,9 @@ def write_result_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be overwrite or append, not {mode!r}")
-    df.write.mode(mode).option("header", "true").option("nullValue", "").csv(path)
+    # Blanks at the ends of a text belong to it.
+    exact = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode(mode).options(header="true", nullValue="", **exact).csv(path)
 
 
 def read_result_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

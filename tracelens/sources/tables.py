@@ -21,4 +21,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     infer it, and fixes the column order; every column a plan does not use is
     pruned from the scan.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    # A table converted by day also has that column; analyses don't see it.
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)).select(*SCHEMAS[name].names)

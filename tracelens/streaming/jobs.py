@@ -36,6 +36,7 @@ from tracelens.schemas import (
     TASK_EVENTS,
     TASK_USAGE,
 )
+from tracelens.session import read_written
 
 TASK = ["job_id", "task_index"]
 
@@ -69,9 +70,10 @@ def _versioned_upsert(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row of the newest version of a versioned result table."""
-    stored = spark.read.parquet(path)
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Per key, the row of the newest version of a versioned result table with
+    the columns `schema`; none if no batch had a row."""
+    stored = read_written(spark, path, f"{schema}, version int")
     values = [c for c in stored.columns if c not in (*keys, "version")]
     newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -111,7 +113,9 @@ def start_usage_rollup(
 
 
 def read_usage_rollup(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_latest(spark, result_dir, ["job_id", "window_start"])
+    return read_latest(
+        spark, result_dir, ["job_id", "window_start"], "job_id long, window_start long, cpu_seconds double, memory_seconds double, num_rows long"
+    )
 
 
 # Repeated usage rows -------------------------------------------------------
@@ -136,7 +140,7 @@ def start_usage_dedup(
 
 
 def read_deduplicated(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(target_dir).select(*[f.name for f in TASK_USAGE.fields])
+    return read_written(spark, target_dir, TASK_USAGE)
 
 
 # Eviction bursts -------------------------------------------------------------
@@ -167,7 +171,8 @@ def start_eviction_alerts(
 
 
 def read_eviction_alerts(spark: SparkSession, result_dir: str, threshold: int = 3) -> DataFrame:
-    return read_latest(spark, result_dir, ["machine_id", "window_start"]).filter(F.col("num_evictions") >= threshold)
+    counts = read_latest(spark, result_dir, ["machine_id", "window_start"], "machine_id long, window_start long, num_evictions long")
+    return counts.filter(F.col("num_evictions") >= threshold)
 
 
 # Task state ----------------------------------------------------------------
@@ -249,7 +254,7 @@ def _outage_batch(store_dir: str, alerts_dir: str) -> Callable[[DataFrame, int],
         _versioned_upsert(store_dir)(rows, batch_id)
         touched = rows.select("machine_id").distinct()
         history = (
-            spark.read.parquet(store_dir)
+            read_written(spark, store_dir, "machine_id long, time long, event_type int, version int")
             .filter(F.col("version") <= version)
             .drop("version")
             .join(touched, "machine_id", "left_semi")
@@ -280,7 +285,7 @@ def start_outage_alerts(
 
 
 def read_outage_alerts(spark: SparkSession, result_dir: str) -> DataFrame:
-    stored = spark.read.parquet(f"{result_dir}/alerts")
+    stored = read_written(spark, f"{result_dir}/alerts", "machine_id long, down_time long, up_time long, _alert boolean, version int")
     newest = stored.groupBy("machine_id").agg(F.max("version").alias("version"))
     return (
         stored.join(newest, ["machine_id", "version"])
@@ -329,8 +334,8 @@ def start_class_mix(
 
 
 def read_class_mix(spark: SparkSession, result_dir: str) -> DataFrame:
-    jobs = read_latest(spark, f"{result_dir}/jobs", ["scheduling_class"]).withColumnRenamed("num", "num_jobs")
-    tasks = read_latest(spark, f"{result_dir}/tasks", ["scheduling_class"]).withColumnRenamed("num", "num_task_events")
+    jobs = read_latest(spark, f"{result_dir}/jobs", ["scheduling_class"], "scheduling_class int, num long").withColumnRenamed("num", "num_jobs")
+    tasks = read_latest(spark, f"{result_dir}/tasks", ["scheduling_class"], "scheduling_class int, num long").withColumnRenamed("num", "num_task_events")
     return jobs.join(tasks, "scheduling_class", "full").select(
         "scheduling_class",
         F.coalesce(F.col("num_jobs"), F.lit(0)).cast("bigint").alias("num_jobs"),
