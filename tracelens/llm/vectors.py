@@ -60,45 +60,62 @@ def _deal(batches: Iterator[pa.RecordBatch], reach: float) -> Iterator[pa.Record
 
 
 def cell_links(vectors: np.ndarray, home: np.ndarray, block: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """For vectors of one cell, or of two of its blocks: each one's number of
-    links, and the first vector that links reach."""
-    near = vectors @ vectors.T >= least
-    np.fill_diagonal(near, False)
-    near &= home[:, None] | home[None, :]
-    if block.min() != block.max():  # pairs inside a block are found elsewhere
-        near &= block[:, None] != block[None, :]
-    root = np.arange(len(vectors))
-    while True:
-        low = np.minimum(root, np.where(near, root[None, :], len(root)).min(axis=1))
+    """For unit vectors of one cell, or of two of its blocks: each one's number
+    of links, and the first vector that links reach. Only vectors at home in
+    the cell are compared with the others."""
+    own, total = np.flatnonzero(home), len(vectors)
+    near = np.zeros((len(own), total), bool)
+    for i in range(0, len(own), 512):
+        near[i : i + 512] = vectors[own[i : i + 512]] @ vectors.T >= least
+    near[np.arange(len(own)), own] = False
+    if total and block.min() != block.max():  # pairs inside a block are found elsewhere
+        near &= block[own][:, None] != block[None, :]
+    n = np.where(home, 0, near.sum(axis=0))
+    n[own] = near.sum(axis=1)
+    rows, columns = near.any(axis=1), near.any(axis=0)
+    near, rows, columns = near[rows][:, columns], own[rows], np.flatnonzero(columns)
+    root = np.arange(total)
+    while len(rows):
+        low = root.copy()
+        low[rows] = np.minimum(low[rows], np.where(near, low[columns], total).min(axis=1))
+        low[columns] = np.minimum(low[columns], np.where(near, low[rows][:, None], total).min(axis=0))
         low = low[low]
         if np.array_equal(low, root):
-            return near.sum(axis=1), root
+            break
         root = low
+    return n, root
 
 
 def _join(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """(id, n, root) from rows (label, size, cell, _a, _b, id, vector, home,
-    _c) sorted by the first five columns."""
+    """(id, n, root) from rows (key, check, id, home, _c, vector) sorted by key
+    and check, which are equal in one cell or pair of blocks."""
 
-    def links(group: list[tuple]) -> pa.RecordBatch:
-        ids = [r[5] for r in group]
-        n, root = cell_links(unit(np.array([r[6] for r in group])), np.array([r[7] for r in group]), np.array([r[8] for r in group]), least)
-        hit = np.flatnonzero(n).tolist()
-        return pa.RecordBatch.from_arrays([pa.array([ids[i] for i in hit], pa.int64()), pa.array(n[hit], pa.int64()), pa.array([ids[root[i]] for i in hit], pa.int64())], ["id", "n", "root"])
+    def links(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        ids, home, block, flat = (np.concatenate(c) for c in zip(*parts))
+        n, root = cell_links(unit(flat.reshape(len(ids), -1)), home, block, least)
+        hit = n > 0
+        return pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(n[hit].astype(np.int64)), pa.array(ids[root[hit]])], ["id", "n", "root"])
 
-    group: list[tuple] = []
+    parts: list[tuple[np.ndarray, ...]] = []
+    current = None
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if group and group[0][:5] != row[:5]:
-                yield links(group)
-                group = []
-            group.append(row)
-    if group:
-        yield links(group)
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()], axis=1)
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
+            if parts and tuple(keys[a]) != current:
+                yield links(parts)
+                parts = []
+            current = tuple(keys[a])
+            part = batch.slice(a, b - a)
+            parts.append((part.column(2).to_numpy(), part.column(3).to_numpy(zero_copy_only=False), part.column(4).to_numpy(), part.column(5).flatten().to_numpy()))
+    if parts:
+        yield links(parts)
 
 
 def link_vectors(
-    table: DataFrame, least: float = 0.93, id_col: str = "vec_id", label_col: str = "label", vector_col: str = "embedding", pivots: int = 8, block_rows: int = 1000
+    table: DataFrame, least: float = 0.93, id_col: str = "vec_id", label_col: str = "label", vector_col: str = "embedding", pivots: int = 8, block_rows: int = 8000
 ) -> DataFrame:
     """One row per row of `table`: `id_col` (a whole number), `n_links` (other
     vectors of the same label with cosine similarity `least` or more),
@@ -108,16 +125,16 @@ def link_vectors(
     Vectors link only with vectors of the same length. Those with a null label,
     and those that are null, empty, all zero or hold a null or non-finite
     component, have no links. Rows with equal ids are one vector, the smallest;
-    a null id has no links and a null component. Labels with more than
-    `block_rows` vectors get `pivots` cells, and large cells are compared in
-    blocks. The pivots are a sample; every vector is compared.
+    a null id has no links and a null component. Every label gets up
+    to `pivots` cells, and cells of more than `block_rows` vectors are compared
+    in blocks. The pivots are a sample; every vector is compared.
     """
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
     usable = rows.dropna().filter(finite & F.exists("vector", lambda x: x != 0))
     usable = usable.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("v")).select("id", "v.label", F.size("v.vector").alias("size"), "v.vector")
     usable = materialize(usable, "vectors")
-    counts = usable.groupBy("label", "size").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > block_rows)
+    counts = usable.groupBy("label", "size").agg(F.count(F.lit(1)).alias("n"))
     dice = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
     near_few = usable.join(counts, ["label", "size"]).filter(dice.cast("double") * F.col("n") < F.lit(float(8 * pivots << 30)))
     chosen = F.slice(F.array_sort(F.collect_list(F.struct(dice.alias("dice"), "id", "vector"))), 1, pivots)
@@ -126,9 +143,11 @@ def link_vectors(
     reach = math.sqrt(2 - 2 * least)
     dealt = usable.join(sample, ["label", "size"], "left").select("id", "label", "size", "vector", "pivots")
     dealt = materialize(dealt.mapInArrow(lambda b: _deal(b, reach), "id long, label string, size int, vector array<double>, cell int, home boolean"), "vector-cells")
+    # Two hashes of different seeds name a cell's pair of blocks.
     pair = [*CELL, "_a", "_b"]
-    blocks = in_blocks(dealt, CELL, F.xxhash64("id"), block_rows).select(*pair, "id", "vector", "home", "_c")
-    found = blocks.repartition(*pair).sortWithinPartitions(*pair).mapInArrow(lambda b: _join(b, least), "id long, n long, root long")
+    keys = [F.xxhash64(*pair).alias("key"), F.xxhash64(F.lit(1), *pair).alias("check")]
+    blocks = in_blocks(dealt, CELL, F.xxhash64("id"), block_rows).select(*keys, "id", "home", "_c", "vector")
+    found = blocks.repartition("key").sortWithinPartitions("key", "check").mapInArrow(lambda b: _join(b, least), "id long, n long, root long")
     found = materialize(found, "vector-links")
     groups = connected_components(found.select(F.col("id").alias("node")), found.select(F.col("id").alias("src"), F.col("root").alias("dst")))
     linked = found.groupBy("id").agg(F.sum("n").alias("n_links")).join(groups.withColumnRenamed("node", "id"), "id")
