@@ -1,4 +1,4 @@
-"""The split path for hot keys gives the same pairs as one window per key."""
+"""Sequences cut into time buckets give the same pairs as one window per key."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def test_hot_keys_split_into_buckets_match_plain_window(spark):
     rows = base.unionByName(base.limit(50))
     order = [F.col("time"), F.col("code").desc(), F.col("v")]
     plain = with_next(rows, ["k"], order, ["time", "code", "v"])
-    split = with_next(rows, ["k"], order, ["time", "code", "v"], time_col="time", hot_rows=400, bucket=50_000)
+    split = with_next(rows, ["k"], order, ["time", "code", "v"], time_col="time", bucket=50_000)
     assert plain.count() == split.count() == rows.count()
     # Only ties in (time, code, v) may pair differently, and tied rows are equal.
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0

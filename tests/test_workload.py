@@ -44,13 +44,14 @@ def test_matches_sql(spark, request, name, which):
     assert_same(df, duck(root), reference_sql(name))
 
 
-def test_preemptions_with_hot_machines_split(spark):
+def test_preemptions_with_short_buckets(spark):
     import os
 
     from tracelens.sources.tables import read_table
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     te = read_table(spark, root, "task_events")
-    # A low threshold makes the busiest machines take the bucketed path.
-    split = workload.machine_preemptions(te, hot_rows=200)
+    # One-second buckets put most evictions and the placements after them in
+    # different buckets.
+    split = workload.machine_preemptions(te, bucket=1_000_000)
     assert assert_same(split, duck(root), reference_sql("machine_preemptions")) > 0

@@ -6,14 +6,9 @@ in a single shuffle; this is the default.
 
 An entity may still be hot: a third of all rows under one key would be sorted
 by one task (Spark spills it to disk; it does not fail, but it is slow). With
-`hot_rows`, keys with more rows than that have their sequence cut into time
-buckets, each ordered on its own; the last row of a bucket takes the first row
-of the entity's next non-empty bucket from a summary with one row per hot
-(key, bucket). Hot keys are found by a per-key count over a 1% sample; at most
-total_rows / hot_rows * 2 of them can pass, so their list has a proven size
-bound and is broadcast. The split reads its input three times (sample, main
-scan, bucket heads); use it on a stored table, not on the output of a shuffle,
-which Spark would recompute for each read.
+`bucket`, every entity's sequence is cut into time buckets, each ordered on its
+own; the last row of a bucket takes the first row of the entity's next
+non-empty bucket from a summary with one row per (entity, bucket).
 """
 
 from __future__ import annotations
@@ -23,12 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A suggested split threshold for stored inputs, and the bucket width used.
-HOT_ROWS = 5_000_000
-HOT_BUCKET = 60_000_000
-SAMPLE = 0.01
-
-
 def with_next(
     df: DataFrame,
     keys: Sequence[str],
@@ -36,46 +25,29 @@ def with_next(
     cols: Sequence[str],
     prefix: str = "next_",
     time_col: str | None = None,
-    hot_rows: int | None = None,
-    bucket: int = HOT_BUCKET,
+    bucket: int | None = None,
 ) -> DataFrame:
     """Add `prefix + c` for each c in `cols`, taken from the entity's next row.
 
     Rows are ordered within each key by `order`; the last row of an entity gets
     NULLs, and `has_next` tells a real NULL value from the end of the
     sequence. Keys must not be NULL. With `time_col` (the first column of
-    `order`) and `hot_rows`, keys with more rows than `hot_rows` are split into
-    buckets of `bucket` time units as described in the module.
+    `order`) and `bucket`, sequences are cut into buckets of `bucket` time units
+    as described in the module.
     """
     payload = F.struct(*[F.col(c) for c in cols])
-    if time_col is None or hot_rows is None:
+    if time_col is None or bucket is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         out = df.withColumn("_next", F.lead(payload).over(w))
         return _finish(out, df.columns, cols, prefix)
 
-    # Hot keys from a 1% sample: which keys are split changes only the work,
-    # never the answer, so a sample is enough to find them.
-    hot = (
-        df.sample(fraction=SAMPLE, seed=17)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > F.lit(hot_rows * SAMPLE / 2))
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
-    tagged = df.join(F.broadcast(hot), list(keys), "left").withColumn(
-        "_b",
-        F.when(F.col("_hot"), F.floor(F.col(time_col) / F.lit(bucket))).otherwise(F.lit(-1)).cast("long"),
-    )
+    # Rows without a time come first in the order, so their bucket does too.
+    slot = F.coalesce(F.floor(F.col(time_col) / F.lit(bucket)), F.lit(-(1 << 62)))
     w = Window.partitionBy(*keys, "_b").orderBy(*order)
-    scanned = tagged.withColumn("_next", F.lead(payload).over(w))
-
-    # First row of every bucket of a hot key, then the next bucket's first row.
-    heads = (
-        tagged.filter(F.col("_b") != -1)
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .select(*keys, "_b", payload.alias("_head"))
+    scanned = df.withColumn("_b", slot).select(
+        "*", F.lead(payload).over(w).alias("_next"), F.row_number().over(w).alias("_rn")
     )
+    heads = scanned.filter(F.col("_rn") == 1).select(*keys, "_b", payload.alias("_head"))
     follow = heads.select(
         *keys, "_b", F.lead("_head").over(Window.partitionBy(*keys).orderBy("_b")).alias("_follow")
     )
@@ -102,7 +74,7 @@ def transitions(
     order: Sequence[Column],
     cols: Sequence[str],
     time_col: str | None = "time",
-    hot_rows: int | None = None,
+    bucket: int | None = None,
 ) -> DataFrame:
     """Rows whose code is `from_code` and whose next row is a `to_code` row.
 
@@ -111,7 +83,7 @@ def transitions(
     only the last is paired, because the earlier ones are followed by another
     `from_code` row.
     """
-    paired = with_next(df, keys, order, [code_col, *cols], time_col=time_col, hot_rows=hot_rows)
+    paired = with_next(df, keys, order, [code_col, *cols], time_col=time_col, bucket=bucket)
     return paired.filter(
         (F.col(code_col) == F.lit(from_code)) & (F.col("next_" + code_col) == F.lit(to_code))
     )

@@ -24,7 +24,6 @@ from tracelens.operators import (
     transitions,
     with_next,
 )
-from tracelens.operators.sequence import HOT_ROWS
 from tracelens.schemas import (
     EVICT,
     FAIL,
@@ -476,7 +475,7 @@ def job_queue_backlog(te: DataFrame, hours: int = (SPAN_END - SPAN_START) // HOU
 PREEMPTION_WINDOW = 10_000_000
 
 
-def machine_preemptions(te: DataFrame, within: int = PREEMPTION_WINDOW, hot_rows: int = HOT_ROWS) -> DataFrame:
+def machine_preemptions(te: DataFrame, within: int = PREEMPTION_WINDOW, bucket: int = HOUR) -> DataFrame:
     """Evictions that look like preemptions: an EVICT directly followed on the
     same machine, within `within` microseconds, by the SCHEDULE of a task with
     a higher priority.
@@ -485,9 +484,7 @@ def machine_preemptions(te: DataFrame, within: int = PREEMPTION_WINDOW, hot_rows
     then code descending (EVICT first at one instant), then job, task and
     priority; of a burst of evictions only the last is directly followed by
     the placement. A busy machine can hold a large share of all task events,
-    so the sequence splits machines above the hot-key threshold into
-    one-minute buckets; its input is a plain scan, which the split reads
-    three times.
+    so sequences are cut into buckets of `bucket` microseconds.
     """
     rows = te.filter(F.col("event_type").isin(SCHEDULE, EVICT) & F.col("machine_id").isNotNull()).select(
         "machine_id", "time", "event_type", "job_id", "task_index", "priority"
@@ -499,7 +496,7 @@ def machine_preemptions(te: DataFrame, within: int = PREEMPTION_WINDOW, hot_rows
         order,
         ["time", "event_type", "job_id", "task_index", "priority"],
         time_col="time",
-        hot_rows=hot_rows,
+        bucket=bucket,
     )
     delay = F.col("next_time") - F.col("time")
     return seq.filter(
