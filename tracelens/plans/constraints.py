@@ -95,9 +95,18 @@ def _violating(constraints: DataFrame, snap: DataFrame) -> DataFrame:
     """(constraint, machine_id) for "not equal" constraints: machines that
     have the attribute (NULL value) or have it with the equal value."""
     ne = constraints.filter(F.col("comparison_operator") == 1)
-    s = snap.select("machine_id", "attribute_name", F.col("attribute_value").alias("_mv"))
-    hit = F.col("attribute_value").isNull() | (F.col("attribute_value") == F.col("_mv"))
-    return ne.join(s, "attribute_name").filter(hit).select(*CONSTRAINT, "machine_id")
+    valued, any_value = ne.filter(F.col("attribute_value").isNotNull()), ne.filter(F.col("attribute_value").isNull())
+    equal = valued.join(snap, ["attribute_name", "attribute_value"]).select(*CONSTRAINT, "machine_id")
+    return equal.unionByName(any_value.join(snap.drop("attribute_value"), "attribute_name").select(*CONSTRAINT, "machine_id"))
+
+
+def _alike(snap: DataFrame, constraints: DataFrame) -> DataFrame:
+    """(machine_id, alike): of the machines equal in every attribute that some
+    constraint names, the smallest id and how many they are."""
+    named = snap.join(constraints.select("attribute_name").distinct(), "attribute_name", "left_semi")
+    profile = F.sort_array(F.collect_list(F.struct("attribute_name", "attribute_value")))
+    profiles = named.groupBy("machine_id").agg(profile.alias("profile"))
+    return profiles.groupBy("profile").agg(F.min("machine_id").alias("machine_id"), F.count(F.lit(1)).alias("alike")).drop("profile")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -109,8 +118,12 @@ def task_eligible_machines(
     tc: DataFrame, ma: DataFrame, me: DataFrame, at: int = SPAN_END
 ) -> DataFrame:
     """Per constrained task: its number of distinct constraints and the number
-    of fleet machines meeting all of them at instant `at`."""
+    of fleet machines meeting all of them at instant `at`. Machines alike in
+    all constrained attributes are matched once and counted."""
     snap = _snapshot_on_fleet(ma, me, at)
+    constraints = _distinct_constraints(tc)
+    alike = _alike(snap, constraints)
+    snap = snap.join(alike, "machine_id", "left_semi")
     task_sets = (
         tc.select(*TASK, F.struct(*CONSTRAINT).alias("c"))
         .groupBy(*TASK)
@@ -122,7 +135,6 @@ def task_eligible_machines(
         F.count(F.lit(1)).alias("num_constraints"),
         F.count_if(F.col("comparison_operator") != 1).alias("num_positive"),
     )
-    constraints = _distinct_constraints(tc)
     sat = _satisfying(constraints, snap)
     viol = _violating(constraints, snap)
 
@@ -139,10 +151,11 @@ def task_eligible_machines(
     violators = per_set(viol).distinct()
     positive_counts = (
         candidates.join(violators, ["set_id", "machine_id"], "left_anti")
+        .join(alike, "machine_id")
         .groupBy("set_id")
-        .agg(F.count(F.lit(1)).alias("n_pos"))
+        .agg(F.sum("alike").alias("n_pos"))
     )
-    violator_counts = violators.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_viol"))
+    violator_counts = violators.join(alike, "machine_id").groupBy("set_id").agg(F.sum("alike").alias("n_viol"))
     fleet_size = _fleet(me).agg(F.count(F.lit(1))).scalar()
     eligible = (
         sizes.join(positive_counts, "set_id", "left")
