@@ -288,7 +288,7 @@ def task_placements_spans(te: DataFrame) -> DataFrame:
     start, end, cpu_request).
 
     Rows identical in all columns count once. Per task, rows are ordered by
-    time, then code descending, then machine. A SCHEDULE with a machine opens
+    time, then code descending, machine and request. A SCHEDULE with a machine opens
     a placement that ends at the task's next row with a code from SCHEDULE to
     LOST, or at the span end. Repeated rows are removed by an aggregate with a
     map-side step, so many copies of one row never reach one task; the ordered
@@ -305,7 +305,7 @@ def placements_of(rows: DataFrame) -> DataFrame:
             "job_id", "task_index", "time", "event_type", "machine_id", "cpu_request"
         ),
         ["job_id", "task_index"],
-        [F.col("time"), F.col("event_type").desc(), F.col("machine_id")],
+        [F.col("time"), F.col("event_type").desc(), F.col("machine_id"), F.col("cpu_request")],
         ["time"],
         time_col="time",
     )

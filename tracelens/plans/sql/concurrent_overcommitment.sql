@@ -10,7 +10,7 @@ WITH cap AS (
 rows AS (SELECT DISTINCT * FROM task_events),
 seq AS (
     SELECT job_id, task_index, machine_id, event_type, time, cpu_request,
-           lead(time) OVER (PARTITION BY job_id, task_index ORDER BY time, event_type DESC, machine_id NULLS FIRST) AS next_time
+           lead(time) OVER (PARTITION BY job_id, task_index ORDER BY time, event_type DESC, machine_id NULLS FIRST, cpu_request NULLS FIRST) AS next_time
     FROM rows WHERE event_type BETWEEN 1 AND 6
 ),
 placements AS (
