@@ -6,45 +6,31 @@ batch, which is associative and commutative: late batches never roll a state
 back, repeated rows change nothing, and any split of the events into batches
 ends in the same state as one pass over all of them.
 
-State is stored as Parquet partitioned by `version`. Merge `v` reads the
-newest version below `v` and writes version `v` with dynamic partition
-overwrite, so rerunning a merge (after a failure, or by a restarted stream)
-rewrites the same version instead of applying it twice.
+A merge writes only the batch's own partial rows, as one `version` partition of
+a Parquet table; reading takes the greatest per entity over all versions. So a
+merge costs what its batch costs, however large the state is. Rerunning a merge
+(after a failure, or by a restarted stream) rewrites its version. The compact
+functions copy a state into a new folder with one row per entity, where merges
+go on; the old folder is left to its owner.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
-from tracelens.schemas import MACHINE_REMOVE, SCHEDULE
+from tracelens.schemas import MACHINE_EVENTS, MACHINE_REMOVE, SCHEDULE, TASK_EVENTS
 from tracelens.session import read_written
 
 TASK = ["job_id", "task_index"]
-KEYS = "job_id long, task_index int, time long, machine_id long, version int"
-
-
-def stored_versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions present at `path`, from the file listing alone: no data is
-    read, so the cost does not grow with the stored state."""
-    files = read_written(spark, path, "version int").inputFiles()
-    found = {int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))}
-    return sorted(found)
+# Version of a compacted state; batches come after it, repeated ones too.
+COMPACTED = -1
 
 
-def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    """The newest stored version (below `below` if given), or None."""
-    versions = [v for v in stored_versions(spark, path) if below is None or v < below]
-    return versions[-1] if versions else None
-
-
-def read_version(spark: SparkSession, path: str, version: int | None) -> DataFrame | None:
-    """One stored version, read with partition pruning."""
-    if version is None:
-        return None
-    return spark.read.parquet(path).filter(F.col("version") == version).drop("version")
+def _next_version(spark: SparkSession, path: str) -> int:
+    newest = read_written(spark, path, "version int").agg(F.max("version")).first()[0]
+    return 0 if newest is None else newest + 1
 
 
 def _write_version(df: DataFrame, path: str, version: int) -> None:
@@ -57,11 +43,9 @@ def _write_version(df: DataFrame, path: str, version: int) -> None:
     )
 
 
-def _next_version(spark: SparkSession, path: str, version: int | None) -> tuple[int, int | None]:
-    if version is None:
-        prev = latest_version(spark, path)
-        return (0 if prev is None else prev + 1), prev
-    return version, latest_version(spark, path, below=version)
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The partial rows of all versions at `path`."""
+    return read_written(spark, path, StructType([*schema.fields]).add("version", IntegerType())).drop("version")
 
 
 # Machines -----------------------------------------------------------------
@@ -93,23 +77,25 @@ def reduce_machine_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _merge_states(parts: DataFrame, key: list[str], cols: list[str], sums: list[str] = ()) -> DataFrame:
-    return parts.groupBy(*key).agg(*[F.max(c).alias(c) for c in cols], *[F.sum(c).alias(c) for c in sums])
-
-
 def merge_machine_state(batch: DataFrame, state_dir: str, version: int | None = None) -> int:
     """Merge a batch of machine events into the state at `state_dir`; returns
     the version written."""
-    spark = batch.sparkSession
-    v, prev = _next_version(spark, state_dir, version)
-    parts = reduce_machine_events(batch)
-    old = read_version(spark, state_dir, prev)
-    if old is not None:
-        parts = old.unionByName(parts)
-    _write_version(_merge_states(parts, ["machine_id"], ["last", "last_cpu", "last_mem"]), state_dir, v)
+    v = _next_version(batch.sparkSession, state_dir) if version is None else version
+    _write_version(reduce_machine_events(batch), state_dir, v)
     return v
 
 
+def _machine_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    parts = _stored(spark, state_dir, reduce_machine_events(spark.createDataFrame([], MACHINE_EVENTS)).schema)
+    return parts.groupBy("machine_id").agg(*[F.max(c).alias(c) for c in ("last", "last_cpu", "last_mem")])
+
+
+def compact_machine_state(spark: SparkSession, state_dir: str, target_dir: str) -> None:
+    """Copy the state at `state_dir` to the new folder `target_dir`, one row
+    per machine."""
+    _write_version(_machine_rows(spark, state_dir), target_dir, COMPACTED)
+
+
 def machine_state_view(state: DataFrame) -> DataFrame:
     """Public columns of machine state rows."""
     return state.select(
@@ -128,8 +114,8 @@ def machine_state(events: DataFrame) -> DataFrame:
 
 
 def read_machine_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest stored machine state."""
-    return machine_state_view(read_version(spark, state_dir, latest_version(spark, state_dir)))
+    """The stored machine state."""
+    return machine_state_view(_machine_rows(spark, state_dir))
 
 
 # Tasks --------------------------------------------------------------------
@@ -139,56 +125,53 @@ def _schedule_keys(events: DataFrame) -> DataFrame:
     return events.filter(F.col("event_type") == SCHEDULE).select(*TASK, "time", "machine_id").distinct()
 
 
-def reduce_task_events(events: DataFrame, keys: DataFrame) -> DataFrame:
-    """Task events to partial state rows: the latest event, the latest
-    SCHEDULE, and the number of schedule keys (time, machine) in `keys`."""
+def reduce_task_events(events: DataFrame) -> DataFrame:
+    """Task events to partial state rows: the latest event and the latest
+    SCHEDULE of each task."""
     last = F.struct(F.col("time"), (-F.col("event_type")).alias("neg"), F.col("machine_id"))
     sched = F.when(F.col("event_type") == SCHEDULE, F.struct(F.col("time"), F.col("machine_id")))
-    rows = events.groupBy(*TASK).agg(F.max(last).alias("last"), F.max(sched).alias("last_schedule"))
-    counts = keys.groupBy(*TASK).agg(F.count(F.lit(1)).alias("num_schedules"))
-    return rows.join(counts, TASK, "left").withColumn(
-        "num_schedules", F.coalesce(F.col("num_schedules"), F.lit(0)).cast("bigint")
+    return events.groupBy(*TASK).agg(F.max(last).alias("last"), F.max(sched).alias("last_schedule"))
+
+
+def _with_counts(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One state row per task from partial rows and distinct schedule keys."""
+    counted = keys.select(*TASK, F.lit(1).alias("num_schedules"))
+    parts = rows.withColumn("num_schedules", F.lit(0)).unionByName(counted, allowMissingColumns=True)
+    return parts.groupBy(*TASK).agg(
+        F.max("last").alias("last"), F.max("last_schedule").alias("last_schedule"), F.sum("num_schedules").alias("num_schedules")
     )
 
 
 def merge_task_state(batch: DataFrame, state_dir: str, version: int | None = None) -> int:
-    """Merge a batch of task events into the state at `state_dir`.
+    """Merge a batch of task events into the state at `state_dir`; returns the
+    version written.
 
-    Beside the state, `state_dir/keys` keeps every distinct schedule key
-    (task, time, machine) once, in the version that first saw it; a batch
-    counts only keys absent from earlier versions, so a repeated SCHEDULE row
-    is never counted twice, however far apart the copies arrive.
+    `state_dir/rows` holds the latest events, `state_dir/keys` the schedule
+    keys (task, time, machine). A key is counted once when the state is read,
+    however far apart its copies arrived.
     """
-    spark = batch.sparkSession
-    rows_dir, keys_dir = f"{state_dir}/rows", f"{state_dir}/keys"
-    v, prev = _next_version(spark, rows_dir, version)
-    keys = _schedule_keys(batch)
-    seen = read_written(spark, keys_dir, KEYS).filter(F.col("version") < v).drop("version")
-    cond = [keys[c].eqNullSafe(seen[c]) for c in (*TASK, "time", "machine_id")]
-    _write_version(keys.join(seen, cond, "left_anti"), keys_dir, v)
-    fresh = read_written(spark, keys_dir, KEYS).filter(F.col("version") == v).drop("version")
-    parts = reduce_task_events(batch, fresh)
-    old = read_version(spark, rows_dir, prev)
-    if old is not None:
-        parts = old.unionByName(parts)
-    _write_version(_merge_states(parts, TASK, ["last", "last_schedule"], ["num_schedules"]), rows_dir, v)
+    rows_dir = f"{state_dir}/rows"
+    v = _next_version(batch.sparkSession, rows_dir) if version is None else version
+    # Rows go last: they name the next version, so a merge that failed between
+    # the two is written again in its place.
+    _write_version(_schedule_keys(batch), f"{state_dir}/keys", v)
+    _write_version(reduce_task_events(batch), rows_dir, v)
     return v
 
 
-def merge_task_rows(batch: DataFrame, rows_dir: str, version: int | None = None) -> int:
-    """Merge only the latest-event parts of a batch of task events into the
-    state rows at `rows_dir` (schedule counts are kept elsewhere); returns
-    the version written."""
-    spark = batch.sparkSession
-    v, prev = _next_version(spark, rows_dir, version)
-    last = F.struct(F.col("time"), (-F.col("event_type")).alias("neg"), F.col("machine_id"))
-    sched = F.when(F.col("event_type") == SCHEDULE, F.struct(F.col("time"), F.col("machine_id")))
-    parts = batch.groupBy(*TASK).agg(F.max(last).alias("last"), F.max(sched).alias("last_schedule"))
-    old = read_version(spark, rows_dir, prev)
-    if old is not None:
-        parts = old.unionByName(parts)
-    _write_version(_merge_states(parts, TASK, ["last", "last_schedule"]), rows_dir, v)
-    return v
+def _task_parts(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    empty = spark.createDataFrame([], TASK_EVENTS)
+    rows = _stored(spark, f"{state_dir}/rows", reduce_task_events(empty).schema)
+    return rows, _stored(spark, f"{state_dir}/keys", _schedule_keys(empty).schema).distinct()
+
+
+def compact_task_state(spark: SparkSession, state_dir: str, target_dir: str) -> None:
+    """Copy the state at `state_dir` to the new folder `target_dir`, with one
+    row per task and each schedule key once."""
+    rows, keys = _task_parts(spark, state_dir)
+    merged = rows.groupBy(*TASK).agg(F.max("last").alias("last"), F.max("last_schedule").alias("last_schedule"))
+    _write_version(keys, f"{target_dir}/keys", COMPACTED)
+    _write_version(merged, f"{target_dir}/rows", COMPACTED)
 
 
 def task_state_view(state: DataFrame) -> DataFrame:
@@ -204,10 +187,9 @@ def task_state_view(state: DataFrame) -> DataFrame:
 
 def task_state(events: DataFrame) -> DataFrame:
     """The state over all `events` in one pass."""
-    return task_state_view(reduce_task_events(events, _schedule_keys(events)))
+    return task_state_view(_with_counts(reduce_task_events(events), _schedule_keys(events)))
 
 
 def read_task_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest stored task state."""
-    rows_dir = f"{state_dir}/rows"
-    return task_state_view(read_version(spark, rows_dir, latest_version(spark, rows_dir)))
+    """The stored task state, one row per task."""
+    return task_state_view(_with_counts(*_task_parts(spark, state_dir)))

@@ -23,10 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tracelens.operators import with_next
-from tracelens.plans.state import latest_version, merge_task_rows, read_version, stored_versions, task_state_view
+from tracelens.plans.state import merge_task_state
 from tracelens.schemas import (
     EVICT,
-    SCHEDULE,
     HOUR,
     JOB_EVENTS,
     MACHINE_ADD,
@@ -38,7 +37,7 @@ from tracelens.schemas import (
 )
 from tracelens.session import read_written
 
-TASK = ["job_id", "task_index"]
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, source_dir: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -126,9 +125,11 @@ def start_usage_dedup(
 ) -> StreamingQuery:
     """Store each distinct usage row once, however far apart its copies arrive.
 
-    The state store remembers every row seen; the Parquet sink's commit log
-    makes the stored rows exactly-once across restarts.
+    The state store remembers every row seen, so it is kept on the executors'
+    disks, not in their heaps; the Parquet sink's commit log makes the stored
+    rows exactly-once across restarts.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
     rows = table_stream(spark, source_dir, TASK_USAGE, max_files).dropDuplicates()
     writer = (
         rows.writeStream.format("parquet")
@@ -180,44 +181,16 @@ def read_eviction_alerts(spark: SparkSession, result_dir: str, threshold: int =
 
 def start_task_state(
     spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, max_files: int | None = None, once: bool = True
-) -> list[StreamingQuery]:
-    """Keep each task's latest status with two streaming queries.
-
-    One merges every micro-batch's latest events into the stored state rows.
-    The other de-duplicates SCHEDULE keys (task, time, machine) in Spark's
-    state store and writes, per micro-batch, how many never-seen keys each
-    task got; a batch's work depends on the batch, not on the history.
-    """
+) -> StreamingQuery:
+    """Merge every micro-batch into the task state at `state_dir`, to be read
+    with :func:`tracelens.plans.state.read_task_state`. A batch's work depends
+    on the batch, not on the history."""
     events = table_stream(spark, source_dir, TASK_EVENTS, max_files)
-    rows = events.writeStream.option("checkpointLocation", f"{checkpoint_dir}/rows").foreachBatch(
-        lambda batch, batch_id: merge_task_rows(batch, f"{state_dir}/rows", version=batch_id + 1)
-    )
-    keys = (
-        table_stream(spark, source_dir, TASK_EVENTS, max_files)
-        .filter(F.col("event_type") == SCHEDULE)
-        .select(*TASK, "time", "machine_id")
-        .dropDuplicates()
-    )
-
-    def count_new(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*TASK).agg(F.count(F.lit(1)).alias("num_schedules"))
-        _versioned_upsert(f"{state_dir}/counts")(counts, batch_id)
 
-    counted = keys.writeStream.option("checkpointLocation", f"{checkpoint_dir}/keys").foreachBatch(count_new)
-    return [_run(rows, once), _run(counted, once)]
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_task_state(batch, state_dir, version=batch_id)
 
-
-def read_streamed_task_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows_dir = f"{state_dir}/rows"
-    rows = read_version(spark, rows_dir, latest_version(spark, rows_dir))
-    if stored_versions(spark, f"{state_dir}/counts"):
-        counts = spark.read.parquet(f"{state_dir}/counts").groupBy(*TASK).agg(F.sum("num_schedules").alias("num_schedules"))
-    else:
-        counts = rows.select(*TASK).limit(0).withColumn("num_schedules", F.lit(0).cast("bigint"))
-    joined = rows.join(counts, TASK, "left").withColumn(
-        "num_schedules", F.coalesce(F.col("num_schedules"), F.lit(0)).cast("bigint")
-    )
-    return task_state_view(joined)
+    return _run(events.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge), once)
 
 
 # Outages -------------------------------------------------------------------
