@@ -10,8 +10,10 @@ import importlib.resources as _files
 
 
 def reference_sql(name: str) -> str:
-    """The SQL statement stating what analysis `name` returns."""
-    return _files.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    """The SQL statement stating what analysis `name` returns. Where it builds on
+    another analysis, `{placement_history}` stands for that one's statement."""
+    text = _files.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    return text.replace("{placement_history}", reference_sql("placement_history")) if "{placement_history}" in text else text
 
 
 def reference_sql_names() -> list[str]:

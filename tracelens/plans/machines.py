@@ -178,7 +178,7 @@ def top_evicting_machines(me: DataFrame, te: DataFrame, n: int = 10) -> DataFram
     )
 
 
-def _up_spans(me: DataFrame) -> DataFrame:
+def up_spans(me: DataFrame) -> DataFrame:
     """Per ADD row, the span [start, end) in which it keeps the machine up,
     clipped to the recorded span; time 0 counts as the span start."""
     rows = _add_remove(me).select("machine_id", "time", "event_type").distinct()
@@ -190,6 +190,7 @@ def _up_spans(me: DataFrame) -> DataFrame:
         "event_type",
         "time",
         F.col("next_event_type"),
+        F.col("next_time"),
         start.alias("start"),
         F.greatest(end, start).alias("end"),
     )
@@ -198,7 +199,7 @@ def _up_spans(me: DataFrame) -> DataFrame:
 def machine_availability(me: DataFrame) -> DataFrame:
     """Per machine, time up within the span, its share of the span and the
     number of outages (REMOVE rows directly followed by an ADD)."""
-    spans = _up_spans(me)
+    spans = up_spans(me)
     return (
         spans.groupBy("machine_id")
         .agg(
@@ -224,7 +225,7 @@ def cluster_capacity_by_hour(me: DataFrame, hours: int = SPAN_LENGTH // HOUR) ->
     hour, independent of how many hours a span covers.
     """
     spans = (
-        _up_spans(me)
+        up_spans(me)
         .filter((F.col("event_type") == MACHINE_ADD) & (F.col("end") > F.col("start")))
         .join(machine_capacity(me), "machine_id", "left")
     )
