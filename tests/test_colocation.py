@@ -28,3 +28,10 @@ def test_components_of_a_long_chain_and_isolated_nodes(spark):
     assert all(got[v] == min(first) for v in first)
     assert all(got[v] == min(second) for v in second)
     assert all(got[v] == v for v in range(n, n + 3))
+
+
+@pytest.mark.parametrize("which", ["root_small", "root_medium", "root_odd"])
+def test_interference_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    df = colocation.run_job_collocation_interference(spark, root)
+    assert_same(df, duck(root), reference_sql("job_collocation_interference"))

@@ -9,6 +9,7 @@ from tracelens.plans import reference_sql, workload
 
 NAMES = [
     "job_retry_storms",
+    "recurring_runtime_estimates",
     "constraint_wait_penalty",
     "machine_preemptions",
     "job_queue_backlog",

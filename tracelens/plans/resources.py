@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions import as_double, ratio
 from tracelens.operators import correlations, first_per_key, sample_rows
+from tracelens.operators.quantile import weighted_quantile
 from tracelens.operators.stats import pearson
 from tracelens.plans.machines import machine_capacity, machine_evictions
 from tracelens.schemas import SPAN_START, USAGE_WINDOW
@@ -409,6 +410,43 @@ def approx_usage_quantiles(tu: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return one.selectExpr(f"stack({len(parts)}, {', '.join(parts)}) AS (measure, quantile, value)")
 
 
+def request_rightsizing(je: DataFrame, te: DataFrame, tu: DataFrame, percent: int = 99) -> DataFrame:
+    """Per recurring job name, the CPU and memory that would have covered
+    `percent` per cent of its tasks' measured time, beside what was requested.
+
+    A job's name is its smallest logical name; jobs without one are left out.
+    Usage rows weigh by their length, so cutting one into adjoining rows with
+    equal values changes nothing. The requested mean weighs tasks the same way
+    and skips those without a request. Usage is reduced per job and value, and
+    per task, before it meets the names, so a job with most rows stays cheap.
+    """
+    length = F.col("end_time") - F.col("start_time")
+    rows = tu.distinct().filter(F.col("end_time") > F.col("start_time"))
+    names = je.groupBy("job_id").agg(F.min("logical_job_name").alias("logical_job_name")).dropna()
+
+    both = F.array(
+        F.struct(F.lit("cpu").alias("measure"), as_double("cpu_usage").alias("needed")),
+        F.struct(F.lit("memory").alias("measure"), as_double("canonical_memory_usage").alias("needed")),
+    )
+    values = rows.select("job_id", length.alias("n"), F.explode(both).alias("m")).select("job_id", "n", "m.*")
+    values = values.groupBy("job_id", "measure", "needed").agg(F.sum("n").alias("n")).join(names, "job_id")
+    needed = weighted_quantile(values, ["logical_job_name", "measure"], "needed", "n", percent)
+    needed = needed.groupBy("logical_job_name").agg(
+        *(F.max(F.when(F.col("measure") == m, F.col("needed"))).alias(f"needed_{m}") for m in ("cpu", "memory"))
+    )
+
+    tasks = rows.groupBy(*TASK).agg(F.sum(length).cast("double").alias("n")).join(task_requests(te), TASK, "left").join(names, "job_id")
+    asked = F.sum(F.when(F.col("cpu_request").isNotNull(), F.col("n")))
+    requested = tasks.groupBy("logical_job_name").agg(
+        (F.sum("n") / 1_000_000.0).alias("measured_seconds"),
+        ratio(F.sum(F.col("cpu_request") * F.col("n")), asked).alias("requested_cpu"),
+        ratio(F.sum(F.col("memory_request") * F.col("n")), asked).alias("requested_memory"),
+    )
+    return requested.join(needed, "logical_job_name", "left").select(
+        "logical_job_name", "measured_seconds", "needed_cpu", "requested_cpu", "needed_memory", "requested_memory"
+    )
+
+
 def _te(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "task_events")
 
@@ -487,3 +525,7 @@ def run_machine_hot_spells(spark: SparkSession, root: str) -> DataFrame:
 
 def run_usage_request_drift(spark: SparkSession, root: str) -> DataFrame:
     return usage_request_drift(_te(spark, root), _tu(spark, root))
+
+
+def run_request_rightsizing(spark: SparkSession, root: str) -> DataFrame:
+    return request_rightsizing(read_table(spark, root, "job_events"), _te(spark, root), _tu(spark, root))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import hour_of_span, percent, ratio
@@ -552,6 +552,52 @@ def job_retry_storms(te: DataFrame, threshold: int = 10) -> DataFrame:
     )
 
 
+def recurring_runtime_estimates(je: DataFrame, bucket: int = HOUR) -> DataFrame:
+    """Per job with a logical name and a known submission, the mean duration of
+    the runs of that name that had finished by then, beside its own duration.
+
+    Finished runs and submissions of a name form one sequence in time, and an
+    estimate is a running sum over it. The sequence is cut into buckets of
+    time, with the sums of earlier buckets carried in, so a name that most jobs
+    share is not summed up in one task.
+    """
+    names = je.groupBy("job_id").agg(F.min("logical_job_name").alias("logical_job_name")).dropna()
+    jobs = job_lifecycles(je).join(names, "job_id").select("job_id", "logical_job_name", "submit_time", "end_time", "final_status", "duration")
+    finished = (F.col("final_status") == FINISH) & F.col("duration").isNotNull()
+    exact = F.col("duration").cast("decimal(20,0)")
+    runs = jobs.filter(finished).select("logical_job_name", F.col("end_time").alias("at"), F.lit(0).alias("submits"), F.lit(1).alias("n"), exact.alias("d"))
+    # A job that ends by its own submission is no earlier run of itself.
+    own = F.coalesce(finished & (F.col("end_time") <= F.col("submit_time")), F.lit(False))
+    asked = jobs.filter(F.col("submit_time") > 0).select(
+        "job_id",
+        "logical_job_name",
+        "submit_time",
+        "duration",
+        F.col("submit_time").alias("at"),
+        F.lit(1).alias("submits"),
+        own.alias("own"),
+    )
+    events = asked.unionByName(runs, allowMissingColumns=True).withColumn("_b", F.floor(F.col("at") / F.lit(bucket)))
+    inner = Window.partitionBy("logical_job_name", "_b").orderBy("at", "submits")
+    before = Window.partitionBy("logical_job_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("logical_job_name", "_b").agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
+    carried = carried.select("logical_job_name", "_b", F.sum("n").over(before).alias("_n"), F.sum("d").over(before).alias("_d"))
+    summed = events.select("*", F.sum("n").over(inner).alias("_n_here"), F.sum("d").over(inner).alias("_d_here")).filter(F.col("submits") == 1)
+
+    def earlier(here: str, carry: str, self: Column) -> Column:
+        return F.coalesce(here, F.lit(0)) + F.coalesce(carry, F.lit(0)) - F.when(F.col("own"), self).otherwise(F.lit(0))
+
+    n = earlier("_n_here", "_n", F.lit(1))
+    return summed.join(carried, ["logical_job_name", "_b"]).select(
+        "job_id",
+        "logical_job_name",
+        "submit_time",
+        n.cast("bigint").alias("num_earlier_runs"),
+        ratio(earlier("_d_here", "_d", exact), n).alias("estimated_duration"),
+        "duration",
+    )
+
+
 def _je(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "job_events")
 
@@ -666,3 +712,7 @@ def run_constraint_wait_penalty(spark: SparkSession, root: str) -> DataFrame:
 
 def run_job_retry_storms(spark: SparkSession, root: str) -> DataFrame:
     return job_retry_storms(_te(spark, root))
+
+
+def run_recurring_runtime_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return recurring_runtime_estimates(_je(spark, root))
