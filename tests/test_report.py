@@ -59,7 +59,9 @@ def test_write_modes(spark, root_odd, scratch):
         je.filter(F.col("scheduling_class").isNull()).groupBy("scheduling_class").agg(F.count_distinct("job_id").alias("num_jobs"))
     )
     path = scratch + "/out"
-    twice = report.saved_twice(result, path)
+    write_result_csv(result, path, "overwrite")
+    write_result_csv(result, path, "append")
+    twice = read_result_csv(spark, path, result.schema)
     assert twice.dtypes == result.dtypes
     assert twice.exceptAll(result.unionByName(result)).count() == 0
     assert twice.count() == 2 * result.count()
@@ -69,14 +71,20 @@ def test_write_modes(spark, root_odd, scratch):
     assert once.exceptAll(result).count() == 0 and once.count() == result.count()
 
 
-def test_saved_twice_matches_sql(spark, root_medium):
+def test_report_matches_sql(spark, root_medium):
     from tests.oracle import assert_same, duck
-    from tracelens.plans import reference_sql
 
-    assert_same(report.run_write_result_csv(spark, root_medium), duck(root_medium), reference_sql("write_result_csv"))
+    assert_same(report.run_trace_report(spark, root_medium), duck(root_medium), report.TRACE_REPORT_SQL)
 
 
-def test_report_matches_sql(spark, root_medium):
+def test_subset_matches_sql(spark, root_medium):
     from tests.oracle import assert_same, duck
 
-    assert_same(report.run_trace_report(spark, root_medium), duck(root_medium), report.TRACE_REPORT_SQL)
+    assert_same(report.run_subset_representativeness(spark, root_medium), duck(root_medium), report.SUBSET_SQL)
+
+
+def test_a_slice_of_everything_equals_the_whole(spark, root_small):
+    # Times before the span lie outside every slice.
+    tables = [df if i == 0 else df.filter(df[("time", "time", "time", "start_time")[i]] > 0) for i, df in enumerate(report.report_tables(spark, root_small))]
+    got = report.subset_representativeness(*tables, first=0, last=499).filter("ratio IS NOT NULL")
+    assert got.count() > 20 and got.filter("abs(ratio - 1) > 1e-9").count() == 0

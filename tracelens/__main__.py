@@ -1,7 +1,7 @@
 """Command line: run the trace report, convert raw shards, or check quality.
 
     python -m tracelens report  --root TABLES --out FOLDER
-    python -m tracelens convert --raw RAW --out FOLDER
+    python -m tracelens convert --raw RAW --out FOLDER [--manifest FILE]
     python -m tracelens quality --root TABLES --out FOLDER
 
 TABLES holds one Parquet file or folder per trace table (`<name>.parquet`),
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--out", required=True)
     conv = sub.add_parser("convert", help="raw CSV shards to day-partitioned Parquet")
     conv.add_argument("--raw", required=True)
+    conv.add_argument("--manifest", help="the trace's manifest, if its folders hold other files, too")
     conv.add_argument("--out", required=True)
     qual = sub.add_parser("quality", help="fault counts, clean and quarantined rows")
     qual.add_argument("--root", required=True)
@@ -47,9 +48,12 @@ def main(argv: list[str] | None = None) -> None:
         tables = [read_table(spark, args.root, t) for t in ("machine_events", "job_events", "task_events", "task_usage")]
         save_trace_report(trace_report(*tables), args.out).show(200, truncate=False)
     elif args.command == "convert":
-        from tracelens.sources.convert import convert_trace_tables
+        from tracelens.sources.convert import convert_trace_tables, convert_with_manifest
 
-        convert_trace_tables(spark, args.raw, args.out)
+        if args.manifest:
+            convert_with_manifest(spark, args.raw, args.manifest, args.out)
+        else:
+            convert_trace_tables(spark, args.raw, args.out)
     else:
         from tracelens.plans.quality import read_trace, trace_quality_check
 

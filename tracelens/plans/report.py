@@ -3,13 +3,18 @@ table (analysis, group_key, metric, value), saved as CSV."""
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tracelens.functions import ratio
 from tracelens.plans import machines, reference_sql, resources, workload
+from tracelens.schemas import SPAN_LENGTH, SPAN_START
+from tracelens.session import materialize, scratch_dir
+from tracelens.sources.convert import convert_with_manifest
 from tracelens.sources.sinks import read_result_csv, write_result_csv
 from tracelens.sources.tables import read_table
 
@@ -107,27 +112,72 @@ def save_trace_report(report: DataFrame, path: str) -> DataFrame:
     )
 
 
+SOURCES = ("machine_events", "job_events", "task_events", "task_usage")
+
+
+def report_tables(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The tables under `root` that the report reads, in its order."""
+    return [read_table(spark, root, name) for name in SOURCES]
+
+
 def run_trace_report(spark: SparkSession, root: str) -> DataFrame:
-    from tracelens.session import scratch_dir
+    return save_trace_report(trace_report(*report_tables(spark, root)), scratch_dir(spark, "report"))
+
+
+def report_from_raw(spark: SparkSession, raw_root: str, manifest_path: str, out: str) -> DataFrame:
+    """From raw shards and their manifest to the saved report: all six tables
+    go to `out`/tables as Parquet, where every analysis can read them, and the
+    report to `out`/report as CSV. A rerun replaces both."""
+    tables = os.path.join(out, "tables")
+    convert_with_manifest(spark, raw_root, manifest_path, tables)
+    return save_trace_report(trace_report(*report_tables(spark, tables)), os.path.join(out, "report"))
+
+
+def slice_bounds(first: int, last: int, shards: int) -> tuple[int, int]:
+    """The part [start, end) of the span that shards `first` to `last` of
+    `shards` equal ones cover."""
+    return SPAN_START + SPAN_LENGTH * first // shards, SPAN_START + SPAN_LENGTH * (last + 1) // shards
 
-    report = trace_report(
-        read_table(spark, root, "machine_events"),
-        read_table(spark, root, "job_events"),
-        read_table(spark, root, "task_events"),
-        read_table(spark, root, "task_usage"),
+
+def subset_representativeness(
+    me: DataFrame, je: DataFrame, te: DataFrame, tu: DataFrame, first: int = 235, last: int = 239, shards: int = 500
+) -> DataFrame:
+    """Every figure of the report over the whole trace and over a slice of its
+    span, to judge what a study of the slice says about the whole.
+
+    Machine events belong to the slice altogether; other rows by their (start)
+    time. A figure that one report lacks is NULL there.
+    """
+    start, end = slice_bounds(first, last, shards)
+
+    def within(rows: DataFrame, time: str) -> DataFrame:
+        return rows.filter((F.col(time) >= start) & (F.col(time) < end))
+
+    cell = ["analysis", "group_key", "metric"]
+    whole = materialize(trace_report(me, je, te, tu), "report-whole").withColumnRenamed("value", "full_value")
+    part = materialize(trace_report(me, within(je, "time"), within(te, "time"), within(tu, "start_time")), "report-slice")
+    return whole.join(part.withColumnRenamed("value", "slice_value"), cell, "full_outer").select(
+        *cell, "full_value", "slice_value", ratio("slice_value", "full_value").alias("ratio")
     )
-    return save_trace_report(report, scratch_dir(spark, "report"))
 
 
-def saved_twice(result: DataFrame, path: str) -> DataFrame:
-    """Save `result` with mode overwrite, then again with mode append, and read
-    the folder back: each row appears twice, the header line never."""
-    write_result_csv(result, path, "overwrite")
-    write_result_csv(result, path, "append")
-    return read_result_csv(result.sparkSession, path, result.schema)
+def _subset_sql() -> str:
+    """The two reports in SQL; in the second, the tables' names stand for their
+    slices."""
+    start, end = slice_bounds(235, 239, 500)
+    slices = ", ".join(
+        f"{t} AS (SELECT * FROM main.{t} WHERE {c} >= {start} AND {c} < {end})"
+        for t, c in (("job_events", "time"), ("task_events", "time"), ("task_usage", "start_time"))
+    )
+    return (
+        f"SELECT analysis, group_key, metric, f.value AS full_value, s.value AS slice_value, s.value / nullif(f.value, 0) AS ratio\n"
+        f"FROM ({TRACE_REPORT_SQL}) f FULL JOIN (WITH {slices} SELECT * FROM ({TRACE_REPORT_SQL})) s USING (analysis, group_key, metric)"
+    )
+
 
+# SQL statement of the comparison, composed from the report's.
+SUBSET_SQL = _subset_sql()
 
-def run_write_result_csv(spark: SparkSession, root: str) -> DataFrame:
-    from tracelens.session import scratch_dir
 
-    return saved_twice(workload.jobs_per_class(read_table(spark, root, "job_events")), scratch_dir(spark, "result"))
+def run_subset_representativeness(spark: SparkSession, root: str) -> DataFrame:
+    return subset_representativeness(*report_tables(spark, root))

@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tracelens.schemas import DAY, EVENT_TIME_COLUMN, SCHEMAS
 from tracelens.sources.csv import read_trace_csv
+from tracelens.sources.manifest import read_with_manifest
 from tracelens.sources.tables import table_path
 
 
@@ -30,8 +31,27 @@ def convert_trace_tables(
     overwrites, never appends. Reading one day afterwards touches only that
     day's folder (partition pruning)."""
     for table in tables:
-        df = with_day(read_trace_csv(spark, os.path.join(raw_root, table), table), table)
-        df.write.mode("overwrite").partitionBy("day").parquet(table_path(out_root, table))
+        _store(read_trace_csv(spark, os.path.join(raw_root, table), table), out_root, table)
+
+
+def convert_with_manifest(
+    spark: SparkSession, raw_root: str, manifest_path: str, out_root: str, tables: Sequence[str] = tuple(SCHEMAS)
+) -> None:
+    """`convert_trace_tables` for a trace with its manifest, which names each
+    table's files and fields. The manifest's names differ from those of the
+    analyses ('CPUs' is cpu_capacity, 'CPU rate' cpu_usage), so fields are
+    matched by their number."""
+    for table in tables:
+        named = read_with_manifest(spark, raw_root, manifest_path, table)
+        fields = SCHEMAS[table].fields
+        if len(named.columns) != len(fields):
+            raise ValueError(f"the manifest gives {table} {len(named.columns)} fields, not {len(fields)}")
+        rows = named.toDF(*SCHEMAS[table].names)
+        _store(rows.select(*(F.col(f.name).cast(f.dataType) for f in fields)), out_root, table)
+
+
+def _store(df: DataFrame, out_root: str, table: str) -> None:
+    with_day(df, table).write.mode("overwrite").partitionBy("day").parquet(table_path(out_root, table))
 
 
 def read_converted(spark: SparkSession, out_root: str, table: str) -> DataFrame:
