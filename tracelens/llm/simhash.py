@@ -179,11 +179,19 @@ def simhash_components(
 
 
 def one_per_component(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """`docs` (with `doc_id` and `text`) without near-duplicates: the document
-    with the smallest id of each group stays, with all its columns."""
-    found = simhash_components(docs, shingle=shingle, max_bits=max_bits)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """`docs` (with `doc_id` and `text`) without near-duplicates: exactly one
+    row of each group stays, with all its columns.
+
+    It is the row with the smallest id; rows with a null id come last, and a
+    hash of the whole row decides between equal ids. Of rows equal in all
+    columns one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("hash"))
+    keyed = docs.withColumn("_row", row)
+    found = simhash_components(keyed, id_col="_row", shingle=shingle, max_bits=max_bits)
+    kept = found.filter(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    # Repeated rows are reduced before they are shuffled, however many there are.
+    return keyed.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def run_simhash_components(spark: SparkSession, root: str) -> DataFrame:
