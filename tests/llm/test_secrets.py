@@ -61,3 +61,30 @@ def test_redaction_keeps_the_rest(spark):
     assert got[99] is None and got[0] == "" and got[6] == texts[6]
     assert got[1] == "é𝄞 [secret]' and [secret]"
     assert got[4].startswith("the key [secret] stays hidden, then")
+
+
+def test_keys_among_many_ordinary_tokens(spark):
+    rng = random.Random(3)
+    words = """account article before between casino change city company country early family garden guide health history
+    house index island kitchen letter market morning mountain music nature number office page people picture place product
+    question report river school science season section service simple station story street summer system travel village
+    water weather window winter world""".split()
+    some = lambda n, sep: sep.join(rng.choice(words) for _ in range(n))
+    ordinary = [
+        lambda: f"{some(4, '-')}-{rng.randrange(1, 999)}",
+        lambda: f"{some(1, '')}/20{rng.randrange(10, 25)}/{rng.randrange(10, 13)}/{some(2, '/')}",
+        lambda: f"get{''.join(w.title() for w in some(3, ' ').split())}{rng.randrange(10)}",
+        lambda: f"{some(3, '_')}_{rng.randrange(100)}",
+        lambda: f"{some(4, '')}{rng.randrange(100)}",
+    ]
+    keys = []
+    for n in (20, 32, 40):
+        for letters in (string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits):
+            keys += ["".join(rng.choice(letters) for _ in range(n)) for _ in range(5)]
+    texts = [f"{some(8, ' ')} {ordinary[i % 5]()} {some(8, ' ')}" for i in range(5000)] + [f"{some(5, ' ')} {k} {some(5, ' ')}" for k in keys]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id for r in scan_secrets(docs).filter("spans != ''").collect()}
+    assert len([i for i in found if i >= 5000]) >= len(keys) - 1
+    assert len([i for i in found if i < 5000]) <= 3
+    masked = {r.doc_id for r in redact_secrets(docs).filter("text like '%[secret]%'").collect()}
+    assert masked == found

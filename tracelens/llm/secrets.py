@@ -2,7 +2,9 @@
 
 Beside three plain patterns, long tokens go through a battery of randomness
 tests: chi-squared uniformity over the alphabet of the token's encoding, a runs
-test and a serial correlation test. Whether a token that passes counts as a
+test and a serial correlation test. A token that passes is held against
+ordinary text: the ratio of its likelihoods as a random string and under the
+corpus's own character pairs grows with every character. Whether it counts as a
 secret is decided by false-discovery control among tokens of the same encoding
 and similar length. Everything is a DataFrame expression on the text's own row.
 """
@@ -25,15 +27,19 @@ HEX = r"[0-9a-f]{32,}+"
 #: A whole run of at least 20 token characters with a digit and a letter.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 
-#: Encoding, pattern, alphabet, and the share of ordinary text's characters that the alphabet covers.
+#: Encoding, pattern and alphabet.
 ENCODINGS = (
-    ("hex", r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", 0.35),
-    ("base32", r"^[A-Z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567", 0.2),
-    ("base36", r"^([0-9a-z]+|[0-9A-Z]+)$", "0123456789abcdefghijklmnopqrstuvwxyz", 0.95),
-    ("base64", r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 1.0),
+    ("hex", r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
+    ("base32", r"^[A-Z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567"),
+    ("base36", r"^([0-9a-z]+|[0-9A-Z]+)$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("base64", r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
-#: Chance that two, and that three, letters of ordinary text are equal.
-PAIR_EQUAL, TRIPLE_EQUAL = 0.065, 0.0065
+#: Characters of words as the pair counts see them, without case; the blank
+#: stands before a word's first character.
+SIGNS = " abcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: How often each of SIGNS stands in about a thousand characters of ordinary
+#: text, for corpora too small to tell.
+USUAL = (0, 82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1, *[5] * 10, 1, 3, 2, 1, 5)
 #: Chi-squared of three tests that a random token exceeds once in a thousand.
 NOT_RANDOM = 16.27
 STEPS = 10
@@ -58,8 +64,49 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
 
 
-def _tests(token: Column, alphabet: str, coverage: float) -> Column:
-    """-10 ln of a bound on the chance that ordinary text looks as uniform as
+def pair_costs(texts: DataFrame) -> list[int]:
+    """-1000 ln of the chance of each character after each other one in the
+    words of column `text`, in the order of SIGNS.
+
+    Every different word counts once, and a pair once in a word, so neither a
+    key pasted into many texts nor a long encoded file passes for ordinary.
+    The driver gets one count per pair of characters.
+    """
+    words = texts.select(F.explode(F.split(F.lower("text"), "[^a-z0-9+/_=-]+")).alias("word")).filter("word != ''").distinct()
+    spaced = F.concat(F.lit(" "), F.col("word"))
+    starts = F.sequence(F.lit(1), F.length("word"))
+    pairs = words.select(F.explode(F.array_distinct(F.transform(starts, lambda i: F.substring(spaced, i, F.lit(2))))).alias("pair"))
+    size = len(SIGNS)
+    counts = [[0] * size for _ in SIGNS]
+    for pair, n in pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[SIGNS.index(pair[0])][SIGNS.index(pair[1])] = n
+    single = [sum(column) + usual for column, usual in zip(zip(*counts), USUAL)]
+    # After each character, a thousand pairs as in single characters are added.
+    shares = [1000 * max(one, 1) / sum(single) for one in single]
+    return [round(-1000 * math.log((n + share) / (sum(row) + 1000))) for row in counts for n, share in zip(row, shares)]
+
+
+def _surprise(token: Column, k: int, costs: list[int]) -> Column:
+    """ln of how much likelier `token` is as a random string over `k` characters
+    than as ordinary text, where either case of a letter is as likely in
+    base64. Ordinary text exceeds x with a chance of at most exp(-x)."""
+    size = len(SIGNS)
+    table = F.split(F.lit(",".join(map(str, costs))), ",").cast("array<int>")
+    signs = F.transform(F.split(F.regexp_replace(F.lower(token), "=+$", ""), ""), lambda c: F.instr(F.lit(SIGNS), c) - 1)
+    signs = F.filter(signs, lambda x: x > 0)
+    gain = 1000 * math.log(k)
+    either = 1000 * math.log(2) if k == 64 else 0.0
+
+    def add(state: Column, sign: Column) -> Column:
+        cost = F.element_at(table, state["last"] * size + sign + 1) + F.when(sign <= 26, F.lit(either)).otherwise(F.lit(0.0))
+        return F.struct(sign.alias("last"), (state["sum"] + cost - gain).alias("sum"))
+
+    begin = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum"))
+    return F.aggregate(signs, begin, add, lambda s: s["sum"] / 1000)
+
+
+def _tests(token: Column, alphabet: str, costs: list[int]) -> Column:
+    """-10 ln of a bound on the chance that ordinary text looks as random as
     `token`; 0 if a test rejects that the token is random."""
     k = float(len(alphabet))
     folded = F.translate(token, "-_", "+/") if k == 64 else F.lower(token)
@@ -84,23 +131,21 @@ def _tests(token: Column, alphabet: str, coverage: float) -> Column:
         runs = F.try_divide(s["turns"] - mixed, F.sqrt(F.abs(mixed * (mixed - 1) / (n - 1))))
         serial = (F.try_divide(s["joint"], s["spread"]) + 1 / n) * F.sqrt(n)
         against = F.pow(F.greatest(uniform, F.lit(0.0)), F.lit(2)) + runs * runs + serial * serial
-        pairs, triples = n * (n - 1) / 2, n * (n - 1) * (n - 2)
-        wide = F.sqrt(pairs * (PAIR_EQUAL - PAIR_EQUAL**2) + triples * (TRIPLE_EQUAL - PAIR_EQUAL**2))
-        fewer = F.least(((s["squares"] - n) / 2 - pairs * PAIR_EQUAL) / wide, F.lit(0.0))
-        rarity = fewer * fewer / 2 - n * math.log(coverage)
+        rarity = F.greatest(_surprise(token, len(alphabet), costs), F.lit(0.0))
         return F.when(against <= NOT_RANDOM, F.least(F.floor(STEPS * rarity), F.lit(300))).otherwise(0)
 
     # One-element arrays hold the numbers, so they are computed once per token.
     return F.transform(F.transform(F.array(v), sums), verdict)[0].cast("int")
 
 
-def random_tokens(text: Column) -> Column:
-    """Long tokens as (start, end, stratum, rarity), rarity 0 if not random."""
+def random_tokens(text: Column, costs: list[int]) -> Column:
+    """Long tokens as (start, end, stratum, rarity), rarity 0 if not random;
+    `costs` are the `pair_costs` of the corpus."""
 
     def judge(span: Column) -> Column:
         token, stratum, rarity = span["found"], None, None
-        for name, pattern, alphabet, coverage in reversed(ENCODINGS):
-            score = _tests(token, alphabet, coverage)
+        for name, pattern, alphabet in reversed(ENCODINGS):
+            score = _tests(token, alphabet, costs)
             fits = token.rlike(pattern)
             stratum = F.lit(name) if stratum is None else F.when(fits, F.lit(name)).otherwise(stratum)
             rarity = score if rarity is None else F.when(fits, score).otherwise(rarity)
@@ -166,7 +211,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     empty. Repeated rows stay; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = materialize(docs.select(F.col(id_col).alias("id"), pattern_spans(text).alias("base"), random_tokens(text).alias("tokens")), "secrets")
+    tokens = random_tokens(text, pair_costs(docs.select(text.alias("text"))))
+    found = materialize(docs.select(F.col(id_col).alias("id"), pattern_spans(text).alias("base"), tokens.alias("tokens")), "secrets")
     limits = rarity_limits(found)
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [F.size(F.array_remove(kinds, i)) for i in range(3)]
@@ -183,8 +229,9 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """`docs` (with `text`) with every secret in `text` replaced by `mark`;
     texts without one, null texts and all other columns stay as they are."""
     text = F.col("text")
-    limits = rarity_limits(docs.select(random_tokens(text).alias("tokens")))
-    spans = secret_spans(pattern_spans(text), random_tokens(text), limits)
+    tokens = random_tokens(text, pair_costs(docs.select("text")))
+    limits = rarity_limits(docs.select(tokens.alias("tokens")))
+    spans = secret_spans(pattern_spans(text), tokens, limits)
 
     def cut(state: Column, span: Column) -> Column:
         kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
