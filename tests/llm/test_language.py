@@ -35,3 +35,14 @@ def test_filter_keeps_known_languages_and_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == list(range(30))
     assert in_known_language(docs.limit(0)).collect() == []
+
+
+def test_filter_drops_unlabelled_languages(spark):
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, lang, 20 if i % 2 else 200), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
+    # A made-up third language that shares some syllables with the first.
+    other = "ka mi zon wex quil dorb hast"
+    speak = lambda n: " ".join("".join(rng.choice(other.split()) for _ in range(rng.randrange(1, 4))) for _ in range(n))
+    rows += [(1000 + i, speak(30 if i % 2 else 200), None) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in in_known_language(docs).collect()) == list(range(120))

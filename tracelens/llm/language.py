@@ -64,18 +64,23 @@ class LanguageModel:
         size = np.uint64(len(self.slots) - 1)
         return (hashes & size).astype(np.int64), ((hashes >> np.uint64(32)) & size).astype(np.int64)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language with the largest corrected share of known n-grams, and
-        that share; the first by name on a tie."""
+    def shares(self, text: str | None) -> tuple[np.ndarray, int]:
+        """Each language's corrected share of known n-grams, and the number of
+        n-grams."""
         hits, total = np.zeros(len(self.languages)), 0
         for hashes in gram_hashes(text or ""):
             first, second = self.addresses(hashes)
             masks = self.slots[first] & self.slots[second]
             hits += [np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(hits))]
             total += len(hashes)
-        if not total or not len(hits):
+        return np.clip((hits / max(total, 1) - self.false_hits) / (1 - self.false_hits), 0, 1), total
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The language with the largest corrected share of known n-grams, and
+        that share; the first by name on a tie."""
+        share, total = self.shares(text)
+        if not total or not len(share):
             return UNDETERMINED, 0.0
-        share = np.clip((hits / total - self.false_hits) / (1 - self.false_hits), 0, 1)
         return self.languages[int(share.argmax())], float(share.max())
 
 
@@ -137,17 +142,71 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return rows.mapInArrow(run, schema)
 
 
-def in_known_language(docs: DataFrame, min_score: float = 0.1, min_chars: int = 200) -> DataFrame:
+def _margin(total: int) -> float:
+    """Two standard errors, at most, of a share among `total` n-grams, of which
+    GRAM neighbours count as one."""
+    return (GRAM / max(total, 1)) ** 0.5
+
+
+def language_limits(docs: DataFrame, rows_per_language: int = 2000) -> dict[str, float]:
+    """The share of known n-grams from which a text is in a language.
+
+    A model learnt from three quarters of the texts judges the others. A
+    language's limit lies midway between what nearly all its own texts reach
+    and what nearly no text of another language does, but never above the
+    former. Languages without a text to judge have no limit.
+    """
+    rows = docs.select("text", "lang").dropna()
+    apart = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)) == 0
+    model = fit_languages(rows.filter(~apart))
+    names = model.languages
+    if not names:
+        return {}
+    judged = rows.filter(apart)
+    sizes = judged.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    dice = F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    judged = judged.join(F.broadcast(sizes), "lang").filter(dice * F.col("n") < rows_per_language).select("lang", "text")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                share, total = model.shares(text.as_py())
+                if total:
+                    out += [(name, name == lang, float(x) + _margin(total) * (name == lang)) for name, x in zip(names, share)]
+            columns = list(zip(*out)) or [[]] * 3
+            kinds = [pa.string(), pa.bool_(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "own", "share"])
+
+    own, other = F.when(F.col("own"), F.col("share")), F.when(~F.col("own"), F.col("share"))
+    found = judged.mapInArrow(score, "lang string, own boolean, share double").groupBy("lang")
+    limits = found.agg(F.percentile_approx(own, 0.005).alias("low"), F.percentile_approx(other, 0.995).alias("high")).collect()
+    return {r.lang: min(r.low, (r.low + (r.high or 0.0)) / 2) for r in limits if r.low is not None}
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
     """`docs` (with `text` and `lang`) without the rows whose text is in none
-    of the languages that `lang` names: texts without letters, and texts of at
-    least `min_chars` characters of which fewer than `min_score` of the n-grams
-    are known. Shorter texts say too little to be rejected. All columns stay."""
+    of the languages that `lang` names: texts without letters, and texts that
+    miss the limit of the language they are nearest to (`language_limits`) by
+    more than chance explains at their length. A language too rare for a limit
+    of its own has the lowest of the others. All columns stay."""
     model = fit_languages(docs)
     if not model.languages:
         return docs
-    found = predict_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
-    known = (F.col("score") >= min_score) | (F.length("text") < min_chars)
-    return found.filter((F.col("lang_pred") != UNDETERMINED) & known).select("row.*")
+    limits = language_limits(docs)
+    lowest = min(limits.values(), default=0.0)
+    bounds = np.array([limits.get(name, lowest) for name in model.languages])
+    at = docs.columns.index("text")
+
+    def known(text: str | None) -> bool:
+        share, total = model.shares(text)
+        return total > 0 and bool(share.max() + _margin(total) >= bounds[share.argmax()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([known(t.as_py()) for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out(id_col: str) -> Column:
