@@ -44,3 +44,16 @@ def test_hot_group_odd_rows_and_empty_table(spark):
     assert {r.size for r in got if r.doc_id == 300} == {8}
     assert placed(spark, [], 5) == []
     check_even(placed(spark, rows[:3], 5), 3, 5)
+
+
+def test_copies_stay_together_without_unlinked_rows(spark):
+    pairs = [(i, f"text {i // 2}", None) for i in range(4000)]
+    hot = [(10_000 + i, "same", None) for i in range(2000)]
+    for rows in (pairs, pairs + hot):
+        got = placed(spark, rows, 8)
+        check_even(got, len(rows), 8)
+        text = {i: t for i, t, _ in rows}
+        homes = defaultdict(set)
+        for r in got:
+            homes[text[r.doc_id]].add(r.shard)
+        assert sum(len(h) > 1 for h in homes.values()) <= 8

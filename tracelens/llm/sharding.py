@@ -1,63 +1,73 @@
 """Even shards that keep linked documents together.
 
-Balanced label propagation: every document starts in a shard given by a hash.
-In each round, the parts of a linked group move to the shard that holds most of
-the group, as far as that shard's quota allows. Unlinked documents then fill
-the shards up to exactly equal row counts. All steps are DataFrame operations.
+All rows are laid on one line, linked groups first and each in one piece. Every
+shard takes the groups that start in its part of the linked rows. What exceeds
+its quota, which is the end of its last group, and the unlinked documents fill
+the shards up to exactly equal row counts. So a shard splits one group at most.
+All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelens.llm.common import dense_positions, read_corpus
+from tracelens.llm.common import read_corpus
 from tracelens.session import materialize
 
 KEY = ["key", "text_crc32", "size"]
 
 
-def _per_shard(rows: DataFrame, column: str, shards: int) -> list[int]:
-    """Sum of `n` per shard in `column`: at most `shards` rows reach the driver."""
-    found = {r[0]: r[1] for r in rows.groupBy(column).agg(F.sum("n")).collect()}
-    return [found.get(s, 0) for s in range(shards)]
+def on_a_line(parts: DataFrame, slices: int) -> DataFrame:
+    """Add `at`, the number of rows before each part (KEY, part, alone, n), to
+    `parts`: linked parts come first, and the parts of a group are neighbours.
 
-
-def _pick(values: list, at: str) -> Column:
-    return F.element_at(F.array(*(F.lit(v) for v in values)), F.col(at) + 1)
+    Groups are dealt into `slices`, summed up inside them, and shifted by the
+    rows of earlier slices. `parts` should be a stored table.
+    """
+    dealt = parts.withColumn("slice", F.pmod(F.xxhash64("key"), F.lit(slices)))
+    earlier = Window.orderBy("alone", "slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = dealt.groupBy("alone", "slice").agg(F.sum("n").alias("rows"))
+    before = totals.select("alone", "slice", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("alone", "slice").orderBy(*KEY, "part").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.col("before") + F.coalesce("inside", F.lit(0))
+    return dealt.withColumn("inside", F.sum("n").over(inside)).join(before, ["alone", "slice"]).select(*KEY, "part", "alone", at.alias("at"))
 
 
-def propagate(parts: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
-    """Move group parts (KEY, start, shard, n) towards the shard that holds
-    most of their group.
+def stretches(firsts: list[int], linked: int, quotas: list[int]) -> list[tuple[int, int, int]]:
+    """(end, shard, shift) for stretches of the line in order: rows before
+    `end` and after the last stretch's go to `shard`, slot position + `shift`.
 
-    A shard accepts the share of the rows asking for it that its quota leaves
-    room for; a hash of part and round decides which. Only sums per shard reach
-    the driver. Groups larger than a quota stay spread over several shards.
+    `firsts` are the positions of each shard's first group; groups end at
+    `linked`, and unlinked rows follow.
     """
-    shards = len(quotas)
-    for turn in range(rounds):
-        held = parts.groupBy(*KEY, "shard").agg(F.sum("n").alias("n"))
-        most = F.max(F.struct("n", F.xxhash64("key", "shard").alias("tie"), "shard"))
-        target = held.groupBy(*KEY).agg(most.getField("shard").alias("target"))
-        asking = materialize(parts.join(target, KEY), "shard-moves")
-        moving = asking.filter(F.col("shard") != F.col("target"))
-        load, wanted = _per_shard(asking, "shard", shards), _per_shard(moving, "target", shards)
-        share = [min(1.0, max(0, q - a) / w) if w else 0.0 for q, a, w in zip(quotas, load, wanted)]
-        if not any(share):
-            return asking.drop("target")
-        dice = F.pmod(F.xxhash64(*KEY, "start", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-        parts = asking.withColumn("shard", F.when(dice < _pick(share, "target"), F.col("target")).otherwise(F.col("shard"))).drop("target")
-    return parts
+    out, spare, free = [], [], []
+    for shard, (start, end, quota) in enumerate(zip(firsts, [*firsts[1:], linked], quotas)):
+        held = min(end - start, quota)
+        if held:
+            out.append((start + held, shard, -start))
+        if quota > held:
+            free.append((quota - held, shard, held))
+        spare.append((start + held, end))
+    free.sort()
+    for start, end in [*spare, (linked, sum(quotas))]:
+        while start < end:
+            room, shard, slot = free.pop()
+            used = min(room, end - start)
+            out.append((start + used, shard, slot - start))
+            start += used
+            if used < room:
+                free.append((room - used, shard, slot + used))
+    return sorted(out)
 
 
 def shard_documents(
-    docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text", rounds: int = 4
+    docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text", part_rows: int = 4000
 ) -> DataFrame:
     """One row per row of `docs` with its shard from 0 to `shards` - 1.
 
-    Documents with equal texts are linked and share a shard as far as equal
-    row counts allow; the numbers of rows in two shards differ by one at most
+    Documents with equal texts are linked and share a shard, except for groups
+    larger than a shard and one more group per shard at most; the numbers of rows in two shards differ by one at most
     (`law` is `rows`). Returns `id_col`, `size` (UTF-8 bytes of the text plus 8
     for the id), `text_crc32`, `law`, `shard`, `slot` (position in the shard,
     from 0 without gaps) and `grown_shard`, which is null because this law
@@ -72,54 +82,35 @@ def shard_documents(
             (F.octet_length(text) + 8).cast("long").alias("size"),
             F.crc32(text.cast("binary")).cast("long").alias("text_crc32"),
             F.xxhash64(text).alias("key"),
-        ).withColumn("start", F.pmod(F.xxhash64("id", "key"), F.lit(shards)).cast("int")),
+        ),
         "shard-rows",
     )
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    parts = rows.groupBy(*KEY, "start").agg(F.count(F.lit(1)).alias("n"))
-    linked = parts.groupBy(*KEY).agg(F.sum("n").alias("members")).filter(F.col("members") > 1).drop("members")
-    parts = materialize(parts.join(linked, KEY).withColumn("shard", F.col("start")), "shard-parts")
-    moved = materialize(propagate(parts, quotas, rounds).select(*KEY, "start", "shard"), "shard-labels")
-    placed = rows.join(moved, [*KEY, "start"], "left").select(
-        "id",
+    # A large group is dealt into parts, so no task holds all of it.
+    slices = max(1, -(-total // part_rows))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "key"), F.lit(slices)))
+    parts = materialize(rows.groupBy(*KEY, "part").agg(F.count(F.lit(1)).alias("n")), "shard-parts")
+    groups = materialize(parts.groupBy(*KEY).agg((F.sum("n") == 1).alias("alone")), "shard-groups")
+    line = materialize(on_a_line(materialize(parts.join(groups, KEY), "shard-linked"), slices), "shard-line")
+
+    linked = total - groups.filter("alone").count()
+    starts = line.filter(~F.col("alone")).groupBy(*KEY).agg(F.min("at").alias("at"))
+    cuts = [linked * sum(quotas[:s]) // max(total, 1) for s in range(shards)]
+    found = starts.agg(*(F.min(F.when(F.col("at") >= cut, F.col("at"))) for cut in cuts)).first()
+    place = F.when(F.lit(False), F.struct(F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot")))
+    for end, shard, shift in stretches([linked if at is None else at for at in found], linked, quotas):
+        place = place.when(F.col("at") < end, F.struct(F.lit(shard).alias("shard"), (F.col("at") + shift).alias("slot")))
+    inside = F.row_number().over(Window.partitionBy(*KEY, "part").orderBy("id"))
+    placed = rows.join(line, [*KEY, "part"]).withColumn("at", F.col("at") + inside - 1).withColumn("place", place)
+    return placed.select(
+        F.col("id").alias(id_col),
         "size",
         "text_crc32",
-        F.col("shard").isNull().alias("alone"),
-        F.coalesce("shard", "start").alias("shard"),
-    )
-    placed = materialize(dense_positions(materialize(placed, "shard-placed"), ["shard", "alone"], ["id", "text_crc32", "size"], "at"), "shard-slots")
-
-    # Linked documents take a shard's first slots, so what exceeds its quota
-    # is unlinked as far as possible. The surplus fills the other shards.
-    tied = _per_shard(placed.filter(~F.col("alone")).withColumn("n", F.lit(1)), "shard", shards)
-    held = _per_shard(placed.withColumn("n", F.lit(1)), "shard", shards)
-    slot = F.col("at") + F.when(F.col("alone"), _pick(tied, "shard")).otherwise(F.lit(0))
-    placed = placed.withColumn("slot", slot)
-    fits = F.col("slot") < _pick(quotas, "shard")
-    surplus = materialize(placed.filter(~fits).withColumn("all", F.lit(0)), "shard-surplus")
-    surplus = dense_positions(surplus, ["all"], ["id", "text_crc32", "size", "shard", "slot"], "spare")
-    free, first = [max(0, q - h) for q, h in zip(quotas, held)], 0
-    choice, place = F.lit(None).cast("int"), F.lit(None).cast("long")
-    for s, n in enumerate(free):
-        here = (F.col("spare") >= first) & (F.col("spare") < first + n)
-        choice = F.when(here, F.lit(s)).otherwise(choice)
-        place = F.when(here, F.col("spare") - first + held[s]).otherwise(place)
-        first += n
-    moved_on = surplus.select("id", "size", "text_crc32", choice.alias("shard"), place.alias("slot"))
-    return (
-        placed.filter(fits)
-        .select("id", "size", "text_crc32", "shard", "slot")
-        .unionByName(moved_on)
-        .select(
-            F.col("id").alias(id_col),
-            "size",
-            "text_crc32",
-            F.lit("rows").alias("law"),
-            F.col("shard").cast("int").alias("shard"),
-            F.col("slot").cast("long").alias("slot"),
-            F.lit(None).cast("int").alias("grown_shard"),
-        )
+        F.lit("rows").alias("law"),
+        F.col("place.shard").cast("int").alias("shard"),
+        F.col("place.slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
