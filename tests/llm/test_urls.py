@@ -48,3 +48,15 @@ def test_labels_come_from_shown_documents(spark):
     html = f"<html><p class=x>head</p><p><b>{line.replace('&', '&amp;')}</b></p>"
     pages = spark.createDataFrame([("u1", html), ("u2", f"<p>{'x' * 50}</p>"), ("u3", None), ("u4", "<p>other</p>")], "url string, html string")
     assert sorted(map(tuple, labels_from_documents(pages, docs, labels).collect())) == [("u1", True), ("u2", False)]
+
+
+def judged_right(spark, urls):
+    """Whether exactly the bad pages are blocked if every third is labelled."""
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id long, url string")
+    labels = spark.createDataFrame([x for i, x in enumerate(urls) if i % 3 == 0], "url string, bad boolean")
+    return all((r.verdict == "block") == urls[r.page_id][1] for r in judge_urls(pages, labels).collect())
+
+
+def test_bad_section_deep_in_the_path(spark):
+    parts = ("casino", "news", "sport", "music")
+    assert judged_right(spark, [(f"http://site.net/2024/05/12/{part}/{i}", part == "casino") for part in parts for i in range(60)])

@@ -1,15 +1,16 @@
 """URL filter by rules and by the record of a site's path templates.
 
 The paths of every host form a tree. Segments that vary, such as article
-numbers, become wildcards, and branches whose labelled pages are statistically
-alike are judged together. A template is rejected when the smoothed share of
-bad pages among its labelled ones is high. Explicit rules come first. All steps
+numbers, become wildcards. A template is rejected when the
+share of bad pages among its labelled ones, smoothed by the branches above it,
+is high. Explicit rules come first. All steps
 are DataFrame operations.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,50 +60,55 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return found
 
 
-def path_templates(paths: DataFrame, depth: int, variety: int) -> DataFrame:
+def path_templates(paths: DataFrame, variety: int) -> DataFrame:
     """`paths` (host, segments, pages, labelled, bad) with the column
-    `template`: the first `depth` segments, where a place below one branch
-    with more than `variety` different segments is a wildcard."""
-    current = paths.withColumn("template", F.lit(""))
-    for level in range(1, depth + 1):
-        segment = F.try_element_at("segments", F.lit(level))
-        current = materialize(current.withColumn("segment", segment), "url-level")
-        children = current.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("n"))
-        wide = children.groupBy("host", "template").agg(F.count("segment").alias("kinds")).filter(F.col("kinds") > variety)
-        wide = materialize(wide, "url-branches")
-        grown = F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-            F.concat("template", F.lit("/"), F.when(F.col("kinds").isNotNull(), F.lit("*")).otherwise(F.col("segment")))
-        )
-        current = current.join(wide, ["host", "template"], "left").withColumn("template", grown).drop("kinds", "segment")
-    return current
-
-
-def template_purity(paths: DataFrame, prior_rows: float, alike: float) -> DataFrame:
+    `template`: all segments, where a place below one branch with more than
+    `variety` different segments is a wildcard.
+
+    The tree grows by a level at a time until no path has a further segment;
+    finished paths are set aside.
+    """
+    current, level, done = materialize(paths.withColumn("template", F.lit("")), "url-level"), 0, []
+    while True:
+        done.append(current.filter(F.size("segments") <= level))
+        growing = current.filter(F.size("segments") > level)
+        if growing.isEmpty():
+            break
+        level += 1
+        growing = growing.withColumn("segment", F.element_at("segments", F.lit(level)))
+        children = materialize(growing.select("host", "template", "segment").distinct(), "url-children")
+        narrow = children.groupBy("host", "template").agg(F.count("segment").alias("kinds")).filter(F.col("kinds") <= variety)
+        own = children.join(narrow, ["host", "template"])
+        own = materialize(own.select("host", "template", "segment", F.col("segment").alias("name")), "url-branches")
+        grown = F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))
+        joined = growing.join(own, ["host", "template", "segment"], "left").withColumn("template", grown)
+        current = materialize(joined.select(*current.columns), "url-level")
+    return reduce(DataFrame.unionByName, done)
+
+
+def template_purity(paths: DataFrame, prior_rows: float) -> DataFrame:
     """(host, template, bad_share) from the labelled pages of each template.
 
-    A branch whose share of bad pages lies within `alike` standard errors of
-    its parent's is merged with its siblings that do, too. Shares are smoothed
-    towards the share over all hosts by `prior_rows` made-up pages.
+    From the host down to the template, the share of bad pages below each
+    branch is smoothed towards that of the branch above it by `prior_rows`
+    made-up pages, and the host's towards the share over all hosts.
     """
     own = paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-    own = materialize(own.withColumn("parent", F.regexp_replace("template", "/[^/]*$", "")), "url-templates")
+    own = materialize(own, "url-templates")
     total = own.agg(F.sum("labelled"), F.sum("bad")).first()
     prior = (total[1] or 0) / total[0] if total[0] else 0.0
-    parents = own.groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
-    share = F.coalesce(F.try_divide("all_bad", "all_labelled"), F.lit(0.0))
-    error = F.sqrt(F.col("labelled") * share * (1 - share))
-    tested = own.join(materialize(parents, "url-parents"), ["host", "parent"]).withColumn("merged", F.abs(F.col("bad") - F.col("labelled") * share) <= alike * error)
-    tested = materialize(tested.drop("all_labelled", "all_bad"), "url-tested")
-    pooled = tested.groupBy("host", "parent", "merged").agg(F.sum("labelled").alias("pool_labelled"), F.sum("bad").alias("pool_bad"))
-    joined = tested.join(materialize(pooled, "url-pools"), ["host", "parent", "merged"])
-    labelled = F.when(F.col("merged"), F.col("pool_labelled")).otherwise(F.col("labelled"))
-    bad = F.when(F.col("merged"), F.col("pool_bad")).otherwise(F.col("bad"))
-    return joined.select("host", "template", ((bad + prior_rows * prior) / (labelled + prior_rows)).alias("bad_share"))
+    names = F.split("template", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(names)), lambda n: F.struct(n.alias("level"), F.array_join(F.slice(names, 1, n), "/").alias("branch")))
+    lines = materialize(own.select("*", F.inline(above)), "url-lines-above")
+    sums = lines.groupBy("host", "branch").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
+    steps = F.array_sort(F.collect_list(F.struct("level", "n", "k")))
+    share = F.aggregate(steps, F.lit(float(prior)), lambda s, x: (x["k"] + prior_rows * s) / (x["n"] + prior_rows))
+    return lines.join(materialize(sums, "url-sums"), ["host", "branch"]).groupBy("host", "template").agg(share.alias("bad_share"))
 
 
 def judge_urls(
     pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id", url_col: str = "url",
-    depth: int = 3, variety: int = 20, prior_rows: float = 5.0, alike: float = 2.0, limit: float = 0.5,
+    variety: int = 20, prior_rows: float = 5.0, limit: float = 0.5,
 ) -> DataFrame:
     """One row per row of `pages`: `id_col`, `host`, `path`, `rule` (the longest
     rule that fits, or null), `verdict` (`allow` or `block`), `template` and
@@ -116,17 +122,17 @@ def judge_urls(
     """
 
     def parsed(rows: DataFrame, *kept: Column) -> DataFrame:
-        split = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, depth)
+        split = F.filter(F.split("path", "/"), lambda s: s != "")
         return rows.select(*kept, host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path")).withColumn("segments", split)
 
     seen = materialize(parsed(pages, F.col(id_col).alias("id")), "url-pages")
     known = parsed(labels.dropna(subset=["url", "bad"]).withColumnRenamed("url", url_col), F.col("bad").cast("long").alias("bad"))
-    counted = seen.select("host", "segments", F.lit(0).alias("labelled"), F.lit(0).cast("long").alias("bad")).unionByName(
-        known.select("host", "segments", F.lit(1).alias("labelled"), "bad")
+    counted = seen.select("host", "segments", F.lit(1).alias("pages"), F.lit(0).alias("labelled"), F.lit(0).cast("long").alias("bad")).unionByName(
+        known.select("host", "segments", F.lit(0).alias("pages"), F.lit(1).alias("labelled"), "bad")
     )
-    paths = counted.groupBy("host", "segments").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-    templates = materialize(path_templates(paths, depth, variety), "url-paths")
-    purity = materialize(template_purity(templates, prior_rows, alike), "url-purity")
+    paths = counted.groupBy("host", "segments").agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "bad")))
+    templates = materialize(path_templates(paths, variety), "url-paths")
+    purity = materialize(template_purity(templates, prior_rows), "url-purity")
     judged = materialize(templates.select("host", "segments", "template").join(purity, ["host", "template"]), "url-judged")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(F.col("fits.verdict"), F.when(F.col("bad_share") >= limit, F.lit("block")).otherwise(F.lit("allow")))
