@@ -60,3 +60,7 @@ def judged_right(spark, urls):
 def test_bad_section_deep_in_the_path(spark):
     parts = ("casino", "news", "sport", "music")
     assert judged_right(spark, [(f"http://site.net/2024/05/12/{part}/{i}", part == "casino") for part in parts for i in range(60)])
+
+
+def test_bad_section_among_many(spark):
+    assert judged_right(spark, [(f"http://site.net/part{k}/{i}", k == 7) for k in range(40) for i in range(30)])

@@ -1,7 +1,8 @@
 """URL filter by rules and by the record of a site's path templates.
 
-The paths of every host form a tree. Segments that vary, such as article
-numbers, become wildcards. A template is rejected when the
+The paths of every host form a tree. Rare segments, such as article numbers,
+become wildcards; frequent ones, and those whose labelled pages stand out from
+their siblings', are branches of their own. A template is rejected when the
 share of bad pages among its labelled ones, smoothed by the branches above it,
 is high. Explicit rules come first. All steps
 are DataFrame operations.
@@ -60,13 +61,15 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return found
 
 
-def path_templates(paths: DataFrame, variety: int) -> DataFrame:
+def path_templates(paths: DataFrame, frequent: int, apart: float) -> DataFrame:
     """`paths` (host, segments, pages, labelled, bad) with the column
-    `template`: all segments, where a place below one branch with more than
-    `variety` different segments is a wildcard.
+    `template`: all segments, where those below one branch that are neither
+    frequent nor stand out are wildcards.
 
-    The tree grows by a level at a time until no path has a further segment;
-    finished paths are set aside.
+    A segment is frequent with `frequent` pages, and stands out if it has five
+    labelled pages and its bad ones differ by more than `apart` standard errors
+    from the share in the whole branch. The tree grows by a level at a time
+    until no path has a further segment; finished paths are set aside.
     """
     current, level, done = materialize(paths.withColumn("template", F.lit("")), "url-level"), 0, []
     while True:
@@ -76,9 +79,13 @@ def path_templates(paths: DataFrame, variety: int) -> DataFrame:
             break
         level += 1
         growing = growing.withColumn("segment", F.element_at("segments", F.lit(level)))
-        children = materialize(growing.select("host", "template", "segment").distinct(), "url-children")
-        narrow = children.groupBy("host", "template").agg(F.count("segment").alias("kinds")).filter(F.col("kinds") <= variety)
-        own = children.join(narrow, ["host", "template"])
+        sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
+        children = materialize(growing.groupBy("host", "template", "segment").agg(*sums), "url-children")
+        branches = children.groupBy("host", "template").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+        share = F.coalesce(F.try_divide("all_bad", "all_labelled"), F.lit(0.0))
+        error = F.sqrt(F.col("labelled") * share * (1 - share))
+        stands_out = (F.col("labelled") >= 5) & (F.abs(F.col("bad") - F.col("labelled") * share) > apart * error)
+        own = children.join(branches, ["host", "template"]).filter((F.col("pages") >= frequent) | stands_out)
         own = materialize(own.select("host", "template", "segment", F.col("segment").alias("name")), "url-branches")
         grown = F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))
         joined = growing.join(own, ["host", "template", "segment"], "left").withColumn("template", grown)
@@ -108,7 +115,7 @@ def template_purity(paths: DataFrame, prior_rows: float) -> DataFrame:
 
 def judge_urls(
     pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id", url_col: str = "url",
-    variety: int = 20, prior_rows: float = 5.0, limit: float = 0.5,
+    frequent: int = 10, apart: float = 2.0, prior_rows: float = 5.0, limit: float = 0.5,
 ) -> DataFrame:
     """One row per row of `pages`: `id_col`, `host`, `path`, `rule` (the longest
     rule that fits, or null), `verdict` (`allow` or `block`), `template` and
@@ -131,7 +138,7 @@ def judge_urls(
         known.select("host", "segments", F.lit(0).alias("pages"), F.lit(1).alias("labelled"), "bad")
     )
     paths = counted.groupBy("host", "segments").agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "bad")))
-    templates = materialize(path_templates(paths, variety), "url-paths")
+    templates = materialize(path_templates(paths, frequent, apart), "url-paths")
     purity = materialize(template_purity(templates, prior_rows), "url-purity")
     judged = materialize(templates.select("host", "segments", "template").join(purity, ["host", "template"]), "url-judged")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
