@@ -12,7 +12,13 @@ from tracelens.llm.sketches import fingerprint_edits
 
 
 def paragraphs(text):
-    return {p for p in re.split(r"(?<=[.!?])[ \t\n\x0b\f\r]+|\n+", text) if p}
+    found = set()
+    for line in text.split("\n"):
+        while line:
+            end = len(line) if len(line) < 150 else re.compile("[^.!?]*[.!?]*").match(line, 150).end()
+            found.add(line[:end])
+            line = line[end:]
+    return found
 
 
 def likeness(a, b):
