@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tracelens.llm.language import fit_languages, in_known_language, predict_languages
+from tracelens.llm.language import fit_languages, gram_hashes, in_known_language, predict_languages
 
 SYLLABLES = {"aa": "ka to mi ru sé", "bb": "blu stre gno fipp ard", "cc": "жи ло ску вет до"}
 
@@ -27,6 +27,35 @@ def test_unseen_texts_and_odd_rows(spark):
     assert predict_languages(docs.limit(0), model).collect() == []
 
 
+def test_single_letters_and_many_languages(spark):
+    rng = random.Random(2)
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 70 * 12)]
+    own = {f"l{i:02}": letters[12 * i : 12 * i + 12] for i in range(70)}
+    speak = lambda lang, n: " ".join("".join(rng.choices(own[lang], k=3)) for _ in range(n))
+    known = [(speak(lang, 200), lang) for lang in own for _ in range(3)] + [("12 34", f"no letters {i}") for i in range(10)]
+    model = fit_languages(spark.createDataFrame(known, "text string, lang string"), grams=400)
+    assert model.languages == tuple(own)
+    new = [(lang, speak(lang, 50)) for lang in own] + [(None, "a"), (None, "5a"), (None, "I")]
+    for r in predict_languages(spark.createDataFrame(new, "want string, text string"), model).collect():
+        assert r.lang_pred == r.want if r.want else r.lang_pred in own
+
+
+def grams(text):
+    return [h for hashes in gram_hashes(text) for h in hashes.tolist()]
+
+
+def test_filters_equal_plain_sets(spark):
+    rng = random.Random(3)
+    learnt = {lang: sentence(rng, lang, 500) for lang in SYLLABLES}
+    model = fit_languages(spark.createDataFrame([(t, lang) for lang, t in learnt.items()], "text string, lang string"))
+    text = sentence(rng, "aa", 300) + " " + sentence(rng, "bb", 100)
+    share, total = model.shares(text)
+    assert total == len(grams(text))
+    for lang, found in zip(SYLLABLES, share):
+        own = set(grams(learnt[lang]))
+        assert abs(found - sum(g in own for g in grams(text)) / total) < 0.01
+
+
 def test_filter_keeps_known_languages_and_columns(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, lang), lang, 3) for i, lang in enumerate(list(SYLLABLES) * 10)]

@@ -1,9 +1,9 @@
 """Language of a text by n-gram filters.
 
 One Bloom filter per known language holds the n-grams that are frequent in it.
-The filters are stored bit-sliced: a table slot is one integer with a bit per
-language, so two look-ups and an AND return all languages that contain an
-n-gram. The hits of each language, corrected for its filter's false positives,
+The filters are stored bit-sliced: a table slot has a bit per language, in as
+many integers as it takes, so two look-ups and an AND return all languages that
+contain an n-gram. The hits of each language, corrected for its filter's false positives,
 decide.
 """
 
@@ -35,7 +35,8 @@ def _folded() -> np.ndarray:
 
 def gram_hashes(text: str) -> Iterator[np.ndarray]:
     """64-bit hashes of the text's n-grams, in blocks. Runs of other characters
-    between letters count as one blank; blanks are part of n-grams."""
+    between letters count as one blank; blanks are part of n-grams, and two follow
+    the last letter, so a single letter makes one."""
     for start in range(0, len(text), BLOCK):
         part = text[start : start + BLOCK + GRAM - 1].encode("utf-32-le", "replace")
         points = _folded()[np.frombuffer(part, "<u4")]
@@ -43,7 +44,7 @@ def gram_hashes(text: str) -> Iterator[np.ndarray]:
             continue
         letter = points > 0
         letter[1:] |= letter[:-1]
-        points = np.concatenate([[0], points[letter], [0]]).astype(np.uint64)
+        points = np.concatenate([[0], points[letter], [0, 0]]).astype(np.uint64)
         mixed = np.zeros(max(0, len(points) - GRAM + 1), np.uint64)
         for i in range(GRAM):
             mixed = (mixed ^ points[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
@@ -53,8 +54,9 @@ def gram_hashes(text: str) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`slots` has a bit per language of `languages`; `false_hits` is the
-    chance that a language's filter claims an n-gram it does not hold."""
+    """Each row of `slots` has a bit per language of `languages`, 64 to an
+    integer; `false_hits` is the chance that a language's filter claims an
+    n-gram it does not hold."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -71,7 +73,7 @@ class LanguageModel:
         for hashes in gram_hashes(text or ""):
             first, second = self.addresses(hashes)
             masks = self.slots[first] & self.slots[second]
-            hits += [np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(hits))]
+            hits += [np.count_nonzero(masks[:, i // 64] & np.uint64(1 << i % 64)) for i in range(len(hits))]
             total += len(hashes)
         return np.clip((hits / max(total, 1) - self.false_hits) / (1 - self.false_hits), 0, 1), total
 
@@ -91,13 +93,13 @@ def fit_languages(
 
     At most about `rows_per_language` texts of each language are read, chosen
     by a hash of the text; each language keeps its `grams` most frequent
-    n-grams, so the model's size is fixed. Up to 64 languages fit in a slot.
-    Rows with a null text or language are left out.
+    n-grams, so the model grows with the number of languages alone. Rows with a
+    null text or language are left out, and so are languages without a letter.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     dice = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.join(F.broadcast(sizes.limit(65)), "lang").filter(dice * F.col("n") < rows_per_language)
+    sample = rows.join(sizes, "lang").filter(dice * F.col("n") < rows_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,13 +114,11 @@ def fit_languages(
     # At most `grams` rows per language reach the driver.
     top = counted.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= grams).select("lang", "gram").toPandas()
     names = tuple(sorted(top["lang"].unique()))
-    if len(names) > 64:
-        raise ValueError("more than 64 languages")
-    model = LanguageModel(names, np.zeros(1 << bits, np.uint64), np.zeros(len(names)))
+    model = LanguageModel(names, np.zeros((1 << bits, -(-len(names) // 64)), np.uint64), np.zeros(len(names)))
     for i, name in enumerate(names):
         for at in model.addresses(top.loc[top["lang"] == name, "gram"].to_numpy().view(np.uint64)):
-            model.slots[at] |= np.uint64(1 << i)
-        model.false_hits[i] = np.mean(model.slots & np.uint64(1 << i) > 0) ** 2
+            model.slots[at, i // 64] |= np.uint64(1 << i % 64)
+        model.false_hits[i] = np.mean(model.slots[:, i // 64] & np.uint64(1 << i % 64) > 0) ** 2
     return model
 
 
@@ -186,7 +186,7 @@ def language_limits(docs: DataFrame, rows_per_language: int = 2000) -> dict[str,
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """`docs` (with `text` and `lang`) without the rows whose text is in none
-    of the languages that `lang` names: texts without letters, and texts that
+    of the languages that `lang` names: null texts, texts without letters, and texts that
     miss the limit of the language they are nearest to (`language_limits`) by
     more than chance explains at their length. A language too rare for a limit
     of its own has the lowest of the others. All columns stay."""

@@ -284,12 +284,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return joined.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """`docs` (with `text`) with repeated strings of 400 bytes removed from
+def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """`docs` (with `text`) with repeated strings of `length` bytes removed from
     `text`, all other columns as they are. Halves of characters that a removal
     leaves are dropped. Documents of which nothing is left go; documents
     without a text before stay."""
-    found = remove_repeats(docs.select(F.struct(*docs.columns).alias("row"), "text"), id_col="row")
+    found = remove_repeats(docs.select(F.struct(*docs.columns).alias("row"), "text"), id_col="row", length=length)
     kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, kept).otherwise(F.col("row.text"))
     left = found.filter((F.length("kept") > 0) | (F.col("n_bytes") == 0))

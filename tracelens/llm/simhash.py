@@ -187,11 +187,12 @@ def one_per_component(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> D
     columns one stays.
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("hash"))
-    keyed = docs.withColumn("_row", row)
-    found = simhash_components(keyed, id_col="_row", shingle=shingle, max_bits=max_bits)
-    kept = found.filter(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    key = "_".join(["key", *docs.columns])  # no column has this name
+    keyed = docs.withColumn(key, row)
+    found = simhash_components(keyed, id_col=key, shingle=shingle, max_bits=max_bits)
+    kept = found.filter(F.col(key) == F.col("component_id")).select(key).distinct()
     # Repeated rows are reduced before they are shuffled, however many there are.
-    return keyed.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*docs.columns)
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").select(*docs.columns)
 
 
 def run_simhash_components(spark: SparkSession, root: str) -> DataFrame:
