@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tracelens.plans import constraints, reference_sql
@@ -23,3 +24,22 @@ def test_matches_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     df = getattr(constraints, f"run_{name}")(spark, root)
     assert_same(df, duck(root), reference_sql(name))
+
+
+def test_thresholds_among_many_values(spark):
+    machines = [(i, v) for i, v in enumerate(["5", "5", "-3", "7", "07", "x", None, "99999999999", "5"])]
+    snap = spark.createDataFrame([(m, "a", v) for m, v in machines] + [(50, "b", "1")], "machine_id long, attribute_name string, attribute_value string")
+    wanted = [("a", op, v) for op in range(4) for v in (None, "5", "6", "7", "x", "-4", "99999999999", "absent")] + [("c", op, v) for op in range(4) for v in (None, "1")]
+    asked = spark.createDataFrame(wanted, "attribute_name string, comparison_operator int, attribute_value string")
+    number = lambda v: int(v) if v is not None and v.lstrip("-").isdigit() else None
+
+    def meets(op, want, has, value):
+        if op < 2:
+            return (has and want in (None, value)) == (op == 0)
+        if not has or number(value) is None or number(want) is None:
+            return False
+        return number(value) < number(want) if op == 2 else number(value) > number(want)
+
+    for r in constraints.machines_meeting(asked, snap, F.lit(20)).collect():
+        fleet = [(r.attribute_name == "a", v) for _, v in machines] + [(False, None)] * 11
+        assert r.num_machines == sum(meets(r.comparison_operator, r.attribute_value, *m) for m in fleet), r

@@ -17,7 +17,7 @@ violate them, which is the small side. Neither side enumerates task x machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import ratio
@@ -176,30 +176,43 @@ def task_eligible_machines(
     )
 
 
+def machines_meeting(constraints: DataFrame, snap: DataFrame, fleet_size: Column) -> DataFrame:
+    """`constraints` with `num_machines`, how many machines meet each.
+
+    Machines are counted per attribute value first. Thresholds and values then
+    stand on one line per attribute, where a running sum tells how many
+    machines are below and above, so no constraint meets a machine.
+    """
+    held = snap.groupBy("attribute_name", "attribute_value").agg(F.count(F.lit(1)).alias("equal"))
+    named = held.groupBy("attribute_name").agg(F.sum("equal").alias("any"))
+    number = F.col("attribute_value").try_cast("bigint").alias("number")
+    thresholds = constraints.filter(F.col("comparison_operator").isin(2, 3)).select("attribute_name", number, F.lit(0).alias("equal"))
+    points = held.select("attribute_name", number, "equal").unionByName(thresholds).filter(F.col("number").isNotNull())
+    points = points.groupBy("attribute_name", "number").agg(F.sum("equal").alias("n"))
+    line = Window.partitionBy("attribute_name")
+    up_to = F.sum("n").over(line.orderBy("number"))
+    ranked = points.select("attribute_name", "number", (up_to - F.col("n")).alias("less"), (F.sum("n").over(line) - up_to).alias("greater"))
+
+    equal = F.when(F.col("attribute_value").isNull(), F.col("any")).otherwise(F.col("equal"))
+    met = (
+        F.when(F.col("comparison_operator") == 0, equal)
+        .when(F.col("comparison_operator") == 1, fleet_size - F.coalesce(equal, F.lit(0)))
+        .when(F.col("comparison_operator") == 2, F.col("less"))
+        .when(F.col("comparison_operator") == 3, F.col("greater"))
+    )
+    found = constraints.withColumn("number", number).join(named, "attribute_name", "left")
+    found = found.join(held, ["attribute_name", "attribute_value"], "left").join(ranked, ["attribute_name", "number"], "left")
+    return found.select(*constraints.columns, F.coalesce(met, F.lit(0)).cast("bigint").alias("num_machines"))
+
+
 def constraint_selectivity(tc: DataFrame, ma: DataFrame, me: DataFrame, at: int = SPAN_END) -> DataFrame:
     """Per distinct constraint: tasks carrying it, fleet machines meeting it,
     and the share of the fleet that meets it."""
-    snap = _snapshot_on_fleet(ma, me, at)
-    constraints = _distinct_constraints(tc)
     tasks = tc.groupBy(*CONSTRAINT).agg(F.count_distinct(*TASK).alias("num_tasks"))
-    sat = _satisfying(constraints, snap).groupBy(*CONSTRAINT).agg(F.count(F.lit(1)).alias("n_sat"))
-    viol = _violating(constraints, snap).groupBy(*CONSTRAINT).agg(F.count(F.lit(1)).alias("n_viol"))
     fleet_size = _fleet(me).agg(F.count(F.lit(1))).scalar()
-    j = _null_safe_join(tasks.alias("t"), sat.alias("s"), "left")
-    j = j.select(*[F.col(f"t.{c}").alias(c) for c in CONSTRAINT], "num_tasks", "n_sat")
-    j = _null_safe_join(j.alias("t"), viol.alias("v"), "left").select(
-        *[F.col(f"t.{c}").alias(c) for c in CONSTRAINT], "num_tasks", "n_sat", "n_viol"
-    )
-    j = j.withColumn("_fleet", fleet_size)
-    machines = (
-        F.when(F.col("comparison_operator") == 1, F.col("_fleet") - F.coalesce(F.col("n_viol"), F.lit(0)))
-        .when(F.col("comparison_operator").isin(0, 2, 3), F.coalesce(F.col("n_sat"), F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-    )
-    return j.select(
-        *CONSTRAINT, "num_tasks", machines.alias("num_machines"), ratio(machines, F.col("_fleet")).alias("selectivity")
-    )
+    sized = tasks.withColumn("_fleet", fleet_size)
+    found = machines_meeting(sized, _snapshot_on_fleet(ma, me, at), F.col("_fleet"))
+    return found.select(*CONSTRAINT, "num_tasks", "num_machines", ratio("num_machines", "_fleet").alias("selectivity"))
 
 
 def constrained_task_evictions(te: DataFrame, tc: DataFrame) -> DataFrame:
