@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duck
-from tracelens.plans import placements, reference_sql
+from tracelens.plans import evictions, placements, reference_sql
 
 NAMES = [
     "placement_history",
@@ -14,6 +14,8 @@ NAMES = [
     "outage_impact",
     "cluster_utilisation_by_hour",
     "eviction_rate_by_load",
+    "placement_totals",
+    "fleet_incidents",
 ]
 
 
@@ -23,3 +25,9 @@ def test_matches_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     df = getattr(placements, f"run_{name}")(spark, root)
     assert assert_same(df, duck(root), reference_sql(name)) > 0
+
+
+@pytest.mark.parametrize("which", ["root_small", "root_medium", "root_odd"])
+def test_eviction_survival(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert assert_same(evictions.run_eviction_survival(spark, root), duck(root), reference_sql("eviction_survival")) > 0

@@ -7,13 +7,14 @@ over tables registered under their own names, used to check the Spark plan.
 from __future__ import annotations
 
 import importlib.resources as _files
+import re
 
 
 def reference_sql(name: str) -> str:
     """The SQL statement stating what analysis `name` returns. Where it builds on
-    another analysis, `{placement_history}` stands for that one's statement."""
+    another analysis, `{name of that one}` stands for its statement."""
     text = _files.files(__package__).joinpath("sql", f"{name}.sql").read_text()
-    return text.replace("{placement_history}", reference_sql("placement_history")) if "{placement_history}" in text else text
+    return re.sub(r"\{(\w+)\}", lambda m: reference_sql(m[1]), text)
 
 
 def reference_sql_names() -> list[str]:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tracelens.functions import as_double, ratio
 from tracelens.operators import with_next
 from tracelens.operators.intervals import hourly_means
+from tracelens.operators.running import totals_before
 from tracelens.plans.machines import machine_capacity, up_spans
 from tracelens.schemas import EVICT, MACHINE_ADD, MACHINE_REMOVE, SCHEDULE, SPAN_START, TASK_KEY, TERMINAL_CODES, USAGE_WINDOW
+from tracelens.session import materialize
 from tracelens.sources.tables import read_table
 
 TASK = list(TASK_KEY)
@@ -87,6 +89,11 @@ def placement_history(te: DataFrame, tu: DataFrame) -> DataFrame:
     return held.select(*TASK, *(F.col(f"placement.{c}").alias(c) for c in FIELDS), "cpu_seconds")
 
 
+def task_classes(te: DataFrame) -> DataFrame:
+    """(job_id, task_index, scheduling_class): a task's smallest class."""
+    return te.groupBy(*TASK).agg(F.min("scheduling_class").alias("scheduling_class"))
+
+
 def lost_work_by_outcome(te: DataFrame, tu: DataFrame) -> DataFrame:
     """CPU time per scheduling class and outcome of the placement it was spent
     in: what evictions, failures and kills waste against what finishes.
@@ -94,8 +101,7 @@ def lost_work_by_outcome(te: DataFrame, tu: DataFrame) -> DataFrame:
     Outcome NULL is a placement without an end, -1 usage outside any
     placement. `share` is the part of the class's CPU time.
     """
-    classes = te.groupBy(*TASK).agg(F.min("scheduling_class").alias("scheduling_class"))
-    held = _usage_by_placement(te, tu).join(classes, TASK, "left")
+    held = _usage_by_placement(te, tu).join(task_classes(te), TASK, "left")
     outcome = F.when(F.col("placement").isNull(), F.lit(-1)).otherwise(F.col("placement.outcome"))
     sums = held.groupBy("scheduling_class", outcome.alias("outcome")).agg(
         F.count("placement").alias("num_placements"), F.sum("cpu_seconds").alias("cpu_seconds")
@@ -104,6 +110,32 @@ def lost_work_by_outcome(te: DataFrame, tu: DataFrame) -> DataFrame:
     return sums.withColumn("share", ratio("cpu_seconds", of_class))
 
 
+def placement_totals(te: DataFrame, tu: DataFrame) -> DataFrame:
+    """Placements, tasks, machines and CPU time by scheduling class, priority
+    and outcome, with all subtotals and the grand total.
+
+    `by_class`, `by_priority` and `by_outcome` tell what a row is grouped by,
+    and so a total from a class or outcome that is NULL. Distinct counts don't
+    add up from finer levels, so every level counts for itself in the one pass.
+    """
+    levels = {"by_class": "scheduling_class", "by_priority": "priority", "by_outcome": "outcome"}
+    rows = placement_history(te, tu).join(task_classes(te), TASK, "left")
+    # A task's placements on one machine are added up before every level gets
+    # its copy.
+    rows = rows.groupBy(*levels.values(), *TASK, "machine_id").agg(F.count(F.lit(1)).alias("n"), F.sum("cpu_seconds").alias("cpu_seconds"))
+    return (
+        rows.cube(*levels.values())
+        .agg(
+            *((F.grouping(c) == 0).alias(flag) for flag, c in levels.items()),
+            F.sum("n").alias("num_placements"),
+            F.count_distinct(*TASK).alias("num_tasks"),
+            F.count_distinct("machine_id").alias("num_machines"),
+            F.sum("cpu_seconds").alias("cpu_seconds"),
+        )
+        .select(*levels, *levels.values(), "num_placements", "num_tasks", "num_machines", "cpu_seconds")
+    )
+
+
 def machine_excess_evictions(te: DataFrame) -> DataFrame:
     """Evictions per machine against those that the priorities of its
     placements lead to expect, from each priority's eviction rate over all
@@ -156,6 +188,45 @@ def outage_impact(me: DataFrame, te: DataFrame) -> DataFrame:
     )
 
 
+def fleet_incidents(me: DataFrame, te: DataFrame, gap: int = 60_000_000) -> DataFrame:
+    """Machine outages that begin at most `gap` microseconds after the one
+    before them, joined into incidents of the whole fleet: when the first and
+    the last began, when all machines were back (NULL if one never was), and
+    the machines, their CPU capacity and the running tasks they took down.
+
+    Outages are compared with the one before over the sorted instants of the
+    fleet, in ranges, so neither a busy hour nor a long incident lands in one
+    task. Runs Spark jobs.
+    """
+    outages = materialize(outage_impact(me, te), "outages")
+    moments = totals_before(outages.select("down_time").distinct(), [], "down_time", maxima=["down_time"])
+    apart = F.coalesce(F.col("down_time") - F.col("down_time_before") > gap, F.lit(True))
+    numbered = totals_before(moments.select("down_time", apart.cast("int").alias("begins")), [], "down_time", sums=["begins"])
+    incident = (F.col("begins_before") + F.col("begins")).alias("incident")
+    per_machine = outages.join(numbered.select("down_time", incident), "down_time").groupBy("incident", "machine_id").agg(
+        F.min("down_time").alias("first_down_time"),
+        F.max("down_time").alias("last_down_time"),
+        F.max("up_time").alias("up_time"),
+        F.bool_or(F.col("up_time").isNull()).alias("lost"),
+        F.count(F.lit(1)).alias("num_outages"),
+        F.sum("num_tasks").alias("num_tasks"),
+    )
+    return (
+        per_machine.join(machine_capacity(me), "machine_id", "left")
+        .groupBy("incident")
+        .agg(
+            F.min("first_down_time").alias("first_down_time"),
+            F.max("last_down_time").alias("last_down_time"),
+            F.when(~F.bool_or("lost"), F.max("up_time")).alias("back_time"),
+            F.sum("num_outages").alias("num_outages"),
+            F.count(F.lit(1)).alias("num_machines"),
+            F.coalesce(F.sum("cpu_capacity"), F.lit(0.0)).alias("cpu_down"),
+            F.sum("num_tasks").alias("num_tasks"),
+        )
+        .drop("incident")
+    )
+
+
 def cluster_utilisation_by_hour(me: DataFrame, te: DataFrame, tu: DataFrame) -> DataFrame:
     """CPU of the whole cluster, averaged over every hour of the span: capacity
     of machines that are up, requests of placed tasks, and measured usage."""
@@ -210,6 +281,14 @@ def run_lost_work_by_outcome(spark: SparkSession, root: str) -> DataFrame:
     return lost_work_by_outcome(*_tables(spark, root, "task_events", "task_usage"))
 
 
+def run_placement_totals(spark: SparkSession, root: str) -> DataFrame:
+    return placement_totals(*_tables(spark, root, "task_events", "task_usage"))
+
+
+def run_fleet_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_incidents(*_tables(spark, root, "machine_events", "task_events"))
+
+
 def run_machine_excess_evictions(spark: SparkSession, root: str) -> DataFrame:
     return machine_excess_evictions(*_tables(spark, root, "task_events"))
 
