@@ -16,6 +16,8 @@ NAMES = [
     "eviction_rate_by_load",
     "placement_totals",
     "fleet_incidents",
+    "job_stragglers",
+    "memory_growth",
 ]
 
 

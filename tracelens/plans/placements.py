@@ -15,8 +15,10 @@ from tracelens.functions import as_double, ratio
 from tracelens.operators import with_next
 from tracelens.operators.intervals import hourly_means
 from tracelens.operators.running import totals_before
+from tracelens.operators.stats import pearson
 from tracelens.plans.machines import machine_capacity, up_spans
-from tracelens.schemas import EVICT, MACHINE_ADD, MACHINE_REMOVE, SCHEDULE, SPAN_START, TASK_KEY, TERMINAL_CODES, USAGE_WINDOW
+from tracelens.plans.resources import task_requests
+from tracelens.schemas import EVICT, FINISH, HOUR, MACHINE_ADD, MACHINE_REMOVE, SCHEDULE, SPAN_START, TASK_KEY, TERMINAL_CODES, USAGE_WINDOW
 from tracelens.session import materialize
 from tracelens.sources.tables import read_table
 
@@ -58,28 +60,34 @@ def placements(te: DataFrame) -> DataFrame:
     )
 
 
-def _usage_by_placement(te: DataFrame, tu: DataFrame) -> DataFrame:
-    """(job_id, task_index, placement, cpu_seconds): CPU time per placement,
-    and per task with a NULL placement for usage that belongs to none.
+def rows_by_placement(te: DataFrame, rows: DataFrame) -> DataFrame:
+    """`rows` (job_id, task_index, machine_id, start_time, ...) with the
+    `placement` they belong to, NULL for none; `start_time` becomes `time`. Each
+    placement also has a row of its own, with NULL in the other columns.
 
-    A task's placements don't overlap, so a usage row can only belong to the
-    last one that began before it.
+    A task's placements don't overlap, so a row can only belong to the last
+    one that began before it.
     """
+    began = placements(te).select(*TASK, F.col("start_time").alias("time"), F.struct(*FIELDS).alias("began"))
+    both = began.unionByName(rows.withColumnRenamed("start_time", "time"), allowMissingColumns=True)
+    order = Window.partitionBy(*TASK).orderBy("time", F.col("began").isNull())
+    latest = F.last("began", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    held = both.withColumn("latest", latest)
+    inside = (F.col("latest.machine_id") == F.col("machine_id")) & (F.col("latest.end_time").isNull() | (F.col("time") < F.col("latest.end_time")))
+    return held.withColumn("placement", F.when(F.col("began").isNotNull() | inside, F.col("latest"))).drop("began", "latest")
+
+
+def _usage_by_placement(te: DataFrame, tu: DataFrame) -> DataFrame:
+    """(job_id, task_index, placement, cpu_seconds): CPU time per placement,
+    and per task with a NULL placement for usage that belongs to none."""
     used = as_double("cpu_usage") * (F.col("end_time") - F.col("start_time")) / F.lit(1_000_000.0)
     usage = (
         tu.distinct()
         .filter(F.col("end_time") > F.col("start_time"))
-        .groupBy(*TASK, F.col("start_time").alias("time"), "machine_id")
+        .groupBy(*TASK, "start_time", "machine_id")
         .agg(F.coalesce(F.sum(used), F.lit(0.0)).alias("used"))
     )
-    began = placements(te).select(*TASK, F.col("start_time").alias("time"), F.struct(*FIELDS).alias("began"))
-    both = began.unionByName(usage, allowMissingColumns=True)
-    order = Window.partitionBy(*TASK).orderBy("time", F.col("began").isNull())
-    latest = F.last("began", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    held = both.withColumn("latest", latest)
-    inside = (F.col("latest.machine_id") == F.col("machine_id")) & (F.col("latest.end_time").isNull() | (F.col("time") < F.col("latest.end_time")))
-    placement = F.when(F.col("began").isNotNull() | inside, F.col("latest"))
-    return held.groupBy(*TASK, placement.alias("placement")).agg(F.coalesce(F.sum("used"), F.lit(0.0)).alias("cpu_seconds"))
+    return rows_by_placement(te, usage).groupBy(*TASK, "placement").agg(F.coalesce(F.sum("used"), F.lit(0.0)).alias("cpu_seconds"))
 
 
 def placement_history(te: DataFrame, tu: DataFrame) -> DataFrame:
@@ -136,6 +144,64 @@ def placement_totals(te: DataFrame, tu: DataFrame) -> DataFrame:
     )
 
 
+def job_stragglers(te: DataFrame, times: float = 1.5) -> DataFrame:
+    """Per job with finished placements, those that ran more than `times` its
+    median, the machines they ran on, and how much later the job's work ended
+    because of them.
+
+    A median needs a job's runtimes in order. They are counted per value first
+    and ranked over ranges of all jobs, so a job with most placements is
+    spread over many tasks. Runs Spark jobs.
+    """
+    done = placements(te).filter((F.col("outcome") == FINISH) & (F.col("start_time") > 0))
+    done = materialize(done.select("job_id", "machine_id", "end_time", (F.col("end_time") - F.col("start_time")).alias("runtime")), "finished")
+    counts = done.groupBy("job_id", "runtime").agg(F.count(F.lit(1)).alias("n"))
+    total = done.groupBy("job_id").agg(F.count(F.lit(1)).alias("num_finished"))
+    ranked = totals_before(counts, ["job_id"], "runtime", sums=["n"]).join(total, "job_id")
+
+    def at(place: F.Column) -> F.Column:
+        return F.max(F.when((F.col("n_before") < place) & (place <= F.col("n_before") + F.col("n")), F.col("runtime")))
+
+    lower, upper = F.floor((F.col("num_finished") + 1) / 2), F.floor(F.col("num_finished") / 2) + 1
+    medians = ranked.groupBy("job_id", "num_finished").agg(((at(lower) + at(upper)) / 2).alias("median"))
+    slow = F.col("runtime") > F.col("median") * times
+    # One row per job and machine before a job's rows come together.
+    parts = done.join(medians, "job_id").groupBy("job_id", "num_finished", "median", "machine_id").agg(
+        F.count_if(slow).alias("slow"), F.max("end_time").alias("end"), F.max(F.when(~slow, F.col("end_time"))).alias("usual_end")
+    )
+    return parts.groupBy("job_id", "num_finished", (F.col("median") / 1_000_000.0).alias("median_seconds")).agg(
+        F.sum("slow").alias("num_stragglers"),
+        F.count_if(F.col("slow") > 0).alias("straggler_machines"),
+        ((F.max("end") - F.max("usual_end")) / 1_000_000.0).alias("delay_seconds"),
+    )
+
+
+def memory_growth(te: DataFrame, tu: DataFrame) -> DataFrame:
+    """Per placement with at least three memory measurements, a least-squares
+    line of memory over time: its slope per hour, how well it fits, and where
+    it stands a day after the last measurement, beside the task's request.
+
+    Steady growth towards the request is a leak. A flat line has no `r2`.
+    """
+    rows = tu.distinct().filter((F.col("end_time") > F.col("start_time")) & F.col("canonical_memory_usage").isNotNull())
+    held = rows_by_placement(te, rows.select(*TASK, "machine_id", "start_time", as_double("canonical_memory_usage").alias("memory")))
+    # Hours since the placement began keep the numbers small.
+    since = (F.col("time") - F.col("placement.start_time")) / float(HOUR)
+    points = held.filter("placement IS NOT NULL AND memory IS NOT NULL").select(*TASK, "placement", since.alias("x"), F.col("memory").alias("y"))
+    lines = points.groupBy(*TASK, "placement").agg(
+        F.count(F.lit(1)).alias("num_rows"),
+        F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")).alias("growth_per_hour"),
+        F.when(F.max("y") > F.min("y"), F.pow(pearson(F.col("x"), F.col("y")), 2)).alias("r2"),
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
+        F.max("x").alias("last"),
+    )
+    next_day = F.col("mean_y") + F.col("growth_per_hour") * (F.col("last") + 24 - F.col("mean_x"))
+    return lines.filter("num_rows >= 3").join(task_requests(te), TASK, "left").select(
+        *TASK, "placement.start_time", "placement.outcome", "num_rows", "growth_per_hour", "r2", next_day.alias("memory_next_day"), "memory_request"
+    )
+
+
 def machine_excess_evictions(te: DataFrame) -> DataFrame:
     """Evictions per machine against those that the priorities of its
     placements lead to expect, from each priority's eviction rate over all
@@ -281,6 +347,14 @@ def run_lost_work_by_outcome(spark: SparkSession, root: str) -> DataFrame:
     return lost_work_by_outcome(*_tables(spark, root, "task_events", "task_usage"))
 
 
+def run_job_stragglers(spark: SparkSession, root: str) -> DataFrame:
+    return job_stragglers(*_tables(spark, root, "task_events"))
+
+
+def run_memory_growth(spark: SparkSession, root: str) -> DataFrame:
+    return memory_growth(*_tables(spark, root, "task_events", "task_usage"))
+
+
 def run_placement_totals(spark: SparkSession, root: str) -> DataFrame:
     return placement_totals(*_tables(spark, root, "task_events", "task_usage"))
 
