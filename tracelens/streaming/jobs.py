@@ -10,7 +10,9 @@ the number of rows.
 Results that change as rows arrive are written per micro-batch into a table
 partitioned by `version` = batch id + 1, with dynamic partition overwrite: a
 batch replayed after a restart rewrites its own version. Readers take, per key,
-the row of the newest version.
+the row of the newest version. Versions pile up, so now and then stop a stream,
+copy its result with the matching `compact_` function to a new folder, and start
+the stream again with that folder and its old checkpoint.
 """
 
 from __future__ import annotations
@@ -37,6 +39,18 @@ from tracelens.schemas import (
 )
 from tracelens.session import read_written
 
+# Keys and columns of the versioned results.
+ROLLUP = ["job_id", "window_start"], "job_id long, window_start long, cpu_seconds double, memory_seconds double, num_rows long"
+EVICTIONS = ["machine_id", "window_start"], "machine_id long, window_start long, num_evictions long"
+MIX = ["scheduling_class"], "scheduling_class int, num long"
+ALERTS = "machine_id long, down_time long, up_time long, _alert boolean, version int"
+
+# Version of compacted rows; every batch comes after it.
+COMPACTED = 0
+# The stored machine history is split by machine, so a batch reads its part.
+HISTORY_PARTS = 64
+HISTORY = "machine_id long, time long, event_type int, part int, version int"
+
 DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -56,17 +70,13 @@ def _run(writer, once: bool) -> StreamingQuery:
     return query
 
 
-def _versioned_upsert(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("version", F.lit(batch_id + 1))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(path)
-        )
+def _write_version(rows: DataFrame, path: str, version: int, parts: Sequence[str] = ()) -> None:
+    versioned = rows.withColumn("version", F.lit(version)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    versioned.partitionBy(*parts, "version").parquet(path)
+
 
-    return write
+def _versioned_upsert(path: str) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: _write_version(batch, path, batch_id + 1)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
@@ -78,6 +88,12 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_latest(spark: SparkSession, path: str, target: str, keys: Sequence[str], schema: str) -> None:
+    """Copy a versioned result to the new folder `target`, one row per key. A
+    batch that is repeated there afterwards still wins over the copied rows."""
+    _write_version(read_latest(spark, path, keys, schema), target, COMPACTED)
+
+
 # Hourly usage per job --------------------------------------------------------
 
 
@@ -112,9 +128,11 @@ def start_usage_rollup(
 
 
 def read_usage_rollup(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_latest(
-        spark, result_dir, ["job_id", "window_start"], "job_id long, window_start long, cpu_seconds double, memory_seconds double, num_rows long"
-    )
+    return read_latest(spark, result_dir, *ROLLUP)
+
+
+def compact_usage_rollup(spark: SparkSession, result_dir: str, target_dir: str) -> None:
+    compact_latest(spark, result_dir, target_dir, *ROLLUP)
 
 
 # Repeated usage rows -------------------------------------------------------
@@ -129,7 +147,6 @@ def start_usage_dedup(
     disks, not in their heaps; the Parquet sink's commit log makes the stored
     rows exactly-once across restarts.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
     rows = table_stream(spark, source_dir, TASK_USAGE, max_files).dropDuplicates()
     writer = (
         rows.writeStream.format("parquet")
@@ -137,7 +154,14 @@ def start_usage_dedup(
         .option("checkpointLocation", checkpoint_dir)
         .option("path", target_dir)
     )
-    return _run(writer, once)
+    # A stream takes the setting over when it starts; others keep their own.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, DISK_STATE)
+    try:
+        return _run(writer, once)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def read_deduplicated(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -172,8 +196,11 @@ def start_eviction_alerts(
 
 
 def read_eviction_alerts(spark: SparkSession, result_dir: str, threshold: int = 3) -> DataFrame:
-    counts = read_latest(spark, result_dir, ["machine_id", "window_start"], "machine_id long, window_start long, num_evictions long")
-    return counts.filter(F.col("num_evictions") >= threshold)
+    return read_latest(spark, result_dir, *EVICTIONS).filter(F.col("num_evictions") >= threshold)
+
+
+def compact_eviction_alerts(spark: SparkSession, result_dir: str, target_dir: str) -> None:
+    compact_latest(spark, result_dir, target_dir, *EVICTIONS)
 
 
 # Task state ----------------------------------------------------------------
@@ -222,24 +249,24 @@ def _outage_batch(store_dir: str, alerts_dir: str) -> Callable[[DataFrame, int],
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
+        part = F.pmod(F.xxhash64("machine_id"), F.lit(HISTORY_PARTS)).cast("int")
         rows = batch.filter(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE) & F.col("machine_id").isNotNull())
-        rows = rows.select("machine_id", "time", "event_type").distinct()
-        _versioned_upsert(store_dir)(rows, batch_id)
+        rows = rows.select("machine_id", "time", "event_type", part.alias("part")).distinct()
+        _write_version(rows, store_dir, version, ["part"])
         touched = rows.select("machine_id").distinct()
+        parts = [r.part for r in rows.select("part").distinct().collect()]
         history = (
-            read_written(spark, store_dir, "machine_id long, time long, event_type int, version int")
-            .filter(F.col("version") <= version)
-            .drop("version")
+            read_written(spark, store_dir, HISTORY)
+            .filter(F.col("part").isin(parts) & (F.col("version") <= version))
+            .drop("part", "version")
             .join(touched, "machine_id", "left_semi")
         )
-        alerts = outage_alerts(history)
         # A marker row per touched machine records that its alerts were
         # recomputed in this version, even when it has none left.
-        marked = alerts.withColumn("_alert", F.lit(True)).unionByName(
-            touched.select("machine_id", F.lit(None).cast("bigint").alias("down_time"),
-                           F.lit(None).cast("bigint").alias("up_time"), F.lit(False).alias("_alert"))
+        marked = outage_alerts(history).withColumn("_alert", F.lit(True)).unionByName(
+            touched.withColumn("_alert", F.lit(False)), allowMissingColumns=True
         )
-        _versioned_upsert(alerts_dir)(marked, batch_id)
+        _write_version(marked, alerts_dir, version)
 
     return run
 
@@ -257,14 +284,21 @@ def start_outage_alerts(
     return _run(writer, once)
 
 
+def _newest_alerts(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The alert and marker rows of each machine's newest version."""
+    stored = read_written(spark, f"{result_dir}/alerts", ALERTS)
+    return stored.join(stored.groupBy("machine_id").agg(F.max("version").alias("version")), ["machine_id", "version"])
+
+
 def read_outage_alerts(spark: SparkSession, result_dir: str) -> DataFrame:
-    stored = read_written(spark, f"{result_dir}/alerts", "machine_id long, down_time long, up_time long, _alert boolean, version int")
-    newest = stored.groupBy("machine_id").agg(F.max("version").alias("version"))
-    return (
-        stored.join(newest, ["machine_id", "version"])
-        .filter(F.col("_alert"))
-        .select("machine_id", "down_time", "up_time")
-    )
+    return _newest_alerts(spark, result_dir).filter("_alert").select("machine_id", "down_time", "up_time")
+
+
+def compact_outage_alerts(spark: SparkSession, result_dir: str, target_dir: str) -> None:
+    """Copy the alerts and the machine history to the new folder `target_dir`."""
+    history = read_written(spark, f"{result_dir}/events", HISTORY).drop("version").distinct()
+    _write_version(history.repartition("part"), f"{target_dir}/events", COMPACTED, ["part"])
+    _write_version(_newest_alerts(spark, result_dir).drop("version"), f"{target_dir}/alerts", COMPACTED)
 
 
 # Class mix -------------------------------------------------------------------
@@ -307,10 +341,15 @@ def start_class_mix(
 
 
 def read_class_mix(spark: SparkSession, result_dir: str) -> DataFrame:
-    jobs = read_latest(spark, f"{result_dir}/jobs", ["scheduling_class"], "scheduling_class int, num long").withColumnRenamed("num", "num_jobs")
-    tasks = read_latest(spark, f"{result_dir}/tasks", ["scheduling_class"], "scheduling_class int, num long").withColumnRenamed("num", "num_task_events")
+    jobs = read_latest(spark, f"{result_dir}/jobs", *MIX).withColumnRenamed("num", "num_jobs")
+    tasks = read_latest(spark, f"{result_dir}/tasks", *MIX).withColumnRenamed("num", "num_task_events")
     return jobs.join(tasks, "scheduling_class", "full").select(
         "scheduling_class",
         F.coalesce(F.col("num_jobs"), F.lit(0)).cast("bigint").alias("num_jobs"),
         F.coalesce(F.col("num_task_events"), F.lit(0)).cast("bigint").alias("num_task_events"),
     )
+
+
+def compact_class_mix(spark: SparkSession, result_dir: str, target_dir: str) -> None:
+    for name in ("jobs", "tasks"):
+        compact_latest(spark, f"{result_dir}/{name}", f"{target_dir}/{name}", *MIX)
