@@ -1,21 +1,26 @@
-"""Even shards that keep linked documents together.
-
-All rows are laid on one line, linked groups first and each in one piece. Every
-shard takes the groups that start in its part of the linked rows. What exceeds
-its quota, which is the end of its last group, and the unlinked documents fill
-the shards up to exactly equal row counts. So a shard splits one group at most.
-All steps are DataFrame operations.
+"""Even shards that keep linked documents together, by label propagation.
+
+Every document starts in a shard given by its id. In each round, linked
+documents that are still apart ask for the shard where most of them are, among
+those with enough room, and each shard takes groups until its quota is reached.
+Documents that ask leave their places, so these count as room. What finds no
+shard as a whole, and documents without links, fill the rest up to equal row
+counts. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelens.llm.common import read_corpus
+from tracelens.llm.common import dense_positions, read_corpus
 from tracelens.session import materialize
 
 KEY = ["key", "text_crc32", "size"]
+BINS = 1000
 
 
 def on_a_line(parts: DataFrame, slices: int) -> DataFrame:
@@ -34,46 +39,53 @@ def on_a_line(parts: DataFrame, slices: int) -> DataFrame:
     return dealt.withColumn("inside", F.sum("n").over(inside)).join(before, ["alone", "slice"]).select(*KEY, "part", "alone", at.alias("at"))
 
 
-def stretches(firsts: list[int], linked: int, quotas: list[int]) -> list[tuple[int, int, int]]:
-    """(end, shard, shift) for stretches of the line in order: rows before
-    `end` and after the last stretch's go to `shard`, slot position + `shift`.
+def propagate_labels(groups: DataFrame, room: list[int], rounds: int) -> tuple[DataFrame, list[int]]:
+    """(KEY, piece, shard) of the groups that found a shard, and the rows that
+    each shard still has room for.
 
-    `firsts` are the positions of each shard's first group; groups end at
-    `linked`, and unlinked rows follow.
+    `groups` (KEY, piece, n, homes) hold their numbers of rows, in total and as
+    (n, shard) per present shard. A shard takes groups in the order of a hash,
+    which changes every round, in BINS portions; so only its portions' sizes
+    are added up, never all its groups.
     """
-    out, spare, free = [], [], []
-    for shard, (start, end, quota) in enumerate(zip(firsts, [*firsts[1:], linked], quotas)):
-        held = min(end - start, quota)
-        if held:
-            out.append((start + held, shard, -start))
-        if quota > held:
-            free.append((quota - held, shard, held))
-        spare.append((start + held, end))
-    free.sort()
-    for start, end in [*spare, (linked, sum(quotas))]:
-        while start < end:
-            room, shard, slot = free.pop()
-            used = min(room, end - start)
-            out.append((start + used, shard, slot - start))
-            start += used
-            if used < room:
-                free.append((room - used, shard, slot + used))
-    return sorted(out)
+    asking, settled = groups, []
+    for turn in range(rounds):
+        free = F.array(*map(F.lit, room))
+        fits = F.filter(F.sequence(F.lit(0), F.lit(len(room) - 1)), lambda s: F.get(free, s) >= F.col("n"))
+        near = F.array_max(F.filter("homes", lambda h: F.get(free, h["shard"]) >= F.col("n")))["shard"]
+        dice = F.xxhash64(*KEY, "piece", F.lit(turn))
+        any_ = F.get("fits", F.pmod(dice, F.greatest(F.size("fits"), F.lit(1))).cast("int"))
+        wishes = asking.withColumn("fits", fits).withColumn("shard", F.coalesce(near, any_)).drop("fits")
+        wishes = wishes.withColumn("bin", F.pmod(F.shiftright(dice, 16), F.lit(BINS)))
+        so_far = F.sum("n").over(Window.partitionBy("shard").orderBy("bin"))
+        portions = wishes.filter("shard IS NOT NULL").groupBy("shard", "bin").agg(F.sum("n").alias("n"))
+        taken = portions.withColumn("so_far", so_far).filter(F.col("so_far") <= F.get(free, F.col("shard")))
+        # At most BINS rows per shard.
+        taken = F.broadcast(taken.select("shard", "bin", F.lit(True).alias("taken")))
+        asked = materialize(wishes.join(taken, ["shard", "bin"], "left"), "shard-wishes")
+        settled.append(asked.filter("taken").select(*KEY, "piece", "shard"))
+        for shard, n in asked.filter("taken").groupBy("shard").agg(F.sum("n")).collect():
+            room[shard] -= n
+        asking = asked.filter("taken IS NULL").select(groups.columns)
+        if asked.filter("taken IS NULL AND shard IS NOT NULL").isEmpty():
+            break
+    return reduce(DataFrame.union, settled), room
 
 
 def shard_documents(
-    docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text", part_rows: int = 4000
+    docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text", part_rows: int = 4000, rounds: int = 12
 ) -> DataFrame:
     """One row per row of `docs` with its shard from 0 to `shards` - 1.
 
     Documents with equal texts are linked and share a shard, except for groups
-    larger than a shard and one more group per shard at most; the numbers of rows in two shards differ by one at most
-    (`law` is `rows`). Returns `id_col`, `size` (UTF-8 bytes of the text plus 8
-    for the id), `text_crc32`, `law`, `shard`, `slot` (position in the shard,
-    from 0 without gaps) and `grown_shard`, which is null because this law
-    promises nothing for another number of shards. A null text counts as empty.
-    Null ids and repeated rows are placed like any other; other columns are
-    ignored; an empty table gives an empty result.
+    larger than a shard and those that no shard has room for at the end, usually
+    fewer than one per shard; the numbers of rows in two shards differ by one at
+    most (`law` is `rows`). Returns `id_col`, `size` (UTF-8 bytes of the text
+    plus 8 for the id), `text_crc32`, `law`, `shard`, `slot` (position in the
+    shard, from 0 without gaps) and `grown_shard`, which is null because this
+    law promises nothing for another number of shards. A null text counts as
+    empty. Null ids and repeated rows are placed like any other; other columns
+    are ignored; an empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = materialize(
@@ -87,30 +99,36 @@ def shard_documents(
     )
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    # A large group is dealt into parts, so no task holds all of it.
+    # Groups larger than a shard are dealt into pieces of a quarter shard. There
+    # are fewer of them than shards.
+    large = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > max(quotas))
+    large = F.broadcast(large.select(*KEY, F.ceil(F.col("rows") * 4 / max(total // shards, 1)).alias("pieces")))
+    dice = F.xxhash64("id", "key")
+    rows = rows.join(large, KEY, "left").withColumn("piece", F.coalesce(F.pmod(dice, F.col("pieces")), F.lit(0)))
+    rows = materialize(rows.withColumn("home", F.pmod(F.shiftright(dice, 20), F.lit(shards)).cast("int")), "shard-homes")
+
+    groups = rows.groupBy(*KEY, "piece", "pieces", "home").agg(F.count(F.lit(1)).alias("n")).groupBy(*KEY, "piece", "pieces")
+    groups = groups.agg(F.sum("n").alias("n"), F.collect_list(F.struct("n", F.col("home").alias("shard"))).alias("homes"))
+    groups = materialize(groups.filter("n > 1"), "shard-groups")
+    first, room = propagate_labels(groups.filter("pieces IS NOT NULL").drop("pieces"), quotas, rounds)
+    then, room = propagate_labels(groups.filter("pieces IS NULL").drop("pieces"), room, rounds)
+    labelled = materialize(rows.join(first.union(then), [*KEY, "piece"], "left"), "shard-labels")
+
+    # The rest stands on one line, which the shards' rooms cut.
     slices = max(1, -(-total // part_rows))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "key"), F.lit(slices)))
-    parts = materialize(rows.groupBy(*KEY, "part").agg(F.count(F.lit(1)).alias("n")), "shard-parts")
-    groups = materialize(parts.groupBy(*KEY).agg((F.sum("n") == 1).alias("alone")), "shard-groups")
-    line = materialize(on_a_line(materialize(parts.join(groups, KEY), "shard-linked"), slices), "shard-line")
-
-    linked = total - groups.filter("alone").count()
-    starts = line.filter(~F.col("alone")).groupBy(*KEY).agg(F.min("at").alias("at"))
-    cuts = [linked * sum(quotas[:s]) // max(total, 1) for s in range(shards)]
-    found = starts.agg(*(F.min(F.when(F.col("at") >= cut, F.col("at"))) for cut in cuts)).first()
-    place = F.when(F.lit(False), F.struct(F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot")))
-    for end, shard, shift in stretches([linked if at is None else at for at in found], linked, quotas):
-        place = place.when(F.col("at") < end, F.struct(F.lit(shard).alias("shard"), (F.col("at") + shift).alias("slot")))
+    rest = labelled.filter("shard IS NULL").withColumn("part", F.pmod(dice, F.lit(slices)))
+    parts = materialize(rest.groupBy(*KEY, "part").agg(F.count(F.lit(1)).alias("n")), "shard-parts")
+    alone = parts.groupBy(*KEY).agg((F.sum("n") == 1).alias("alone"))
+    line = on_a_line(materialize(parts.join(alone, KEY), "shard-rest"), slices)
     inside = F.row_number().over(Window.partitionBy(*KEY, "part").orderBy("id"))
-    placed = rows.join(line, [*KEY, "part"]).withColumn("at", F.col("at") + inside - 1).withColumn("place", place)
-    return placed.select(
-        F.col("id").alias(id_col),
-        "size",
-        "text_crc32",
-        F.lit("rows").alias("law"),
-        F.col("place.shard").cast("int").alias("shard"),
-        F.col("place.slot").cast("long").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"),
+    at = F.col("at") + inside - 1
+    ends = list(accumulate(room))
+    place = reduce(lambda found, s: F.when(at < ends[s], s).otherwise(found), reversed(range(shards)), F.lit(None).cast("int"))
+    columns = ["id", "size", "text_crc32", "key"]
+    filled = rest.join(line.select(*KEY, "part", "at"), [*KEY, "part"]).select(*columns, place.alias("shard"))
+    placed = materialize(labelled.filter("shard IS NOT NULL").select(*columns, "shard").union(filled), "shard-places")
+    return dense_positions(placed, ["shard"], columns, "slot", part_rows).select(
+        F.col("id").alias(id_col), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
