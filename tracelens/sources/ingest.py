@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType
 
 from tracelens.functions import parse_flag
 from tracelens.schemas import SCHEMAS
+from tracelens.session import read_written
 from tracelens.sources.csv import text_flag_schema
 
 # Files are remembered by name for ten years, so no old shard is ever taken as new.
@@ -78,5 +79,6 @@ def ingest_new_shards(
 
 
 def read_ingested(spark: SparkSession, target_dir: str, table: str = "task_events") -> DataFrame:
-    """The target table: committed batches only, in the table's column order."""
-    return spark.read.parquet(target_dir).select(*[f.name for f in SCHEMAS[table].fields])
+    """The target table: committed batches only, in the table's column order;
+    empty while no shard has arrived."""
+    return read_written(spark, target_dir, SCHEMAS[table])
