@@ -3,7 +3,11 @@ sites with known bad sections."""
 
 from __future__ import annotations
 
+import random
+
+from tracelens.llm import urls as urls_module
 from tracelens.llm.urls import RULES, judge_urls, labels_from_documents
+from tracelens.session import materialize
 
 
 def plain(url):
@@ -64,3 +68,69 @@ def test_bad_section_deep_in_the_path(spark):
 
 def test_bad_section_among_many(spark):
     assert judged_right(spark, [(f"http://site.net/part{k}/{i}", k == 7) for k in range(40) for i in range(30)])
+
+
+def test_repeated_pages_change_no_template(spark):
+    urls = [(f"http://site.net/{part}/{i}", part == "a") for part in "abc" for i in range(12)] + [(f"http://site.net/item{i}", i % 2 == 0) for i in range(12)]
+
+    def templates(times):
+        pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)] * times, "page_id long, url string")
+        labels = spark.createDataFrame(urls * times, "url string, bad boolean")
+        return {(r.page_id, r.template, round(r.bad_share, 9)) for r in judge_urls(pages, labels).collect()}
+
+    assert templates(1) == templates(10)
+
+
+def test_long_paths_take_no_more_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(urls_module, "materialize", lambda df, purpose: steps.append(purpose) or materialize(df, purpose))
+    urls = [(f"http://site.net/{part}/{i}", part == "spam") for part in ("spam", "news") for i in range(20)]
+    counts = []
+    for depth in (5, 500):
+        steps.clear()
+        pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate([*urls, ("http://site.net" + "/x" * depth, False)])], "page_id long, url string")
+        got = {r.page_id: r for r in judge_urls(pages, spark.createDataFrame(urls, "url string, bad boolean")).collect()}
+        assert got[40].template == "/*/**" and got[0].template == "/spam/*"
+        counts.append(len(steps))
+    assert counts[0] == counts[1]
+
+
+def plain_templates(paths, apart=2.0):
+    """Templates of one host's paths {segments: bad or None}, from a plain tree."""
+    out = {}
+
+    def grow(members, level, name):
+        known = [paths[p] for p in members if paths[p] is not None]
+        if len(known) < 5 or len(set(known)) == 1:
+            for p in members:
+                out[p] = name + {0: "", 1: "/*"}.get(len(p) - level, "/**")
+            return
+        share = sum(known) / len(known)
+        below = {}
+        for p in members:
+            if len(p) == level:
+                out[p] = name
+                continue
+            own = [paths[q] for q in members if len(q) > level and q[level] == p[level] and paths[q] is not None]
+            apart_ = abs(sum(own) - len(own) * share) > apart * (len(own) * share * (1 - share)) ** 0.5
+            below.setdefault(p[level] if len(own) >= 5 and apart_ else "*", []).append(p)
+        for segment, group in below.items():
+            grow(group, level + 1, f"{name}/{segment}")
+
+    grow(list(paths), 0, "")
+    return out
+
+
+def test_templates_equal_a_plain_tree(spark):
+    rng = random.Random(6)
+    paths = {}
+    for i in range(600):
+        segments = tuple(rng.choice("abcd") for _ in range(rng.randrange(4))) + (f"p{i % 300}",)
+        bad = "b" in segments[:2] if rng.random() < 0.9 else rng.random() < 0.5
+        paths.setdefault(segments, bad if rng.random() < 0.6 else None)
+    rows = [(i, "http://site.net/" + "/".join(p)) for i, p in enumerate(paths)]
+    labels = [(u, bad) for (_, u), bad in zip(rows, paths.values()) if bad is not None]
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame(labels, "url string, bad boolean")).collect()
+    want = plain_templates(paths)
+    assert {r.page_id: r.template for r in got} == {i: want[p] for i, p in enumerate(paths)}
+    assert len(set(want.values())) > 5

@@ -1,10 +1,9 @@
 """URL filter by rules and by the record of a site's path templates.
 
-The paths of every host form a tree. Rare segments, such as article numbers,
-become wildcards; frequent ones, and those whose labelled pages stand out from
-their siblings', are branches of their own. A template is rejected when the
-share of bad pages among its labelled ones, smoothed by the branches above it,
-is high. Explicit rules come first. All steps
+The paths of every host form a tree. Segments below one branch are merged into
+a wildcard, except those whose labelled pages stand out from their siblings'. A
+template is rejected when the share of bad pages among its labelled ones,
+smoothed by the branches above it, is high. Explicit rules come first. All steps
 are DataFrame operations.
 """
 
@@ -61,32 +60,35 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return found
 
 
-def path_templates(paths: DataFrame, frequent: int, apart: float) -> DataFrame:
-    """`paths` (host, segments, pages, labelled, bad) with the column
-    `template`: all segments, where those below one branch that are neither
-    frequent nor stand out are wildcards.
+def path_templates(paths: DataFrame, apart: float) -> DataFrame:
+    """`paths` (host, segments, labelled, bad) with the column `template`: the
+    segments that stand out below their branch, and wildcards for the others.
 
-    A segment is frequent with `frequent` pages, and stands out if it has five
-    labelled pages and its bad ones differ by more than `apart` standard errors
-    from the share in the whole branch. The tree grows by a level at a time
-    until no path has a further segment; finished paths are set aside.
+    A segment stands out if it has five labelled paths and its bad ones differ
+    by more than `apart` standard errors from the share in the whole branch.
+    The tree grows by a level at a time, and only where labels are mixed: no
+    segment can stand out elsewhere, so the rest of such a path is `*`, or `**`
+    for several segments, however long it is.
     """
     current, level, done = materialize(paths.withColumn("template", F.lit("")), "url-level"), 0, []
     while True:
-        done.append(current.filter(F.size("segments") <= level))
-        growing = current.filter(F.size("segments") > level)
+        branches = current.groupBy("host", "template").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+        mixed = materialize(branches.filter("all_labelled >= 5 AND all_bad > 0 AND all_bad < all_labelled"), "url-mixed")
+        left = F.size("segments") - level
+        rest = F.when(left > 1, "/**").when(left == 1, "/*").otherwise("")
+        ended = current.join(mixed, ["host", "template"], "left").filter((left <= 0) | F.col("all_bad").isNull())
+        done.append(ended.withColumn("template", F.concat("template", rest)).select(current.columns))
+        growing = current.filter(left > 0).join(mixed, ["host", "template"])
         if growing.isEmpty():
             break
         level += 1
         growing = growing.withColumn("segment", F.element_at("segments", F.lit(level)))
-        sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
-        children = materialize(growing.groupBy("host", "template", "segment").agg(*sums), "url-children")
-        branches = children.groupBy("host", "template").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
-        share = F.coalesce(F.try_divide("all_bad", "all_labelled"), F.lit(0.0))
+        sums = [F.sum(c).alias(c) for c in ("labelled", "bad")]
+        children = growing.groupBy("host", "template", "segment", "all_labelled", "all_bad").agg(*sums)
+        share = F.col("all_bad") / F.col("all_labelled")
         error = F.sqrt(F.col("labelled") * share * (1 - share))
         stands_out = (F.col("labelled") >= 5) & (F.abs(F.col("bad") - F.col("labelled") * share) > apart * error)
-        own = children.join(branches, ["host", "template"]).filter((F.col("pages") >= frequent) | stands_out)
-        own = materialize(own.select("host", "template", "segment", F.col("segment").alias("name")), "url-branches")
+        own = materialize(children.filter(stands_out).select("host", "template", "segment", F.col("segment").alias("name")), "url-branches")
         grown = F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))
         joined = growing.join(own, ["host", "template", "segment"], "left").withColumn("template", grown)
         current = materialize(joined.select(*current.columns), "url-level")
@@ -115,13 +117,15 @@ def template_purity(paths: DataFrame, prior_rows: float) -> DataFrame:
 
 def judge_urls(
     pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id", url_col: str = "url",
-    frequent: int = 10, apart: float = 2.0, prior_rows: float = 5.0, limit: float = 0.5,
+    apart: float = 2.0, prior_rows: float = 5.0, limit: float = 0.5,
 ) -> DataFrame:
     """One row per row of `pages`: `id_col`, `host`, `path`, `rule` (the longest
     rule that fits, or null), `verdict` (`allow` or `block`), `template` and
     `bad_share`.
 
-    `labels` has columns `url` and `bad` (boolean) for some pages. The verdict
+    `labels` has columns `url` and `bad` (boolean) for some pages. Each path
+    counts once, however many pages or labels it has, so repeated rows change no
+    template; its labels are averaged. The verdict
     is the rule's, else `block` if the template's smoothed share of bad pages
     is at least `limit`. A null url, or one without `://`, has an empty host
     and path and is judged like any other. Repeated rows stay; labels with a
@@ -134,11 +138,9 @@ def judge_urls(
 
     seen = materialize(parsed(pages, F.col(id_col).alias("id")), "url-pages")
     known = parsed(labels.dropna(subset=["url", "bad"]).withColumnRenamed("url", url_col), F.col("bad").cast("long").alias("bad"))
-    counted = seen.select("host", "segments", F.lit(1).alias("pages"), F.lit(0).alias("labelled"), F.lit(0).cast("long").alias("bad")).unionByName(
-        known.select("host", "segments", F.lit(0).alias("pages"), F.lit(1).alias("labelled"), "bad")
-    )
-    paths = counted.groupBy("host", "segments").agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "bad")))
-    templates = materialize(path_templates(paths, frequent, apart), "url-paths")
+    marked = known.groupBy("host", "segments").agg(F.lit(1).alias("labelled"), F.avg("bad").alias("bad"))
+    paths = seen.select("host", "segments").distinct().join(marked, ["host", "segments"], "full").fillna(0, ["labelled", "bad"])
+    templates = materialize(path_templates(paths, apart), "url-paths")
     purity = materialize(template_purity(templates, prior_rows), "url-purity")
     judged = materialize(templates.select("host", "segments", "template").join(purity, ["host", "template"]), "url-judged")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
