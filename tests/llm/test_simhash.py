@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import xxhash
 
-from tracelens.llm.simhash import one_per_component, simhash_components, similar_fingerprints
+from tracelens.llm.simhash import one_per_component, shared_groups, simhash_components, similar_fingerprints
 
 
 def plain_print(text: str | None, n: int = 4) -> int:
@@ -51,7 +52,13 @@ def test_matches_brute_force_with_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
 
 
-def test_links_connect_a_dense_ball_in_blocks(spark):
+def test_more_fingerprints_share_more_groups():
+    sizes = [shared_groups(10**n, 4) for n in range(3, 13)]
+    assert sizes == sorted(sizes) and sizes[0] == 2 and sizes[-1] > 3
+
+
+@pytest.mark.parametrize("shared", [None, 3, 5])
+def test_links_connect_a_dense_ball_in_blocks(spark, shared):
     rng = random.Random(9)
     centre = rng.getrandbits(63)
     prints = {centre}
@@ -60,7 +67,7 @@ def test_links_connect_a_dense_ball_in_blocks(spark):
     while len(prints) < 600:
         prints.add(rng.getrandbits(63))
     ids = dict(enumerate(sorted(prints)))
-    links = similar_fingerprints(spark.createDataFrame([(p,) for p in ids.values()], "fp long"), 4, block_rows=40).collect()
+    links = similar_fingerprints(spark.createDataFrame([(p,) for p in ids.values()], "fp long"), 4, block_rows=40, shared=shared).collect()
     assert all((a ^ b).bit_count() <= 4 for a, b in links)
     group = {p: p for p in prints}
     for _ in range(50):

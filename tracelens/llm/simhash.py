@@ -117,17 +117,32 @@ def _grid_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa
         yield links(keys, fps)
 
 
-def similar_fingerprints(distinct: DataFrame, max_bits: int = 4, block_rows: int = 2000) -> DataFrame:
+def shared_groups(prints: int, max_bits: int, cell: int = 100) -> int:
+    """How many unchanged groups of segments to join on, so that `prints` random
+    fingerprints come to about `cell` per cell of the grid at most.
+
+    Two random segments have equal bit counts with probability 3/8, which is
+    worth 1.4 bits. Joining on one more
+    group makes more copies of each row, but cells smaller by several times.
+    """
+    worth = 1.4 * SEGMENTS
+    return next((k for k in range(2, 7) if prints <= cell * 2 ** (worth * k / (max_bits + k))), 7)
+
+
+def similar_fingerprints(distinct: DataFrame, max_bits: int = 4, block_rows: int = 2000, shared: int | None = None) -> DataFrame:
     """(left_fp, right_fp): links that connect the fingerprints in column `fp`
     of `distinct` exactly as all pairs at most `max_bits` apart would.
 
-    The segments are split into `max_bits` + 2 groups. A Manhattan distance of
-    at most `max_bits` leaves at least two groups unchanged, so rows are copied
-    once for each pair of groups and joined on the bit counts of that pair,
-    the cells of the grid. Cells with many rows are compared in blocks.
+    The segments are split into `max_bits` + `shared` groups. A Manhattan
+    distance of at most `max_bits` leaves at least `shared` groups unchanged, so
+    rows are copied once for each choice of so many groups and joined on their
+    bit counts, the cells of the grid. By default `shared` grows with the number
+    of fingerprints (:func:`shared_groups`), which keeps cells small and changes
+    no result. Cells with many rows are compared in blocks.
     """
-    groups = np.array_split(np.arange(SEGMENTS), max_bits + 2)
-    masks = [sum(3 << (2 * int(s)) for g in pair for s in g) for pair in combinations(groups, 2)]
+    shared = shared or shared_groups(distinct.count(), max_bits)
+    groups = np.array_split(np.arange(SEGMENTS), max_bits + shared)
+    masks = [sum(3 << (2 * int(s)) for g in chosen for s in g) for chosen in combinations(groups, shared)]
     signed = [int(np.uint64(m).view(np.int64)) for m in masks]
     odd_bits = F.lit(0x5555555555555555)
     shifted = F.shiftrightunsigned("fp", 1)
