@@ -122,8 +122,8 @@ def shared_groups(prints: int, max_bits: int, cell: int = 100) -> int:
     fingerprints come to about `cell` per cell of the grid at most.
 
     Two random segments have equal bit counts with probability 3/8, which is
-    worth 1.4 bits. Joining on one more
-    group makes more copies of each row, but cells smaller by several times.
+    worth 1.4 bits. Joining on one more group makes more copies of each row,
+    but cells smaller by several times.
     """
     worth = 1.4 * SEGMENTS
     return next((k for k in range(2, 7) if prints <= cell * 2 ** (worth * k / (max_bits + k))), 7)
