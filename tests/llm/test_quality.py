@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
-from tracelens.llm.quality import fit_line_model, judge_quality, learn_line_model, line_features, measure
+import numpy as np
+import pytest
+
+from tracelens.llm.quality import LineModel, fit_line_model, judge_quality, learn_line_model, line_features, measure
 
 
 def plain(text):
@@ -47,3 +51,18 @@ def test_model_and_odd_rows(spark):
     assert got[1].n_words == 0 and got[1].base_failed and not got[1].kept
     assert got[3].n_words == 300_000 and got[3].n_repeat_words == 300_000 and got[3].base_failed
     assert judge_quality(odd.limit(0), model).collect() == []
+
+
+def test_decoding_equals_the_best_of_all_labellings():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        lines = rng.integers(1, 9)
+        model = LineModel(rng.normal(size=6), rng.normal(size=(2, 2)))
+        features = np.hstack([rng.random((lines, 6)), rng.integers(1, 100, (lines, 1))])
+        odds = features[:, :-1] @ model.weights
+
+        def score(labels):
+            return sum(x for x, one in zip(odds, labels) if one) + sum(model.steps[a, b] for a, b in zip(labels, labels[1:]))
+
+        best = np.array(max(product((0, 1), repeat=int(lines)), key=score))
+        assert model.content_share(features) == pytest.approx(features[best == 1, -1].sum() / features[:, -1].sum())
