@@ -99,7 +99,8 @@ def fit_languages(
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     dice = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.join(sizes, "lang").filter(dice * F.col("n") < rows_per_language)
+    # One row per language, far less than the model that every task gets.
+    sample = rows.join(F.broadcast(sizes), "lang").filter(dice * F.col("n") < rows_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
