@@ -4,11 +4,13 @@ are made up for the test."""
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
 
-from tracelens.llm.secrets import redact_secrets, scan_secrets
+from tracelens.llm.secrets import SIGNS, USUAL, pair_costs, random_tokens, redact_secrets, scan_secrets
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
@@ -88,3 +90,62 @@ def test_keys_among_many_ordinary_tokens(spark):
     assert len([i for i in found if i < 5000]) <= 3
     masked = {r.doc_id for r in redact_secrets(docs).filter("text like '%[secret]%'").collect()}
     assert masked == found
+
+
+def plain_costs(texts):
+    words = {w for t in texts for w in re.findall("[a-z0-9+/_=-]+", t.lower())}
+    pairs = Counter(p for w in words for p in {(" " + w)[i : i + 2] for i in range(len(w))})
+    single = [sum(pairs[a + b] for a in SIGNS) + usual for b, usual in zip(SIGNS, USUAL)]
+    shares = [1000 * max(n, 1) / sum(single) for n in single]
+    rows = [[pairs[a + b] for b in SIGNS] for a in SIGNS]
+    return [round(-1000 * math.log((n + share) / (sum(row) + 1000))) for row in rows for n, share in zip(row, shares)]
+
+
+def plain_rarity(token, costs):
+    """Ten times the log-likelihood ratio of a token that passes all three
+    tests; 0 for others."""
+    if re.fullmatch("[0-9a-f]+|[0-9A-F]+", token):
+        alphabet = "0123456789abcdef"
+    elif re.fullmatch("[A-Z2-7]+=*", token):
+        alphabet = string.ascii_lowercase + "234567"
+    elif re.fullmatch("[0-9a-z]+|[0-9A-Z]+", token):
+        alphabet = string.digits + string.ascii_lowercase
+    else:
+        alphabet = string.ascii_letters + string.digits + "+/"
+    k, bare = len(alphabet), token.rstrip("=")
+    signs = bare.replace("-", "+").replace("_", "/") if k == 64 else bare.lower()
+    v = [alphabet.index(c) for c in signs if c in alphabet]
+    n, mean = len(v), sum(v) / len(v)
+    chi = sum((v.count(x) - n / k) ** 2 / (n / k) for x in range(k))
+    uniform = max(0, (chi - (k - 1)) / math.sqrt(2 * (k - 1) * (1 - 1 / n)))
+    high = [x >= k / 2 for x in v]
+    expected = 2 * sum(high) * (n - sum(high)) / n
+    spread = sum((x - mean) ** 2 for x in v)
+    if expected in (0, 1) or not spread:
+        return 0
+    runs = (sum(a != b for a, b in zip(high, high[1:])) - expected) / math.sqrt(abs(expected * (expected - 1) / (n - 1)))
+    serial = (sum((a - mean) * (b - mean) for a, b in zip(v, v[1:])) / spread + 1 / n) * math.sqrt(n)
+    if uniform**2 + runs**2 + serial**2 > 16.27:
+        return 0
+    ordinary = 0
+    for a, b in zip(" " + bare.lower(), bare.lower()):
+        ordinary += costs[SIGNS.index(a) * len(SIGNS) + SIGNS.index(b)] / 1000 + (math.log(2) if k == 64 and b.isalpha() else 0)
+    return min(300, math.floor(10 * max(0, ordinary - len(bare) * math.log(k))))
+
+
+def test_randomness_tests_match_plain_python(spark):
+    rng = random.Random(12)
+    alphabets = ["0123456789abcdef", string.ascii_uppercase + "234567", string.digits + string.ascii_lowercase, string.ascii_letters + string.digits + "+/", "ab1", "abcdefgh12345678_-"]
+    tokens = ["a1" + "".join(rng.choice(a) for _ in range(rng.choice([18, 30, 60, 400]))) for a in alphabets for _ in range(15)]
+    tokens += ["a1" * 12, "a" * 30 + "1", "abcdefghijklmnopqrstuvwxyz0123456789", "A2" + "B7KQ" * 6 + "==", "1" * 19 + "a"]
+    prose = ["the quick brown fox jumps over the lazy dog " * 3, "plain words and more words", ""]
+    texts = spark.createDataFrame([(t,) for t in tokens + prose], "text string")
+    costs = pair_costs(texts)
+    assert costs == plain_costs(tokens + prose)
+    got = texts.select("text", random_tokens(texts.text, costs).alias("tokens")).collect()
+    found = {r.text: [t.rarity for t in r.tokens] for r in got}
+    assert all(found[t] == [] for t in prose)
+    assert [len(found[t]) for t in tokens] == [1] * len(tokens)
+    # Rounding can differ where a value lies on the border of a step.
+    assert all(abs(found[t][0] - plain_rarity(t, costs)) <= 1 for t in tokens)
+    assert 20 < sum(found[t][0] > 0 for t in tokens) < len(tokens)
