@@ -230,8 +230,10 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     texts without one, null texts and all other columns stay as they are."""
     text = F.col("text")
     tokens = random_tokens(text, pair_costs(docs.select("text")))
-    limits = rarity_limits(docs.select(tokens.alias("tokens")))
-    spans = secret_spans(pattern_spans(text), tokens, limits)
+    # Stored with the texts, since judging a token costs more than reading it.
+    found = materialize(docs.select(F.struct("*").alias("row"), pattern_spans(text).alias("base"), tokens.alias("tokens")), "secrets")
+    spans = secret_spans(F.col("base"), F.col("tokens"), rarity_limits(found))
+    text = F.col("row.text")
 
     def cut(state: Column, span: Column) -> Column:
         kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
@@ -240,7 +242,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = F.aggregate(spans, begin, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return docs.withColumn("text", rest)
+    return found.select(*(rest.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def run_scan_secrets(spark: SparkSession, root: str) -> DataFrame:
