@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tracelens.plans import constraints, reference_sql
+from tracelens.schemas import MACHINE_ATTRIBUTES, MACHINE_EVENTS, TASK_CONSTRAINTS
 
 NAMES = [
     "attribute_churn",
@@ -43,3 +44,19 @@ def test_thresholds_among_many_values(spark):
     for r in constraints.machines_meeting(asked, snap, F.lit(20)).collect():
         fleet = [(r.attribute_name == "a", v) for _, v in machines] + [(False, None)] * 11
         assert r.num_machines == sum(meets(r.comparison_operator, r.attribute_value, *m) for m in fleet), r
+
+
+def test_machines_are_matched_in_blocks(spark):
+    values = [i // 2 for i in range(1, 6000)]  # most values on two machines
+    attributes = spark.createDataFrame([(0, i, "a", str(v), False) for i, v in enumerate(values)], MACHINE_ATTRIBUTES)
+    fleet = spark.createDataFrame([(0, i, 0, None, None, None) for i in range(6100)], MACHINE_EVENTS)
+    asked = [(0, 1, 0, 3, "a", "10"), (0, 1, 0, 1, "a", "2000"), (0, 2, 0, 1, "a", "7"), (0, 3, 0, 2, "a", "5"), (0, 3, 0, 3, "a", "4")]
+    asked = spark.createDataFrame(asked, TASK_CONSTRAINTS)
+    got = {r.job_id: r.num_eligible_machines for r in constraints.task_eligible_machines(asked, attributes, fleet).collect()}
+    assert got == {1: sum(v > 10 and v != 2000 for v in values), 2: 6098, 3: 0}
+
+    # A constraint that nearly all machines meet has a row per block, not per machine.
+    snap = constraints.machine_attribute_snapshot(attributes)
+    placed = snap.join(constraints._in_blocks(constraints._alike(snap, asked)), "machine_id")
+    masks = constraints._satisfying(asked.filter("job_id = 1"), placed)
+    assert masks.count() < 150

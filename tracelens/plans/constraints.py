@@ -12,7 +12,8 @@ Text values compare exactly, byte for byte.
 Eligibility is computed per distinct constraint set, not per task, because a
 job's tasks share their constraints. Positive constraints (0, 2, 3) name the
 machines that satisfy them; "not equal" constraints name the machines that
-violate them, which is the small side. Neither side enumerates task x machine.
+violate them, which is the small side. Neither side enumerates task x machine:
+machines stand in blocks of 64, and a constraint has one bit mask per block.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from tracelens.sources.tables import read_table
 TASK = ["job_id", "task_index"]
 CONSTRAINT = ["attribute_name", "comparison_operator", "attribute_value"]
 
+# Machines are dealt into this many lists, each numbered on its own.
+MACHINE_LISTS = 32
+
 # Default instant of the attribute snapshot, about half-way through the span.
 DEFAULT_SNAPSHOT_AT = 1_300_000_000_000
 
@@ -63,8 +67,14 @@ def _distinct_constraints(tc: DataFrame) -> DataFrame:
     return tc.select(*CONSTRAINT).distinct()
 
 
+def _masks(pairs: DataFrame) -> DataFrame:
+    """The bits of each (constraint, block) in one mask."""
+    return pairs.groupBy(*CONSTRAINT, "block").agg(F.bit_or("bit").alias("mask"))
+
+
 def _satisfying(constraints: DataFrame, snap: DataFrame) -> DataFrame:
-    """(constraint, machine_id) for positive constraints (operators 0, 2, 3).
+    """(constraint, block, mask) for positive constraints (operators 0, 2, 3),
+    from attributes with their machine's `block` and `bit`.
 
     Equality constraints meet the snapshot on (name, value) or on name alone;
     ordered comparisons meet it on the name and compare integers. The
@@ -73,12 +83,12 @@ def _satisfying(constraints: DataFrame, snap: DataFrame) -> DataFrame:
     eq_valued = constraints.filter((F.col("comparison_operator") == 0) & F.col("attribute_value").isNotNull())
     eq_any = constraints.filter((F.col("comparison_operator") == 0) & F.col("attribute_value").isNull())
     ordered = constraints.filter(F.col("comparison_operator").isin(2, 3))
-    s = snap.select("machine_id", "attribute_name", F.col("attribute_value").alias("_mv"))
+    s = snap.select("block", "bit", "attribute_name", F.col("attribute_value").alias("_mv"))
 
     a = eq_valued.join(s, (eq_valued.attribute_name == s.attribute_name) & (eq_valued.attribute_value == s._mv)).select(
-        eq_valued.attribute_name, "comparison_operator", eq_valued.attribute_value, "machine_id"
+        eq_valued.attribute_name, "comparison_operator", eq_valued.attribute_value, "block", "bit"
     )
-    b = eq_any.join(s, "attribute_name").select(*CONSTRAINT, "machine_id")
+    b = eq_any.join(s, "attribute_name").select(*CONSTRAINT, "block", "bit")
     cv = F.col("attribute_value").try_cast("bigint")
     mv = F.col("_mv").try_cast("bigint")
     c = (
@@ -86,18 +96,19 @@ def _satisfying(constraints: DataFrame, snap: DataFrame) -> DataFrame:
         .filter(
             ((F.col("comparison_operator") == 2) & (mv < cv)) | ((F.col("comparison_operator") == 3) & (mv > cv))
         )
-        .select(*CONSTRAINT, "machine_id")
+        .select(*CONSTRAINT, "block", "bit")
     )
-    return a.unionByName(b).unionByName(c)
+    return _masks(a.unionByName(b).unionByName(c))
 
 
 def _violating(constraints: DataFrame, snap: DataFrame) -> DataFrame:
-    """(constraint, machine_id) for "not equal" constraints: machines that
+    """(constraint, block, mask) for "not equal" constraints: machines that
     have the attribute (NULL value) or have it with the equal value."""
     ne = constraints.filter(F.col("comparison_operator") == 1)
     valued, any_value = ne.filter(F.col("attribute_value").isNotNull()), ne.filter(F.col("attribute_value").isNull())
-    equal = valued.join(snap, ["attribute_name", "attribute_value"]).select(*CONSTRAINT, "machine_id")
-    return equal.unionByName(any_value.join(snap.drop("attribute_value"), "attribute_name").select(*CONSTRAINT, "machine_id"))
+    equal = valued.join(snap, ["attribute_name", "attribute_value"]).select(*CONSTRAINT, "block", "bit")
+    having = any_value.join(snap.drop("attribute_value"), "attribute_name").select(*CONSTRAINT, "block", "bit")
+    return _masks(equal.unionByName(having))
 
 
 def _alike(snap: DataFrame, constraints: DataFrame) -> DataFrame:
@@ -109,6 +120,26 @@ def _alike(snap: DataFrame, constraints: DataFrame) -> DataFrame:
     return profiles.groupBy("profile").agg(F.min("machine_id").alias("machine_id"), F.count(F.lit(1)).alias("alike")).drop("profile")
 
 
+def _in_blocks(alike: DataFrame) -> DataFrame:
+    """`alike` with each machine's block and its bit there."""
+    part = F.pmod(F.xxhash64("machine_id"), F.lit(MACHINE_LISTS))
+    at = F.row_number().over(Window.partitionBy("_list").orderBy("machine_id")) - 1
+    placed = alike.withColumn("_list", part).withColumn("_at", at)
+    block = F.floor(F.col("_at") / 64) * MACHINE_LISTS + F.col("_list")
+    return placed.select("machine_id", "alike", block.alias("block"), F.expr("shiftleft(1L, _at % 64)").alias("bit"))
+
+
+def _count_machines(masks: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
+    """(set_id, `name`): the machines in the masks (set_id, block, mask), each
+    with those alike. The numbers of alike machines are split into powers of
+    two, so that a block takes one bit count per power."""
+    power = F.explode(F.sequence(F.lit(0), F.length(F.bin("alike")) - 1))
+    powers = blocks.select("block", "bit", "alike", power.alias("power")).filter("shiftright(alike, power) % 2 = 1")
+    powers = powers.groupBy("block", "power").agg(F.bit_or("bit").alias("_held"))
+    number = F.bit_count(F.col("mask").bitwiseAND(F.col("_held"))) * F.expr("shiftleft(1L, power)")
+    return masks.join(powers, "block").groupBy("set_id").agg(F.sum(number).alias(name))
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     cond = [left[c].eqNullSafe(right[c]) for c in CONSTRAINT]
     return left.join(right, cond, how)
@@ -122,8 +153,8 @@ def task_eligible_machines(
     all constrained attributes are matched once and counted."""
     snap = _snapshot_on_fleet(ma, me, at)
     constraints = _distinct_constraints(tc)
-    alike = _alike(snap, constraints)
-    snap = snap.join(alike, "machine_id", "left_semi")
+    blocks = _in_blocks(_alike(snap, constraints))
+    snap = snap.join(blocks, "machine_id")
     task_sets = (
         tc.select(*TASK, F.struct(*CONSTRAINT).alias("c"))
         .groupBy(*TASK)
@@ -138,24 +169,21 @@ def task_eligible_machines(
     sat = _satisfying(constraints, snap)
     viol = _violating(constraints, snap)
 
-    def per_set(pairs: DataFrame) -> DataFrame:
-        j = _null_safe_join(members.alias("m"), pairs.alias("p"))
-        return j.select(F.col("m.set_id").alias("set_id"), F.col("p.machine_id").alias("machine_id"))
+    def per_set(masks: DataFrame) -> DataFrame:
+        j = _null_safe_join(members.alias("m"), masks.alias("p"))
+        return j.select(F.col("m.set_id").alias("set_id"), "p.block", "p.mask").groupBy("set_id", "block")
 
-    sat_counts = per_set(sat).groupBy("set_id", "machine_id").agg(F.count(F.lit(1)).alias("k"))
+    violators = per_set(viol).agg(F.bit_or("mask").alias("mask"))
     candidates = (
-        sat_counts.join(sizes, "set_id")
+        per_set(sat)
+        .agg(F.bit_and("mask").alias("mask"), F.count(F.lit(1)).alias("k"))
+        .join(sizes, "set_id")
         .filter(F.col("k") == F.col("num_positive"))
-        .select("set_id", "machine_id")
-    )
-    violators = per_set(viol).distinct()
-    positive_counts = (
-        candidates.join(violators, ["set_id", "machine_id"], "left_anti")
-        .join(alike, "machine_id")
-        .groupBy("set_id")
-        .agg(F.sum("alike").alias("n_pos"))
+        .join(violators.withColumnRenamed("mask", "_not"), ["set_id", "block"], "left")
+        .select("set_id", "block", F.col("mask").bitwiseAND(F.bitwise_not(F.coalesce("_not", F.lit(0)))).alias("mask"))
     )
-    violator_counts = violators.join(alike, "machine_id").groupBy("set_id").agg(F.sum("alike").alias("n_viol"))
+    positive_counts = _count_machines(candidates, blocks, "n_pos")
+    violator_counts = _count_machines(violators, blocks, "n_viol")
     fleet_size = _fleet(me).agg(F.count(F.lit(1))).scalar()
     eligible = (
         sizes.join(positive_counts, "set_id", "left")
