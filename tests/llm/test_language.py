@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from tracelens.llm.language import fit_languages, gram_hashes, in_known_language, predict_languages
+import pytest
+from pyspark.sql import functions as F
+
+from tracelens.llm.language import fit_languages, gram_hashes, in_known_language, language_limits, predict_languages
 
 SYLLABLES = {"aa": "ka to mi ru sé", "bb": "blu stre gno fipp ard", "cc": "жи ло ску вет до"}
 
@@ -75,3 +78,22 @@ def test_filter_drops_unlabelled_languages(spark):
     rows += [(1000 + i, speak(30 if i % 2 else 200), None) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in in_known_language(docs).collect()) == list(range(120))
+
+
+def test_every_text_counts(spark):
+    # Each text has a letter of its own, so a model of some texts misses others.
+    texts = [chr(0x4E00 + i) for i in range(3500)]
+    model = fit_languages(spark.createDataFrame([(t, "zh") for t in texts], "text string, lang string"))
+    assert all(model.shares(t)[0][0] == 1 for t in texts)
+
+
+def test_limits_come_from_all_texts(spark):
+    # The texts hold more or less of other letters; the limit follows the worst
+    # two hundredth of those judged.
+    rows = [("abcdefgh " * 4 + chr(0x4E00 + i) * (i % 997), "aa") for i in range(12000)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    apart = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)) == 0
+    model = fit_languages(docs.filter(~apart))
+    reached = sorted(float(x[0]) + (4 / n) ** 0.5 for x, n in (model.shares(r.text) for r in docs.filter(apart).collect()))
+    low = reached[-(-len(reached) * 5 // 1000) - 1]
+    assert language_limits(docs) == {"aa": pytest.approx(low / 2, abs=1e-12)}

@@ -87,33 +87,43 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 2000, grams: int = 4000, bits: int = 17
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", grams: int = 4000, bits: int = 17
 ) -> LanguageModel:
     """Learn the filters from texts with a known language.
 
-    At most about `rows_per_language` texts of each language are read, chosen
-    by a hash of the text; each language keeps its `grams` most frequent
-    n-grams, so the model grows with the number of languages alone. Rows with a
-    null text or language are left out, and so are languages without a letter.
+    The n-grams of all texts are counted; each language keeps its `grams` most
+    frequent ones, so the model grows with the number of languages alone. Rows
+    with a null text or language are left out, and so are languages without a
+    letter.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    dice = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    # One row per language, far less than the model that every task gets.
-    sample = rows.join(F.broadcast(sizes), "lang").filter(dice * F.col("n") < rows_per_language)
+
+    def totals(held: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for lang, hashes in held.items():
+            found, n = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
+            langs = pa.array([lang] * len(found), pa.string())
+            yield pa.RecordBatch.from_arrays([langs, pa.array(found), pa.array(n)], ["lang", "gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Many texts are counted at once, since they share most n-grams.
+        held, size = {}, 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for hashes in gram_hashes(text.as_py()):
-                    found, n = np.unique(hashes.view(np.int64), return_counts=True)
-                    langs = pa.array([lang] * len(found), pa.string())
-                    yield pa.RecordBatch.from_arrays([langs, pa.array(found), pa.array(n)], ["lang", "gram", "n"])
-
-    counted = sample.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram")
+                    held.setdefault(lang, []).append(hashes)
+                    size += len(hashes)
+                    if size >= BLOCK:
+                        yield from totals(held)
+                        held, size = {}, 0
+        yield from totals(held)
+
+    top = rows.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    # The most frequent of each part first, so that no task sorts a whole language.
+    for part in ([F.pmod("gram", F.lit(64))], []):
+        order = Window.partitionBy("lang", *part).orderBy(F.col("n").desc(), "gram")
+        top = top.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= grams).drop("at")
     # At most `grams` rows per language reach the driver.
-    top = counted.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= grams).select("lang", "gram").toPandas()
+    top = top.select("lang", "gram").toPandas()
     names = tuple(sorted(top["lang"].unique()))
     model = LanguageModel(names, np.zeros((1 << bits, -(-len(names) // 64)), np.uint64), np.zeros(len(names)))
     for i, name in enumerate(names):
@@ -149,10 +159,10 @@ def _margin(total: int) -> float:
     return (GRAM / max(total, 1)) ** 0.5
 
 
-def language_limits(docs: DataFrame, rows_per_language: int = 2000) -> dict[str, float]:
+def language_limits(docs: DataFrame) -> dict[str, float]:
     """The share of known n-grams from which a text is in a language.
 
-    A model learnt from three quarters of the texts judges the others. A
+    A model learnt from three quarters of the texts judges all the others. A
     language's limit lies midway between what nearly all its own texts reach
     and what nearly no text of another language does, but never above the
     former. Languages without a text to judge have no limit.
@@ -163,10 +173,7 @@ def language_limits(docs: DataFrame, rows_per_language: int = 2000) -> dict[str,
     names = model.languages
     if not names:
         return {}
-    judged = rows.filter(apart)
-    sizes = judged.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    dice = F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    judged = judged.join(F.broadcast(sizes), "lang").filter(dice * F.col("n") < rows_per_language).select("lang", "text")
+    judged = rows.filter(apart).select("lang", "text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
