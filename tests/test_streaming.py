@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tracelens.schemas import TASK_USAGE
 from tracelens.sources.tables import read_table
 from tracelens.streaming import jobs
 
@@ -47,3 +48,15 @@ def test_a_batch_reads_its_machines_history(spark, root_small, scratch):
     jobs.start_outage_alerts(spark, f"{scratch}/arrivals", f"{scratch}/out", f"{scratch}/progress")
     parts = [p for p in os.listdir(f"{scratch}/out/events") if p.startswith("part=") and os.path.exists(f"{scratch}/out/events/{p}/version=2")]
     assert len(parts) == 1 and parts[0] in before
+
+
+def test_dedup_saves_changes_only(spark, scratch):
+    source, out = f"{scratch}/usage", f"{scratch}/dedup"
+    # Made-up usage rows: job ids alone, all measures missing.
+    values = [F.col("id") if f.name == "job_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in TASK_USAGE.fields]
+    ids = spark.range(100).select(*values).withColumnRenamed("id", "job_id")
+    ids.unionByName(ids).write.parquet(source)
+    jobs.start_usage_dedup(spark, source, out + "/result", out + "/checkpoint")
+    assert jobs.read_deduplicated(spark, out + "/result").count() == 100
+    state = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.changelog").load(out + "/checkpoint/state")
+    assert state.select("path").count() > 0
