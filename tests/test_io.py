@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracelens.operators import flag_exists, sample_rows
 from tracelens.sources import csv as raw
+from tracelens.sources.convert import convert_trace_tables, read_converted
 from tracelens.sources.lines import extract_fields
 from tracelens.sources.manifest import read_with_manifest
 
@@ -100,3 +101,18 @@ def test_flag_exists_and_keyed_sample(spark):
     a = sample_rows(df, 0.3, 42, ["k"])
     b = sample_rows(df.repartition(7), 0.3, 42, ["k"])
     assert sorted(r.k for r in a.collect()) == sorted(r.k for r in b.collect())
+
+
+def test_conversion_shares_the_sorting_of_a_single_file(spark, scratch):
+    _gz(f"{scratch}/one/machine_attributes/part-00000.csv.gz", [f"0,{i},a,b,0" for i in range(2000)])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        convert_trace_tables(spark, f"{scratch}/one", f"{scratch}/out", ["machine_attributes"])
+    finally:
+        spark.conf.set(coalesce, before)
+    got = read_converted(spark, f"{scratch}/out", "machine_attributes")
+    assert sorted(r.machine_id for r in got.collect()) == list(range(2000))
+    # All rows are of one day, yet no task wrote them all.
+    assert max(r["count"] for r in got.groupBy(F.input_file_name()).count().collect()) < 100

@@ -16,6 +16,10 @@ from tracelens.sources.csv import read_trace_csv
 from tracelens.sources.manifest import read_with_manifest
 from tracelens.sources.tables import table_path
 
+# Parts that the rows of a table in a single file are dealt into before they are
+# sorted; Spark joins small ones. Up to 200, the dealing task holds no rows.
+SHARES = 128
+
 
 def with_day(df: DataFrame, table: str) -> DataFrame:
     """Add `day` = floor(time / one day) of the table's event time (time 0 is
@@ -51,7 +55,12 @@ def convert_with_manifest(
 
 
 def _store(df: DataFrame, out_root: str, table: str) -> None:
-    with_day(df, table).write.mode("overwrite").partitionBy("day").parquet(table_path(out_root, table))
+    rows = with_day(df, table)
+    if len(df.inputFiles()) == 1:
+        # One task reads a gzip file; others share the sorting by day. Rows are
+        # dealt by all columns, as one day can have most of them.
+        rows = rows.hint("rebalance", SHARES, *(F.col(c) for c in df.columns))
+    rows.write.mode("overwrite").partitionBy("day").parquet(table_path(out_root, table))
 
 
 def read_converted(spark: SparkSession, out_root: str, table: str) -> DataFrame:
