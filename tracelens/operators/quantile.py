Shuffle usage values by job name once in request_rightsizing

Symptom: request_rightsizing shuffled about seven times the data it read.
Evidence: the plan dealt all usage values by job name and value twice, with equal results, and then again by slice for the sums and for the join that finds the quantile. One branch had an extra null filter, so Spark could not reuse the other's shuffle.
Fix: weighted_quantile deals the values by group and slice in one shuffle. The sums per slice and the join both read it, and only the slice with the quantile is reduced and sorted. The filter on job names is now the same in both branches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 855 -> 612 s, shuffle 7.95 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 773 -> 403 MB; at 6 GB of input CPU 3738 -> 2562 s, shuffle 51.59 -> 29.19 GB, spill 0.01 -> 0.00 GB, read 4.42 -> 4.42 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1009 -> 671 MB; with hot keys, at 1 GB of input CPU 804 -> 577 s, shuffle 6.79 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 639 -> 403 MB.

@@ -13,29 +13,30 @@ def weighted_quantile(df: DataFrame, keys: Sequence[str], value: str, weight: st
     hold at least `percent` per cent of the group's weight.
 
     Rows with a NULL value don't count; weights are positive whole numbers.
-    Rows are first reduced to one per distinct value. Values are then dealt
-    into slices a 256th of a factor of two wide. Sums per slice tell in which
-    one the quantile lies, and only that slice is sorted. NULL keys form
-    groups of their own.
+    Rows are dealt into slices a 256th of a factor of two wide, in the only
+    shuffle of all rows. Sums per slice tell in which one the quantile lies, and
+    only that slice is reduced to one row per distinct value and sorted. NULL
+    keys form groups of their own.
     """
-    keys = list(keys)
     narrow = F.coalesce(F.floor(F.log2(F.col(value).cast("double")) * 256), F.lit(-(1 << 40)))  # no logarithm up to 0
-    sums = (
+    # Structs with NULL in the same places are equal, so the join below can use
+    # the same partitions as the sums. Both read the same columns of the shuffle,
+    # as the slice follows from the value.
+    dealt = (
         df.filter(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.sum(F.col(weight).cast("decimal(20,0)")).alias("_w"))
+        .select(F.struct(*keys).alias("_group"), value, F.col(weight).alias("_w"))
+        .repartition("_group", narrow)
         .withColumn("_slice", narrow)
     )
-    running = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    slices = sums.groupBy(*keys, "_slice").agg(F.sum("_w").alias("_in"))
-    slices = slices.select(*keys, "_slice", "_in", F.sum("_in").over(running).alias("_upto"), F.sum("_in").over(whole).alias("_all"))
-    wanted = F.col("_all") * percent
-    crossing = slices.filter((F.col("_upto") * 100 >= wanted) & ((F.col("_upto") - F.col("_in")) * 100 < wanted))
-    crossing = crossing.select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("_slice").alias("_at"), (F.col("_upto") - F.col("_in")).alias("_before"), "_all")
-    same = F.col("_slice") == F.col("_at")
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    inside = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    reached = sums.join(crossing, same).withColumn("_sofar", F.col("_before") + F.sum("_w").over(inside))
-    return reached.filter(F.col("_sofar") * 100 >= F.col("_all") * percent).groupBy(*keys).agg(F.min(value).alias(value))
+    total = F.sum(F.col("_w").cast("decimal(20,0)"))
+    running = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("_group")
+    slices = dealt.groupBy("_group", "_slice").agg(total.alias("_in"))
+    slices = slices.select("_group", "_slice", "_in", F.sum("_in").over(running).alias("_upto"), F.sum("_in").over(whole).alias("_all"))
+    before, wanted = F.col("_upto") - F.col("_in"), F.col("_all") * percent
+    crossing = slices.filter((F.col("_upto") * 100 >= wanted) & (before * 100 < wanted))
+    crossing = crossing.select("_group", "_slice", before.alias("_before"), "_all")
+    sums = dealt.join(crossing, ["_group", "_slice"]).groupBy("_group", "_before", "_all", value).agg(total.alias("_w"))
+    inside = Window.partitionBy("_group").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    reached = sums.withColumn("_sofar", F.col("_before") + F.sum("_w").over(inside)).filter(F.col("_sofar") * 100 >= F.col("_all") * percent)
+    return reached.groupBy("_group").agg(F.min(value).alias(value)).select("_group.*", value)

@@ -422,7 +422,9 @@ def request_rightsizing(je: DataFrame, te: DataFrame, tu: DataFrame, percent: in
     """
     length = F.col("end_time") - F.col("start_time")
     rows = tu.distinct().filter(F.col("end_time") > F.col("start_time"))
-    names = je.groupBy("job_id").agg(F.min("logical_job_name").alias("logical_job_name")).dropna()
+    names = je.groupBy("job_id").agg(F.min("logical_job_name").alias("logical_job_name"))
+    # Joins add the same conditions, so both uses of the values share a shuffle.
+    names = names.filter(F.col("job_id").isNotNull() & F.col("logical_job_name").isNotNull())
 
     both = F.array(
         F.struct(F.lit("cpu").alias("measure"), as_double("cpu_usage").alias("needed")),
