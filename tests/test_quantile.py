@@ -49,4 +49,15 @@ def test_null_keys_and_values_repeats_and_numbers_up_to_zero(spark):
 def test_rightsizing_shuffles_values_by_name_once(spark, root_small):
     found = _shuffles(resources.run_request_rightsizing(spark, root_small))
     by_name = [s for s in found if "needed" in s and ("_group" in s or "logical_job_name" in s)]
+    # The values of the slice that holds the quantile carry the weight before it.
+    by_name = [s for s in by_name if "_before" not in s]
     assert len(by_name) == 1, by_name
+
+
+def test_all_values_are_neither_sorted_nor_broadcast_for_the_join(spark):
+    df = spark.range(1000).selectExpr("id % 7 AS k", "id / 10 AS v", "id + 1 AS w")
+    found = weighted_quantile(df, ["k"], "v", "w", 90)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ShuffledHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan

Hash the small side when request_rightsizing joins its values

Symptom: the last join of request_rightsizing sorted all usage values, though its other side has one row per job name and measure. On small tables Spark broadcast the values instead.
Evidence: the join's stage read 3.0 million rows over 0.08 GB to keep 12 thousand, and was the longest of the query.
Fix: weighted_quantile asks for a hashed join on the side with one row per group. Both sides stay partitioned, so neither is broadcast and the hashed part stays small as data grows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 855 -> 612 s, shuffle 7.95 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 773 -> 403 MB; at 6 GB of input CPU 3738 -> 2562 s, shuffle 51.59 -> 29.19 GB, spill 0.01 -> 0.00 GB, read 4.42 -> 4.42 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1009 -> 671 MB; with hot keys, at 1 GB of input CPU 804 -> 577 s, shuffle 6.79 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 639 -> 403 MB.

@@ -36,7 +36,9 @@ def weighted_quantile(df: DataFrame, keys: Sequence[str], value: str, weight: st
     before, wanted = F.col("_upto") - F.col("_in"), F.col("_all") * percent
     crossing = slices.filter((F.col("_upto") * 100 >= wanted) & (before * 100 < wanted))
     crossing = crossing.select("_group", "_slice", before.alias("_before"), "_all")
-    sums = dealt.join(crossing, ["_group", "_slice"]).groupBy("_group", "_before", "_all", value).agg(total.alias("_w"))
+    # One row per group is hashed, which spares sorting all values for the join.
+    inner = dealt.join(crossing.hint("shuffle_hash"), ["_group", "_slice"])
+    sums = inner.groupBy("_group", "_before", "_all", value).agg(total.alias("_w"))
     inside = Window.partitionBy("_group").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     reached = sums.withColumn("_sofar", F.col("_before") + F.sum("_w").over(inside)).filter(F.col("_sofar") * 100 >= F.col("_all") * percent)
     return reached.groupBy("_group").agg(F.min(value).alias(value)).select("_group.*", value)
